@@ -106,8 +106,8 @@ def date_as_written(c: ColumnOrName) -> Column:
     iso = F.regexp_extract(s, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ][0-9:.]+.*)?$", 1)
     us = F.regexp_extract(s, r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})( [0-9:.]+)?$", 1)
     return F.coalesce(
-        F.try_to_date(F.nullif(iso, F.lit("")), F.lit("yyyy-MM-dd")),
-        F.try_to_date(F.nullif(us, F.lit("")), F.lit("M/d/yyyy")),
+        F.try_to_date(F.nullif(iso, F.lit("")), "yyyy-MM-dd"),
+        F.try_to_date(F.nullif(us, F.lit("")), "M/d/yyyy"),
     )
 
 

@@ -199,13 +199,15 @@ def feature_importance(model: TotalModel) -> DataFrame:
 def importance_tiers(importances: DataFrame) -> DataFrame:
     """Cumulative share in importance order and a High / Medium / Low tier.
 
-    The table has one row per model feature, so a single ordered window is fine.
+    The table has one row per model feature, so its running sum is a single
+    ordered window over a table whose size is the feature count.
     """
     from pyspark.sql import Window
     w = Window.orderBy(F.desc("importance"), "feature").rowsBetween(Window.unboundedPreceding, 0)
-    total = importances.select(F.sum("importance")).scalar()
-    out = importances.withColumn("cumulative", F.least(F.lit(1.0),
-                                                       F.sum("importance").over(w) / total))
+    everything = Window.partitionBy()
+    out = importances.withColumn(
+        "cumulative", F.least(F.lit(1.0), F.try_divide(F.sum("importance").over(w),
+                                                       F.sum("importance").over(everything))))
     return out.select("feature", "importance", "cumulative",
                       F.when(F.col("cumulative") <= 0.5, "High")
                       .when(F.col("cumulative") <= 0.8, "Medium").otherwise("Low").alias("tier"))

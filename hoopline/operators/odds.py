@@ -43,14 +43,13 @@ def alias_table(franchises: DataFrame, aliases: dict[str, str] | None = None) ->
     ]
     if aliases:
         spark = franchises.sparkSession
-        listed = spark.createDataFrame([(k.strip().lower(), v) for k, v in aliases.items()],
-                                       "alias STRING, target STRING")
-        by_name = f.select(fold_name("full_team_name").alias("target"), "team_id",
+        listed = spark.createDataFrame([(k.strip().lower(), v.strip().lower())
+                                        for k, v in aliases.items()],
+                                       "alias STRING, _target STRING")
+        by_name = f.select(fold_name("full_team_name").alias("_target"), "team_id",
                            "full_team_name")
-        candidates.append(listed.join(by_name, listed.target == fold_name(F.col("target")),
-                                      "inner")
-                          .select(listed.alias, F.lit(4).alias("prio"), "team_id",
-                                  "full_team_name"))
+        candidates.append(listed.join(by_name, "_target", "inner")
+                          .select("alias", F.lit(4).alias("prio"), "team_id", "full_team_name"))
     allc = candidates[0]
     for c in candidates[1:]:
         allc = allc.unionByName(c)
@@ -70,9 +69,9 @@ def resolve_names(df: DataFrame, name_col: str, aliases: DataFrame, prefix: str)
 def resolve_team_alias(raw_names: DataFrame, franchises: DataFrame,
                        aliases: dict[str, str] | None = None) -> DataFrame:
     """One row per distinct raw name with the team it resolves to (null if none)."""
-    table = F.broadcast(alias_table(franchises, aliases))
+    table = F.broadcast(alias_table(franchises, aliases).withColumnRenamed("alias", "_alias"))
     names = raw_names.select("raw_name").distinct()
-    return names.join(table, fold_name("raw_name") == table.alias, "left").select(
+    return names.join(table, fold_name("raw_name") == F.col("_alias"), "left").select(
         "raw_name", "team_id", "full_team_name")
 
 
@@ -98,10 +97,15 @@ def link_odds_to_games(odds_games: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def unmatched_odds(linked: DataFrame) -> DataFrame:
+    """Odds games that link to no league game, each carrying the total count.
+
+    The count is a one-row aggregate joined back by broadcast, so the plan stays
+    lazy and nothing passes through the driver.
+    """
     missing = linked.filter(F.col("league_game_id").isNull())
-    total = missing.select(F.count("*")).scalar()
-    return missing.select("game_id", "game_date", "home_team", "away_team",
-                          total.alias("unmatched_total"))
+    total = missing.agg(F.count("*").alias("unmatched_total"))
+    return missing.crossJoin(F.broadcast(total)).select(
+        "game_id", "game_date", "home_team", "away_team", "unmatched_total")
 
 
 def price_skew(odds: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -141,25 +145,33 @@ def american_implied_prob(moneyline_quotes: DataFrame) -> DataFrame:
 
 
 def line_features(odds: DataFrame) -> DataFrame:
-    """Spread sign, and the total over the mean total of the whole table."""
-    mean_total = odds.select(F.avg("total")).scalar()
-    return odds.withColumns({
+    """Spread sign, and the total over the mean total of the whole table.
+
+    The whole-table mean is a one-row aggregate broadcast back to every row.
+    """
+    mean_total = odds.agg(F.avg("total").alias("_mean_total"))
+    return odds.crossJoin(F.broadcast(mean_total)).withColumns({
         "spread": F.col("spread_home"),
         "spread_pct": div("spread_home", F.abs("spread_home")),
-        "total_pct": div("total", mean_total),
-    })
+        "total_pct": div("total", "_mean_total"),
+    }).drop("_mean_total")
 
 
 def closing_lines(all_quotes: DataFrame) -> DataFrame:
-    """Opening and closing home spread and total per game and book over every fetch."""
-    order = F.struct("fetched_at", "page_id")
+    """Opening and closing home spread and total per game and book over every fetch.
+
+    Opening values come from the earliest fetch that has one, closing values from
+    the latest; equal fetch times go to the larger page id either way.
+    """
+    first = F.struct("fetched_at", (-F.col("page_id")).alias("p"))
+    last = F.struct("fetched_at", "page_id")
     spread = F.when(F.col("market") == "pointspread", F.col("home_line"))
     total = F.when(F.col("market") == "totals", F.col("home_line"))
     out = all_quotes.groupBy("game_id", "sportsbook").agg(
-        F.min_by(spread, F.when(spread.isNotNull(), order)).alias("opening_spread"),
-        F.max_by(spread, F.when(spread.isNotNull(), order)).alias("closing_spread"),
-        F.min_by(total, F.when(total.isNotNull(), order)).alias("opening_total"),
-        F.max_by(total, F.when(total.isNotNull(), order)).alias("closing_total"))
+        F.min_by(spread, F.when(spread.isNotNull(), first)).alias("opening_spread"),
+        F.max_by(spread, F.when(spread.isNotNull(), last)).alias("closing_spread"),
+        F.min_by(total, F.when(total.isNotNull(), first)).alias("opening_total"),
+        F.max_by(total, F.when(total.isNotNull(), last)).alias("closing_total"))
     return out.withColumn("line_movement", F.col("closing_spread") - F.col("opening_spread"))
 
 
@@ -201,13 +213,9 @@ def compact_daily_odds(quotes_df: DataFrame, book: str = "northstar") -> DataFra
             .orderBy("game_date", "game_id"))
 
 
-def targets(games: DataFrame, line: DataFrame | None = None) -> DataFrame:
-    """Outcome targets; ``line`` gives (game_id, game_date, total) of the linked odds."""
-    g = games
-    if line is not None:
-        g = g.join(line, ["game_id", "game_date"], "left")
-    else:
-        g = g.withColumn("total", F.lit(None).cast("double"))
+def targets(games: DataFrame) -> DataFrame:
+    """Outcome targets; a ``total`` column, when present, is the linked book's total."""
+    g = games if "total" in games.columns else games.withColumn("total", F.lit(None).cast("double"))
     total = F.col("home_score") + F.col("away_score")
     return g.select(
         "game_id", "game_date",
@@ -239,11 +247,3 @@ def settle_away_view(games: DataFrame) -> DataFrame:
         cmp(F.col("home_score") + F.col("away_score"), F.col("closing_total")).alias("over_under"),
         p_away.alias("p_away"),
         (p_away - flag(d > 0)).alias("prediction_error"))
-
-
-def book_view(daily: DataFrame, book: str = "northstar", period: str = "full-game") -> DataFrame:
-    return daily.filter((F.col("sportsbook") == book) & (F.col("period") == period))
-
-
-def rank_by(df: DataFrame, keys, order) -> DataFrame:
-    return df.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))

@@ -87,8 +87,8 @@ def matchup_totals(matchups: DataFrame) -> DataFrame:
 
 def attach_matchups(players: DataFrame, totals: DataFrame) -> DataFrame:
     """Left join matchup totals onto player rows, zero-filling players without matchups."""
-    cols = ["matchup_minutes", *MATCHUP_SUMS, *MATCHUP_RATIOS]
     t = totals.withColumnRenamed("off_player_id", "person_id")
+    cols = [c for c in t.columns if c not in ("game_id", "person_id")]
     # A player on both sides of a trade in one game would repeat; matchups carry no
     # team, so they attach on game and player, as the reference does.
     joined = players.join(t, ["game_id", "person_id"], "left")

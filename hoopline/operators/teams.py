@@ -187,10 +187,12 @@ GLOBAL_ROLL_STATS = ("pts", "fga", "fg3a", "fta", "reb", "ast", "tov")
 def global_rolling(team_games: DataFrame, stats=GLOBAL_ROLL_STATS, windows=(3, 5)) -> DataFrame:
     """Rolling mean of team columns over the whole table in one order, teams mixed.
 
+    Rows are one per (game_id, team_id), chosen as in ``team_game_rows``.
+
     The reference rolls with no partition at all; here the single order is cut
     into blocks with overlap so it still runs as many tasks.
     """
-    rows = team_games.distinct().withColumn("_date", F.try_to_date("game_date"))
+    rows = team_game_rows(team_games).withColumn("_date", F.try_to_date("game_date"))
     out = blocked_rolling(rows, [], ["_date", "game_id", "team_id"], ["_date"], stats, windows,
                           with_std=False)
     return out.drop("_date")

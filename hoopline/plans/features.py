@@ -1,7 +1,10 @@
-"""Feature-table builds: the player, team, shot, betting and per-game tables.
+"""Feature-table builds: the player, team, shot, betting, per-game and model tables.
 
 Each build is one lazy plan over the raw feeds. They take DataFrames and
-parameters; reading and writing stay in ``hoopline.plans.jobs``.
+parameters; reading the feeds and writing results stay in ``hoopline.plans.jobs``
+and ``hoopline.sources.sinks``. Whole-table means (for imputation or ratios) are
+one-row aggregates joined back by broadcast, so no value passes through the
+Spark driver and each build stays a single plan.
 """
 
 from __future__ import annotations
@@ -9,12 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.columns import normalize_game_id
-from hoopline.operators import lineups, odds, players, plays, reconcile, shots, teams
+from hoopline.functions.columns import flag, haversine_km, normalize_game_id
+from hoopline.operators import lineups, model, odds, players, plays, reconcile, shots, teams
 from hoopline.operators.windows import blocked_rolling
 from hoopline.sources import odds_pages
 
 
+def fill_with_means(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Nulls of ``columns`` become the column's mean over ``df`` (a broadcast one-row aggregate)."""
+    if not columns:
+        return df
+    types = dict(df.dtypes)
+    means = df.agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
+    out = df.crossJoin(F.broadcast(means))
+    return out.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}").cast(types[c]))
+                            for c in columns}).drop(*[f"_mean_{c}" for c in columns])
+
+
 # ---------------------------------------------------------------- players
 
 def players_with_dates(box: DataFrame, games: DataFrame) -> DataFrame:
@@ -23,27 +37,48 @@ def players_with_dates(box: DataFrame, games: DataFrame) -> DataFrame:
     return merged.join(reconcile.game_dates(games), "game_id", "left")
 
 
+# Matchup ratio names that would clash with the player's own shooting rates.
+MATCHUP_RENAMES = {"fg_pct": "matchup_fg_pct", "fg3_pct": "matchup_fg3_pct"}
+
+
 def player_game_features(box: DataFrame, matchups: DataFrame, clutch: DataFrame,
-                         games: DataFrame) -> DataFrame:
+                         games: DataFrame, prior_only: bool = False) -> DataFrame:
     """Box score, game score, efficiency, matchup totals, rest, rolling form and clutch.
 
-    Matchup columns are zero-filled before the rolling step, as in the reference.
-    Rest and rolling share one window partitioning (player, date order).
+    Matchup columns are zero-filled for players without matchup rows. Rest and
+    rolling share one window partitioning (player, date order), so the player
+    rows are shuffled once for all of them.
     """
     rows = players_with_dates(box, games)
     rows = players.game_score(rows)
     rows = players.player_efficiency(rows)
-    rows = players.attach_matchups(rows, players.matchup_totals(matchups))
+    totals = players.matchup_totals(matchups).withColumnsRenamed(MATCHUP_RENAMES)
+    rows = players.attach_matchups(rows, totals)
+    rows = players.player_rate_columns(rows)
     rows = players.player_rest(rows)
-    rows = players.player_rolling(players.player_rate_columns(rows).drop("ts_pct", "efg_pct")
-                                  .transform(players.player_efficiency)
-                                  .drop("usg", "ast_tov", "pts_per_poss"))
+    rows = players.player_rolling(rows, prior_only=prior_only)
     return players.attach_clutch(rows, clutch)
 
 
+def roster_rollup(box: DataFrame, games: DataFrame) -> DataFrame:
+    """Per team and date: mean and max of player impact metrics, minutes and roster shape."""
+    rows = players.player_impact(players_with_dates(box, games))
+    metrics = ("efficiency", "usage", "impact", "ts_pct", "defensive")
+    agg = rows.groupBy("team_id", "game_date").agg(
+        *[F.avg(m).alias(f"{m}_mean") for m in metrics],
+        *[F.max(m).alias(f"{m}_max") for m in metrics],
+        F.sum("minutes").alias("min_sum"), F.max("minutes").alias("min_max"))
+    return agg.withColumns({
+        "team_depth": F.col("min_sum") / 240.0,
+        "star_power": F.col("impact_max") * F.col("usage_max"),
+        "team_balance": F.try_divide(F.col("efficiency_mean"), F.col("efficiency_max")),
+        "team_consistency": F.col("defensive_mean") * F.col("ts_pct_mean"),
+    })
+
+
 # ---------------------------------------------------------------- teams
 
-# Team rolling stats under the feature table's names (the reference's team feed names).
+# Team rolling stats under the feature table's names (the team feed's long names).
 TEAM_FEATURE_NAMES = {"pts": "points", "reb": "rebounds", "ast": "assists", "stl": "steals",
                       "blk": "blocks", "tov": "turnovers"}
 
@@ -72,6 +107,11 @@ def team_game_features(team_games: DataFrame, units: DataFrame, prior_only: bool
     return rolled
 
 
+def team_form(team_games: DataFrame, windows=(5, 10), prior_only: bool = False) -> DataFrame:
+    rows = teams.team_ratings(reconcile.team_game_rows(team_games), rows_ready=True)
+    return teams.team_form(teams.team_game_dates(rows), windows, prior_only)
+
+
 # ---------------------------------------------------------------- shots
 
 def shotchart_features(shot_rows: DataFrame, three_label: str = "3PT Field Goal") -> DataFrame:
@@ -87,6 +127,7 @@ def shotchart_features(shot_rows: DataFrame, three_label: str = "3PT Field Goal"
 
 
 def distinct_box_games(box: DataFrame) -> DataFrame:
+    """Distinct normalised game ids of the merged player rows (rows with full keys)."""
     return (box.select(normalize_game_id("game_id").alias("game_id"), "person_id", "team_id")
             .dropna().select("game_id").distinct())
 
@@ -94,41 +135,46 @@ def distinct_box_games(box: DataFrame) -> DataFrame:
 def shot_quality(shot_rows: DataFrame, box: DataFrame) -> DataFrame:
     """Per game of the player rows; games without shots get the mean of the game values."""
     per_game = shots.shot_quality_per_game(shot_rows)
+    means = per_game.agg(F.avg("avg_shot_distance").alias("_d"), F.avg("shot_quality").alias("_q"))
     spine = distinct_box_games(box).join(per_game, "game_id", "left")
-    means = per_game.agg(F.avg("avg_shot_distance").alias("d"), F.avg("shot_quality").alias("q"))
-    return spine.select(
+    return spine.crossJoin(F.broadcast(means)).select(
         "game_id",
-        F.coalesce("avg_shot_distance", means.select("d").scalar()).alias("avg_shot_distance"),
-        F.coalesce("shot_quality", means.select("q").scalar()).alias("shot_quality"))
+        F.coalesce("avg_shot_distance", "_d").alias("avg_shot_distance"),
+        F.coalesce("shot_quality", "_q").alias("shot_quality"))
+
+
+def matchup_advantage(matchups: DataFrame) -> DataFrame:
+    return matchups.groupBy("game_id").agg(
+        F.avg(F.col("player_points") - 2 * F.col("matchup_field_goals_made"))
+        .alias("points_over_expected"),
+        F.avg(F.col("player_points") / (F.col("matchup_field_goals_attempted") + 0.1))
+        .alias("points_per_attempt"))
+
+
+GAME_FLOW = {"max_lead": 0, "min_lead": 0, "lead_volatility": 0.0, "lead_changes": 0}
 
 
 def advanced_game_features(box: DataFrame, shot_rows: DataFrame, units: DataFrame,
                            events: DataFrame, matchups: DataFrame) -> DataFrame:
-    """One row per game of the player rows with the per-game blocks, mean-imputed."""
+    """One row per game of the player rows with the per-game blocks, mean-imputed.
+
+    Every block is an aggregate keyed by game, so the joins are between tables of
+    one row per game. Game-flow gaps are 0; other gaps take the column mean.
+    """
     spine = distinct_box_games(box)
     latest = reconcile.latest_play_events(events)
     parts = [shots.shot_quality_per_game(shot_rows), shots.game_zone_mix(shot_rows),
-             lineups.lineup_impact(units), plays.margin_stats(latest), plays.lead_changes(latest),
-             matchup_advantage(matchups)]
+             lineups.lineup_impact(units).select("game_id", "starter_bench_points_diff"),
+             plays.margin_stats(latest), plays.lead_changes(latest), matchup_advantage(matchups)]
     out = spine
     for p in parts:
         out = out.join(p, "game_id", "left")
-    flow = {"max_lead": 0, "min_lead": 0, "lead_volatility": 0.0, "lead_changes": 0}
-    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(dict(out.dtypes)[c]))
-                           for c, v in flow.items()})
-    numeric = [c for c, t in out.dtypes if c not in flow and c != "game_id"
+    types = dict(out.dtypes)
+    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(types[c]))
+                           for c, v in GAME_FLOW.items()})
+    numeric = [c for c, t in out.dtypes if c not in GAME_FLOW and c != "game_id"
                and t in ("double", "bigint", "int")]
-    means = out.agg(*[F.avg(c).alias(c) for c in numeric])
-    return out.withColumns({c: F.coalesce(F.col(c), means.select(c).scalar().cast(dict(out.dtypes)[c]))
-                            for c in numeric})
-
-
-def matchup_advantage(matchups: DataFrame) -> DataFrame:
-    return matchups.groupBy("game_id").agg(
-        F.avg(F.col("player_points") - 2 * F.col("matchup_field_goals_made"))
-        .alias("points_over_expected"),
-        F.avg(F.col("player_points") / (F.col("matchup_field_goals_attempted") + 0.1))
-        .alias("points_per_attempt"))
+    return fill_with_means(out, numeric)
 
 
 def game_team_context(box: DataFrame, clutch: DataFrame) -> DataFrame:
@@ -140,23 +186,25 @@ def game_team_context(box: DataFrame, clutch: DataFrame) -> DataFrame:
     per_team = players.attach_clutch(per_team, clutch)
     per_game = per_team.groupBy("game_id").agg(
         F.avg("pace").alias("pace"), F.avg("off").alias("feed_off_rating"),
-        F.avg("def").alias("feed_def_rating"), F.avg("clutch_plus_minus").alias("clutch_plus_minus"))
-    league = per_game.select(F.avg("pace")).scalar()
-    return per_game.select(
-        "game_id", F.try_divide(F.col("pace"), league).alias("pace_factor"), "feed_off_rating",
-        "feed_def_rating", (F.col("feed_off_rating") - F.col("feed_def_rating"))
-        .alias("feed_net_rating"), "clutch_plus_minus")
+        F.avg("def").alias("feed_def_rating"),
+        F.avg("clutch_plus_minus").alias("clutch_plus_minus"))
+    league = per_game.agg(F.avg("pace").alias("_league_pace"))
+    return per_game.crossJoin(F.broadcast(league)).select(
+        "game_id", F.try_divide(F.col("pace"), F.col("_league_pace")).alias("pace_factor"),
+        "feed_off_rating", "feed_def_rating",
+        (F.col("feed_off_rating") - F.col("feed_def_rating")).alias("feed_net_rating"),
+        "clutch_plus_minus")
 
 
 # ---------------------------------------------------------------- odds
 
-def daily_odds_table(pages: DataFrame) -> DataFrame:
-    """Daily odds (latest fetch per date, period and market), one row per game, period and book."""
-    return odds_pages.daily_odds(odds_pages.latest_quotes_with_fetch(pages))
+def daily_odds(pages: DataFrame, book: str = "northstar", period: str = "full-game") -> DataFrame:
+    """The daily odds table (latest fetch per date, period and market) for one book and period."""
+    return odds_pages.daily_odds_table(odds_pages.latest_quotes_with_fetch(pages), book, period)
 
 
 def odds_with_team_ids(pages: DataFrame, franchises: DataFrame) -> DataFrame:
-    games = odds_pages.odds_games(odds_pages.latest_quotes_with_fetch(pages))
+    games = daily_odds(pages).select("game_id", "game_date", "home_team", "away_team")
     return odds.with_team_ids(games, franchises)
 
 
@@ -164,32 +212,39 @@ def linked_odds(pages: DataFrame, franchises: DataFrame, games: DataFrame) -> Da
     return odds.link_odds_to_games(odds_with_team_ids(pages, franchises), games)
 
 
-def book_odds(pages: DataFrame, book: str = "northstar", period: str = "full-game") -> DataFrame:
-    return odds.book_view(daily_odds_table(pages), book, period)
-
-
 def betting_features(pages: DataFrame, book: str = "northstar",
                      period: str = "full-game") -> DataFrame:
     """Odds plus line, price-skew and vig columns for one book and period."""
-    rows = book_odds(pages, book, period)
+    rows = daily_odds(pages, book, period)
     rows = odds.line_features(rows)
     rows = odds.price_skew(rows)
     return odds.vig_fair_odds(rows)
 
 
+def per_league_game(linked: DataFrame, lines: DataFrame, columns: list[str]) -> DataFrame:
+    """Odds columns keyed by league game id.
+
+    Several odds games may link to one league game; the earliest-dated one, then
+    the smallest provider id, is kept.
+    """
+    joined = (linked.filter(F.col("league_game_id").isNotNull())
+              .select("game_id", "game_date", "league_game_id")
+              .join(lines, ["game_id", "game_date"], "inner"))
+    return joined.groupBy(F.col("league_game_id").alias("game_id")).agg(
+        F.min_by(F.struct(*columns), F.struct("game_date", "game_id")).alias("_l")
+    ).select("game_id", *[F.col(f"_l.{c}").alias(c) for c in columns])
+
+
 def league_lines(pages: DataFrame, franchises: DataFrame, games: DataFrame,
                  book: str = "northstar", period: str = "full-game") -> DataFrame:
-    """The book's spread, total and moneylines keyed by league game id and date."""
-    link = linked_odds(pages, franchises, games).filter(F.col("league_game_id").isNotNull())
-    lines = book_odds(pages, book, period)
-    joined = link.join(lines, ["game_id", "game_date"], "inner")
-    # Several odds games may link to one league game; the earliest-dated quote is kept.
-    return joined.groupBy(F.col("league_game_id").alias("game_id")).agg(
-        F.min_by(F.struct("spread_home", "total", "moneyline_home", "moneyline_away"),
-                 F.struct("game_date", "game_id")).alias("_l")).select("game_id", "_l.*")
+    """The book's spread, total and moneylines keyed by league game id."""
+    return per_league_game(linked_odds(pages, franchises, games),
+                           daily_odds(pages, book, period),
+                           ["spread_home", "total", "moneyline_home", "moneyline_away"])
 
 
 def played_games(games: DataFrame) -> DataFrame:
+    """Games with both scores present and not both 0."""
     g = games.filter(~(F.col("home_score").eqNullSafe(0) & F.col("away_score").eqNullSafe(0)))
     return g.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
 
@@ -197,55 +252,181 @@ def played_games(games: DataFrame) -> DataFrame:
 def targets(games: DataFrame, pages: DataFrame, franchises: DataFrame,
             book: str = "northstar") -> DataFrame:
     lines = league_lines(pages, franchises, games, book).select("game_id", "total")
-    g = played_games(games).join(lines, "game_id", "left")
-    return odds.targets(g.drop("total").join(lines, "game_id", "left"), None) if False else \
-        _targets(g)
-
-
-def _targets(g: DataFrame) -> DataFrame:
-    total = F.col("home_score") + F.col("away_score")
-    return g.select(
-        "game_id", "game_date",
-        F.when(F.col("home_score") > F.col("away_score"), 1).otherwise(0).cast("int")
-        .alias("target_win"),
-        (F.col("home_score") - F.col("away_score")).alias("target_spread"),
-        total.alias("target_total"),
-        F.when(total > F.col("total"), 1).otherwise(0).cast("int").alias("target_over"))
+    return odds.targets(played_games(games).join(lines, "game_id", "left"))
 
 
 def settled_home(games: DataFrame, pages: DataFrame, franchises: DataFrame,
                  book: str = "northstar", rule: str = "reference") -> DataFrame:
     lines = league_lines(pages, franchises, games, book).select(
         "game_id", F.col("spread_home").alias("spread"), "total")
-    g = played_games(games).join(lines, "game_id", "left")
-    return odds.settle_home_view(g, rule)
-
-
-def settled_away(games: DataFrame, pages: DataFrame, franchises: DataFrame,
-                 book: str = "northstar") -> DataFrame:
-    link = linked_odds(pages, franchises, games).filter(F.col("league_game_id").isNotNull())
-    closing = odds.closing_lines(all_fetch_quotes(pages, "full-game")).filter(
-        F.col("sportsbook") == book)
-    close = (link.join(closing, "game_id", "inner")
-             .groupBy(F.col("league_game_id").alias("game_id"))
-             .agg(F.min_by(F.struct("closing_spread", "closing_total"),
-                           F.struct("game_date", "game_id")).alias("_c"))
-             .select("game_id", "_c.*"))
-    ml = league_lines(pages, franchises, games, book).select("game_id", "moneyline_away")
-    g = played_games(games).join(close, "game_id", "left").join(ml, "game_id", "left")
-    return odds.settle_away_view(g)
+    return odds.settle_home_view(played_games(games).join(lines, "game_id", "left"), rule)
 
 
 def all_fetch_quotes(pages: DataFrame, period: str | None = None,
                      line: str = "current") -> DataFrame:
+    """Quotes of every fetch (not only the latest), optionally for one period."""
     p = pages if period is None else pages.filter(F.col("period") == period)
     return odds_pages.quotes(p, line)
 
 
+def settled_away(games: DataFrame, pages: DataFrame, franchises: DataFrame,
+                 book: str = "northstar") -> DataFrame:
+    linked = linked_odds(pages, franchises, games)
+    closing = (odds.closing_lines(all_fetch_quotes(pages, "full-game"))
+               .filter(F.col("sportsbook") == book))
+    odds_dates = daily_odds(pages, book).select("game_id", "game_date", "moneyline_away")
+    lines = odds_dates.join(closing.select("game_id", "closing_spread", "closing_total"),
+                            "game_id", "left")
+    close = per_league_game(linked, lines, ["closing_spread", "closing_total", "moneyline_away"])
+    return odds.settle_away_view(played_games(games).join(close, "game_id", "left"))
+
+
+def market_movement(pages: DataFrame, book: str = "northstar") -> DataFrame:
+    spreads = pages.filter((F.col("period") == "full-game") & (F.col("market") == "pointspread"))
+    current = odds_pages.flatten_odds_quotes(spreads, "current")
+    opening = odds_pages.flatten_odds_quotes(spreads, "opening")
+    return odds.market_movement(current, opening, book)
+
+
+# ---------------------------------------------------------------- schedule views
+
+def team_perspective(games: DataFrame) -> DataFrame:
+    """Two rows per game, one per side, with opponent, both scores and a home flag."""
+    sides = F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), F.col("away_team_id").alias("opponent_id"),
+                 F.lit(1).alias("is_home"), F.col("home_score").alias("team_score"),
+                 F.col("away_score").alias("opponent_score"),
+                 F.col("home_team_id").alias("venue_team_id")),
+        F.struct(F.col("away_team_id").alias("team_id"), F.col("home_team_id").alias("opponent_id"),
+                 F.lit(0).alias("is_home"), F.col("away_score").alias("team_score"),
+                 F.col("home_score").alias("opponent_score"),
+                 F.col("home_team_id").alias("venue_team_id")))
+    return games.select("game_id", "game_date", F.inline(sides))
+
+
+def score_ratings(perspective: DataFrame) -> DataFrame:
+    scored = perspective.filter(F.col("team_score").isNotNull()
+                                & F.col("opponent_score").isNotNull())
+    out = scored.groupBy("team_id").agg(
+        F.count("*").alias("games"), F.avg("team_score").alias("off_rating"),
+        F.avg("opponent_score").alias("def_rating"))
+    return out.withColumn("net_rating", F.col("off_rating") - F.col("def_rating"))
+
+
+def game_context(perspective: DataFrame, franchises: DataFrame,
+                 city_coordinates: DataFrame | None = None) -> DataFrame:
+    """Rest days, back-to-back, rest advantage and travel distance per team-game.
+
+    Venue is the home team's city; ``city_coordinates`` (``team_city``, ``lat``,
+    ``lon``) is supplied by the caller and broadcast (one row per city). Without
+    it, or for an unknown city, travel distance is null.
+    """
+    rows = perspective.join(
+        F.broadcast(franchises.select(F.col("team_id").alias("venue_team_id"),
+                                      F.col("team_city").alias("venue_city"))),
+        "venue_team_id", "left")
+    if city_coordinates is not None:
+        coords = F.broadcast(city_coordinates.select(
+            F.col("team_city").alias("venue_city"), F.col("lat").cast("double").alias("_lat"),
+            F.col("lon").cast("double").alias("_lon")).dropDuplicates(["venue_city"]))
+        rows = rows.join(coords, "venue_city", "left")
+    else:
+        rows = rows.withColumns({"_lat": F.lit(None).cast("double"),
+                                 "_lon": F.lit(None).cast("double")})
+    rows = rows.filter(F.col("team_id").isNotNull())
+    from pyspark.sql import Window
+    w = Window.partitionBy("team_id").orderBy("game_date", "game_id")
+    rested = rows.select(
+        "game_id", "game_date", "team_id", "opponent_id",
+        F.datediff("game_date", F.lag("game_date").over(w)).cast("int").alias("rest_days"),
+        haversine_km(F.lag("_lat").over(w), F.lag("_lon").over(w), F.col("_lat"), F.col("_lon"))
+        .alias("travel_distance"))
+    opp = rested.select("game_id", "game_date", F.col("team_id").alias("opponent_id"),
+                        F.col("rest_days").alias("_opp_rest"))
+    out = rested.join(opp, ["game_id", "game_date", "opponent_id"], "left")
+    return out.select(
+        "game_id", "game_date", "team_id", "rest_days",
+        flag(F.col("rest_days") == 1).alias("back_to_back"),
+        (F.col("rest_days") - F.col("_opp_rest")).cast("int").alias("rest_advantage"),
+        "travel_distance")
+
+
+def calendar_features(games: DataFrame) -> DataFrame:
+    """Month, weekday, weekend flag, season start year and progress through the season.
+
+    Season bounds are a grouped aggregate (one row per season) joined back, not
+    a window over a whole season.
+    """
+    d = F.col("game_date")
+    rows = games.select("game_id", "game_date").withColumn(
+        "season", F.when(F.month(d) >= 8, F.year(d)).otherwise(F.year(d) - 1).cast("int"))
+    bounds = rows.groupBy("season").agg(F.min("game_date").alias("_first"),
+                                        F.max("game_date").alias("_last"))
+    out = rows.join(F.broadcast(bounds), "season", "left")
+    span = F.datediff("_last", "_first")
+    days = F.datediff(d, "_first")
+    return out.select(
+        "game_id", "game_date", F.month(d).cast("int").alias("month"),
+        F.weekday(d).cast("int").alias("day_of_week"),
+        flag(F.weekday(d) >= 5).alias("is_weekend"), "season",
+        days.cast("int").alias("days_into_season"),
+        F.when(span > 0, days / span).when(d.isNotNull(), F.lit(0.0)).alias("season_progress"))
+
+
+def game_features(games: DataFrame, franchises: DataFrame,
+                  city_coordinates: DataFrame | None = None) -> DataFrame:
+    persp = team_perspective(games)
+    ratings = score_ratings(persp).drop("games")
+    ctx = game_context(persp, franchises, city_coordinates).drop("opponent_id")
+    cal = calendar_features(games)
+    return (persp.drop("venue_team_id")
+            .join(F.broadcast(ratings), "team_id", "left")
+            .join(ctx, ["game_id", "game_date", "team_id"], "left")
+            .join(cal, ["game_id", "game_date"], "left"))
+
+
+# ---------------------------------------------------------------- composites
+
+def composite_scores(team_games: DataFrame, pages: DataFrame, franchises: DataFrame,
+                     games: DataFrame, book: str = "northstar") -> DataFrame:
+    """Team strength, momentum, matchup advantage and market confidence per team-game."""
+    form = team_form(team_games).withColumn("opponent", reconcile.opponent_abbr())
+    h2h = teams.head_to_head(reconcile.team_game_rows(team_games))
+    movement = market_movement(pages, book)
+    link = linked_odds(pages, franchises, games).filter(F.col("league_game_id").isNotNull())
+    market = (link.join(movement, "game_id", "inner")
+              .groupBy(F.col("league_game_id").alias("game_id"))
+              .agg(F.min_by(F.struct("market_consensus", "line_movement"),
+                            F.struct("game_date", "game_id")).alias("_m"))
+              .select("game_id", "_m.*"))
+    out = (form.join(h2h.select("team_id", "opponent", "h2h_win_pct", "h2h_point_diff"),
+                     ["team_id", "opponent"], "left")
+           .join(market, "game_id", "left"))
+    return out.select(
+        "game_id", "team_id",
+        (F.col("net_rating_10") * F.col("win_pct_10") * F.col("point_diff_10")).alias("strength"),
+        (F.col("win_pct_5") - F.col("win_pct_10")).alias("momentum"),
+        (F.col("h2h_win_pct") * F.col("h2h_point_diff")).alias("advantage"),
+        (F.col("market_consensus") * (1 - F.abs(F.col("line_movement")))).alias("confidence"))
+
+
 # ---------------------------------------------------------------- model rows
 
 PRIOR_RATES = ("off_rating", "def_rating", "pace", "efg_pct", "tov_pct", "ts_pct")
 
+# Same-game columns of the team feature table: each carries the game's own
+# score, so none may reach the model.
+SAME_GAME = (
+    "min", "pts", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb", "reb", "ast", "stl",
+    "blk", "tov", "pf", "plus_minus", "ts_pct", "efg_pct", "tov_pct", "oreb_pct", "ft_rate",
+    "pace", "off_rating", "def_rating", "net_rating", "ast_rate", "tov_rate", "oreb_rate",
+    "dreb_rate", "fg_pct", "fg3_pct", "ft_pct", "total_game_minutes",
+    "starter_bench_minutes_ratio", "starter_bench_points_ratio")
+
+BET_COLUMNS = ["spread", "total", "spread_pct", "total_pct", "spread_price_diff",
+               "moneyline_diff", "total_price_diff", "sharp_spread", "sharp_total", "p_home",
+               "p_away", "vig", "fair_home", "fair_away", "moneyline_home", "moneyline_away"]
+
 
 def training_table(team_games: DataFrame, units: DataFrame, games: DataFrame,
                    pages: DataFrame, franchises: DataFrame, book: str = "northstar") -> DataFrame:
@@ -260,27 +441,15 @@ def training_table(team_games: DataFrame, units: DataFrame, games: DataFrame,
                             ["team_id"], ["game_id"], ["team_id", "_bucket"], PRIOR_RATES, (1,),
                             prior_only=True, with_std=False).drop("_bucket")
     feats = feats.withColumnsRenamed({f"{c}_rolling_1": f"{c}_prev" for c in PRIOR_RATES})
-    from hoopline.operators.model import interaction_features
-    feats = interaction_features(feats, suffix="_prev")
-    same_game = set(reconcile.TEAM_STATS) | {
-        "ts_pct", "efg_pct", "tov_pct", "oreb_pct", "ft_rate", "pace", "off_rating", "def_rating",
-        "net_rating", "ast_rate", "tov_rate", "oreb_rate", "dreb_rate", "fg_pct", "fg3_pct",
-        "ft_pct", "total_game_minutes", "starter_bench_minutes_ratio", "starter_bench_points_ratio",
-        *[f"{c}_prev" for c in PRIOR_RATES]}
+    feats = model.interaction_features(feats, suffix="_prev")
+    drop = set(SAME_GAME) | {f"{c}_prev" for c in PRIOR_RATES}
     numeric = [c for c, t in feats.dtypes
-               if t in ("double", "bigint", "int") and c not in same_game and c != "team_id"]
+               if t in ("double", "bigint", "int") and c not in drop and c != "team_id"]
     feats = feats.select("game_id", "team_id", *numeric)
-    tgt = played_games(games).groupBy("game_id").agg(
-        F.min_by(F.col("home_score") + F.col("away_score"), "game_date").alias("label"))
-    bet = betting_features(pages, book)
-    link = linked_odds(pages, franchises, games).filter(F.col("league_game_id").isNotNull())
-    bet_cols = ["spread", "total", "spread_pct", "total_pct", "spread_price_diff",
-                "moneyline_diff", "total_price_diff", "sharp_spread", "sharp_total", "p_home",
-                "p_away", "vig", "fair_home", "fair_away", "moneyline_home", "moneyline_away"]
-    bet = (link.join(bet, ["game_id", "game_date"], "inner")
-           .groupBy(F.col("league_game_id").alias("game_id"))
-           .agg(F.min_by(F.struct(*bet_cols), F.struct("game_date", "game_id")).alias("_b"))
-           .select("game_id", "_b.*"))
-    rows = feats.join(tgt, "game_id", "inner").join(bet, "game_id", "inner")
-    return rows.filter(F.col("label").isNotNull()).withColumn("label", F.col("label")
-                                                             .cast("double"))
+    label = played_games(games).groupBy("game_id").agg(
+        F.min_by(F.col("home_score") + F.col("away_score"), "game_date").cast("double")
+        .alias("label"))
+    bet = per_league_game(linked_odds(pages, franchises, games), betting_features(pages, book),
+                          BET_COLUMNS)
+    rows = feats.join(label, "game_id", "inner").join(bet, "game_id", "inner")
+    return rows.filter(F.col("label").isNotNull())

@@ -144,21 +144,17 @@ def translate_team_name(raw_names: DataFrame, franchises: DataFrame) -> DataFram
                          F.coalesce("full_team_name", "raw_name").alias("standard_name"))
 
 
-def build_odds_archive(archive: DataFrame, franchises: DataFrame, start: int = 8,
-                       end: int = 12) -> DataFrame:
-    """The historical odds table, one row per archived game."""
+def build_odds_archive(archive: DataFrame, start: int = 8, end: int = 12) -> DataFrame:
+    """The historical odds table, one row per archived game.
+
+    Team names stay as the archive writes them; ``translate_team_name`` maps
+    them to franchises where a caller wants ids.
+    """
     pairs = split_spread_total(pair_archive_rows(archive))
-    table = F.broadcast(archive_name_table(franchises))
-    away = table.select(F.col("name").alias("_an"), F.col("full_team_name").alias("_away_std"))
-    home = table.select(F.col("name").alias("_hn"), F.col("full_team_name").alias("_home_std"))
-    out = (pairs.join(away, pairs.away_team == away._an, "left")
-           .join(home, pairs.home_team == home._hn, "left"))
-    return out.select(
+    return pairs.select(
         season_label(F.col("season")).alias("season"),
         date_from_month_day(F.col("date_text"), F.col("season"), start, end).alias("game_date"),
-        F.coalesce("_away_std", "away_team").alias("away_team"),
-        F.coalesce("_home_std", "home_team").alias("home_team"),
-        "away_final", "home_final", "away_moneyline", "home_moneyline",
+        "away_team", "home_team", "away_final", "home_final", "away_moneyline", "home_moneyline",
         "open_home_spread", "close_home_spread", "open_total", "close_total",
         "second_half_home_spread", "second_half_total", "page_id", "pair_no")
 

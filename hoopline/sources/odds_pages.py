@@ -48,11 +48,10 @@ def page_json(body: Column, fmt: Column) -> Column:
 def game_rows_json(body: Column, fmt: Column) -> Column:
     """The ``gameRows`` array as JSON text; null when missing or not parseable."""
     doc = page_json(body, fmt)
-    path = F.when(F.lower(fmt) == "html", F.lit("$.props." + _GAME_ROWS_PATH)).otherwise(
-        F.lit("$." + _GAME_ROWS_PATH))
-    rows = F.get_json_object(doc, path)
+    rows = F.when(F.lower(fmt) == "html", F.get_json_object(doc, "$.props." + _GAME_ROWS_PATH)) \
+        .otherwise(F.get_json_object(doc, "$." + _GAME_ROWS_PATH))
     # The whole document must parse, not only the prefix that holds the rows.
-    valid = F.get_json_object(doc, F.lit("$")).isNotNull()
+    valid = F.get_json_object(doc, "$").isNotNull()
     return F.when(valid & F.coalesce(F.json_array_length(rows) >= 0, F.lit(False)), rows)
 
 
@@ -139,21 +138,26 @@ def flatten_odds_quotes(pages: DataFrame, line: str = "current") -> DataFrame:
     return quotes(first_fetch_pages(pages, latest=True), line).select(*QUOTE_COLUMNS)
 
 
-def daily_odds(quotes_df: DataFrame) -> DataFrame:
-    """The daily odds table: one row per (game_id, game_date, period, sportsbook).
+def daily_odds_table(quotes_with_fetch: DataFrame, book: str = "northstar",
+                     period: str = "full-game") -> DataFrame:
+    """The daily odds table: one row per provider game and date.
 
-    Markets are folded into columns with conditional aggregates (spread lines and
-    prices, moneylines, total and its prices). ``game_date`` is the page date.
-    Team names are those of the earliest page quoting the game that day.
+    Every game quoted on any page of a date gets a row; the chosen book's and
+    period's markets are folded into columns with conditional aggregates (spread
+    lines and prices, moneylines, total and its prices), null where that book did
+    not quote. ``game_date`` is the page date. Team names are those of the
+    earliest page quoting the game that day. The quotes must come from one fetch
+    per (page_date, period, market), so each column has at most one value.
     """
-    q = quotes_df.withColumnRenamed("page_date", "game_date")
+    q = quotes_with_fetch.withColumnRenamed("page_date", "game_date")
     m = F.col("market")
+    mine = (F.col("sportsbook") == book) & (F.col("period") == period)
 
     def pick(market, c):
-        return F.max(F.when(m == market, F.col(c)))
+        return F.max(F.when(mine & (m == market), F.col(c)))
 
     order = F.struct("fetched_at", "page_id")
-    return q.groupBy("game_id", "game_date", "period", "sportsbook").agg(
+    return q.groupBy("game_id", "game_date").agg(
         F.min_by(F.struct("home_team", "away_team"), order).alias("_t"),
         pick("pointspread", "home_line").alias("spread_home"),
         pick("pointspread", "away_line").alias("spread_away"),
@@ -164,9 +168,12 @@ def daily_odds(quotes_df: DataFrame) -> DataFrame:
         pick("totals", "home_line").alias("total"),
         pick("totals", "home_odds").alias("total_over_odds"),
         pick("totals", "away_odds").alias("total_under_odds"),
-    ).select("game_id", "game_date", "period", "sportsbook", "_t.home_team", "_t.away_team",
-             "spread_home", "spread_away", "spread_home_odds", "spread_away_odds",
-             "moneyline_home", "moneyline_away", "total", "total_over_odds", "total_under_odds")
+    ).select("game_id", "game_date", "_t.home_team", "_t.away_team", *DAILY_FIELDS)
+
+
+DAILY_FIELDS = ["spread_home", "spread_away", "spread_home_odds", "spread_away_odds",
+                "moneyline_home", "moneyline_away", "total", "total_over_odds",
+                "total_under_odds"]
 
 
 def latest_quotes_with_fetch(pages: DataFrame, line: str = "current") -> DataFrame:
@@ -181,15 +188,30 @@ def odds_games(quotes_with_fetch: DataFrame) -> DataFrame:
     ).select("game_id", "game_date", "_t.home_team", "_t.away_team")
 
 
-def wide_odds(daily: DataFrame) -> DataFrame:
+def wide_odds(quotes_with_fetch: DataFrame) -> DataFrame:
     """Export shape: one row per game and date, a column per period, book and field.
 
-    Pivot values are listed from the data's books once, so Spark does not run a
-    separate pass per pivot; the number of books is small and bounded.
+    The long quote table is folded with a pivot over ``period_book_field`` names.
+    The books are read from the data in a first small pass over the distinct
+    (period, book) pairs, which are few and bounded.
     """
-    fields = ["spread_home", "spread_away", "spread_home_odds", "spread_away_odds",
-              "moneyline_home", "moneyline_away", "total", "total_over_odds", "total_under_odds"]
-    long = daily.select("game_id", "game_date",
-                        F.concat_ws("_", "period", "sportsbook").alias("_pb"), *fields)
-    return long.groupBy("game_id", "game_date").pivot("_pb").agg(
-        *[F.max(c).alias(c) for c in fields])
+    q = quotes_with_fetch.withColumnRenamed("page_date", "game_date")
+    m = F.col("market")
+    fields = {
+        "spread_home": F.when(m == "pointspread", F.col("home_line")),
+        "spread_away": F.when(m == "pointspread", F.col("away_line")),
+        "spread_home_odds": F.when(m == "pointspread", F.col("home_odds").cast("double")),
+        "spread_away_odds": F.when(m == "pointspread", F.col("away_odds").cast("double")),
+        "moneyline_home": F.when(m == "money-line", F.col("home_odds").cast("double")),
+        "moneyline_away": F.when(m == "money-line", F.col("away_odds").cast("double")),
+        "total": F.when(m == "totals", F.col("home_line")),
+        "total_over_odds": F.when(m == "totals", F.col("home_odds").cast("double")),
+        "total_under_odds": F.when(m == "totals", F.col("away_odds").cast("double")),
+    }
+    long = q.select("game_id", "game_date", "period", "sportsbook",
+                    F.explode(F.array(*[F.struct(F.lit(k).alias("field"), v.alias("value"))
+                                        for k, v in fields.items()])).alias("_f"))
+    long = long.filter(F.col("_f.value").isNotNull()).select(
+        "game_id", "game_date",
+        F.concat_ws("_", "period", "sportsbook", "_f.field").alias("_name"), "_f.value")
+    return long.groupBy("game_id", "game_date").pivot("_name").agg(F.max("value"))

@@ -7,7 +7,8 @@ file whose types drifted fails loudly instead of silently changing a plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 _COUNTS_BOX = ("fgm fga fg3m fg3a ftm fta oreb dreb reb ast stl blk tov pf pts plus_minus "
                "blka pfd deflections contested_shots charges_drawn loose_balls_recovered "
@@ -30,7 +31,7 @@ SCHEMAS: dict[str, str] = {
                 "home_team_slug STRING, away_team_city STRING, away_team_slug STRING, "
                 "home_score BIGINT, away_score BIGINT, home_wins BIGINT, home_losses BIGINT, "
                 "away_wins BIGINT, away_losses BIGINT, venue_name STRING, venue_city STRING, "
-                "venue_state STRING, status STRING, updated_at TIMESTAMP",
+                "venue_state STRING, status STRING, updated_at TIMESTAMP_NTZ",
     "player_box": "file_name STRING, family STRING, game_id STRING, person_id BIGINT, "
                   "team_id BIGINT, player_name STRING, position STRING, start_position STRING, "
                   "comment STRING, min STRING, "
@@ -45,7 +46,7 @@ SCHEMAS: dict[str, str] = {
     "play_events": "game_id STRING, event_num BIGINT, period INT, clock STRING, event_type STRING, "
                    "action_text STRING, team_id BIGINT, player1_id BIGINT, player2_id BIGINT, "
                    "player3_id BIGINT, score STRING, score_margin STRING, team_leading STRING, "
-                   "ingested_at TIMESTAMP",
+                   "ingested_at TIMESTAMP_NTZ",
     "shots": "game_id STRING, game_event_id BIGINT, player_id BIGINT, team_id BIGINT, "
              "game_date DATE, period INT, minutes_remaining INT, seconds_remaining INT, "
              "event_type STRING, action_type STRING, shot_type STRING, shot_zone_basic STRING, "
@@ -60,7 +61,7 @@ SCHEMAS: dict[str, str] = {
                 "matchup_blocks BIGINT, help_blocks BIGINT, matchup_turnovers BIGINT, "
                 "shooting_fouls BIGINT",
     "odds_pages": "page_id BIGINT, league STRING, page_date DATE, period STRING, market STRING, "
-                  "fetched_at TIMESTAMP, format STRING, body STRING",
+                  "fetched_at TIMESTAMP_NTZ, format STRING, body STRING",
     "odds_archive": "page_id BIGINT, sport STRING, season BIGINT, row_no BIGINT, "
                     "cells ARRAY<STRING>",
 }
@@ -75,11 +76,20 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one feed from ``root`` (a folder holding ``<name>.parquet``)."""
+    """Read one feed from ``root`` (a folder holding ``<name>.parquet``).
+
+    Feeds are read with their declared (delivered) schema. Their timestamps are
+    delivered without a zone and mean UTC; they are turned into instants once
+    here, which with the session zone set to UTC keeps every wall-clock value.
+    """
     reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(schema_of(name))
-    return reader.parquet(table_path(root, name))
+    if name not in SCHEMAS:
+        return reader.parquet(table_path(root, name))
+    schema = schema_of(name)
+    df = reader.schema(schema).parquet(table_path(root, name))
+    return df.select(*[F.col(f.name).cast("timestamp").alias(f.name)
+                       if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
+                       for f in schema.fields])
 
 
 class Catalog:
