@@ -31,10 +31,11 @@ def frame_bounds(n: int, prior_only: bool) -> tuple[int, int]:
 def rolling_exprs(stats: Sequence[str], windows: Sequence[int], window_for, prior_only: bool,
                   with_std: bool, fill_zero: bool = False) -> dict[str, Column]:
     out: dict[str, Column] = {}
+    frames = {n: window_for(*frame_bounds(n, prior_only)) for n in windows}
     for c in stats:
         x = F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if fill_zero else F.col(c)
         for n in windows:
-            w = window_for(*frame_bounds(n, prior_only))
+            w = frames[n]
             mean = F.avg(x).over(w)
             out[roll_name(c, n)] = F.coalesce(mean, F.lit(0.0)) if fill_zero else mean
             if with_std:

@@ -198,24 +198,30 @@ def game_team_context(box: DataFrame, clutch: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- odds
 
-def daily_odds(pages: DataFrame, book: str = "northstar", period: str = "full-game") -> DataFrame:
-    """The daily odds table (latest fetch per date, period and market) for one book and period."""
-    return odds_pages.daily_odds_table(odds_pages.latest_quotes_with_fetch(pages), book, period)
+def latest_quotes(pages: DataFrame) -> DataFrame:
+    """Quotes of the latest fetch of each (page_date, period, market), with fetch columns."""
+    return odds_pages.latest_quotes_with_fetch(pages)
 
 
-def odds_with_team_ids(pages: DataFrame, franchises: DataFrame) -> DataFrame:
-    games = daily_odds(pages).select("game_id", "game_date", "home_team", "away_team")
+def daily_odds(quotes: DataFrame, book: str = "northstar", period: str = "full-game") -> DataFrame:
+    """The daily odds table for one book and period, from ``latest_quotes``."""
+    return odds_pages.daily_odds_table(quotes, book, period)
+
+
+def odds_with_team_ids(quotes: DataFrame, franchises: DataFrame) -> DataFrame:
+    games = daily_odds(quotes).select("game_id", "game_date", "home_team", "away_team")
     return odds.with_team_ids(games, franchises)
 
 
-def linked_odds(pages: DataFrame, franchises: DataFrame, games: DataFrame) -> DataFrame:
-    return odds.link_odds_to_games(odds_with_team_ids(pages, franchises), games)
+def linked_odds(quotes: DataFrame, franchises: DataFrame, games: DataFrame) -> DataFrame:
+    """Each odds game of ``latest_quotes`` with the league game it links to."""
+    return odds.link_odds_to_games(odds_with_team_ids(quotes, franchises), games)
 
 
-def betting_features(pages: DataFrame, book: str = "northstar",
+def betting_features(quotes: DataFrame, book: str = "northstar",
                      period: str = "full-game") -> DataFrame:
     """Odds plus line, price-skew and vig columns for one book and period."""
-    rows = daily_odds(pages, book, period)
+    rows = daily_odds(quotes, book, period)
     rows = odds.line_features(rows)
     rows = odds.price_skew(rows)
     return odds.vig_fair_odds(rows)
@@ -235,11 +241,11 @@ def per_league_game(linked: DataFrame, lines: DataFrame, columns: list[str]) ->
     ).select("game_id", *[F.col(f"_l.{c}").alias(c) for c in columns])
 
 
-def league_lines(pages: DataFrame, franchises: DataFrame, games: DataFrame,
+def league_lines(quotes: DataFrame, franchises: DataFrame, games: DataFrame,
                  book: str = "northstar", period: str = "full-game") -> DataFrame:
     """The book's spread, total and moneylines keyed by league game id."""
-    return per_league_game(linked_odds(pages, franchises, games),
-                           daily_odds(pages, book, period),
+    return per_league_game(linked_odds(quotes, franchises, games),
+                           daily_odds(quotes, book, period),
                            ["spread_home", "total", "moneyline_home", "moneyline_away"])
 
 
@@ -249,15 +255,15 @@ def played_games(games: DataFrame) -> DataFrame:
     return g.filter(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
 
 
-def targets(games: DataFrame, pages: DataFrame, franchises: DataFrame,
+def targets(games: DataFrame, quotes: DataFrame, franchises: DataFrame,
             book: str = "northstar") -> DataFrame:
-    lines = league_lines(pages, franchises, games, book).select("game_id", "total")
+    lines = league_lines(quotes, franchises, games, book).select("game_id", "total")
     return odds.targets(played_games(games).join(lines, "game_id", "left"))
 
 
-def settled_home(games: DataFrame, pages: DataFrame, franchises: DataFrame,
+def settled_home(games: DataFrame, quotes: DataFrame, franchises: DataFrame,
                  book: str = "northstar", rule: str = "reference") -> DataFrame:
-    lines = league_lines(pages, franchises, games, book).select(
+    lines = league_lines(quotes, franchises, games, book).select(
         "game_id", F.col("spread_home").alias("spread"), "total")
     return odds.settle_home_view(played_games(games).join(lines, "game_id", "left"), rule)
 
@@ -269,12 +275,13 @@ def all_fetch_quotes(pages: DataFrame, period: str | None = None,
     return odds_pages.quotes(p, line)
 
 
-def settled_away(games: DataFrame, pages: DataFrame, franchises: DataFrame,
+def settled_away(games: DataFrame, quotes: DataFrame, pages: DataFrame, franchises: DataFrame,
                  book: str = "northstar") -> DataFrame:
-    linked = linked_odds(pages, franchises, games)
+    """Away-side settlement; ``quotes`` are ``latest_quotes``, ``pages`` every stored fetch."""
+    linked = linked_odds(quotes, franchises, games)
     closing = (odds.closing_lines(all_fetch_quotes(pages, "full-game"))
                .filter(F.col("sportsbook") == book))
-    odds_dates = daily_odds(pages, book).select("game_id", "game_date", "moneyline_away")
+    odds_dates = daily_odds(quotes, book).select("game_id", "game_date", "moneyline_away")
     lines = odds_dates.join(closing.select("game_id", "closing_spread", "closing_total"),
                             "game_id", "left")
     close = per_league_game(linked, lines, ["closing_spread", "closing_total", "moneyline_away"])
@@ -387,13 +394,14 @@ def game_features(games: DataFrame, franchises: DataFrame,
 
 # ---------------------------------------------------------------- composites
 
-def composite_scores(team_games: DataFrame, pages: DataFrame, franchises: DataFrame,
-                     games: DataFrame, book: str = "northstar") -> DataFrame:
+def composite_scores(team_games: DataFrame, pages: DataFrame, quotes: DataFrame,
+                     franchises: DataFrame, games: DataFrame,
+                     book: str = "northstar") -> DataFrame:
     """Team strength, momentum, matchup advantage and market confidence per team-game."""
     form = team_form(team_games).withColumn("opponent", reconcile.opponent_abbr())
     h2h = teams.head_to_head(reconcile.team_game_rows(team_games))
     movement = market_movement(pages, book)
-    link = linked_odds(pages, franchises, games).filter(F.col("league_game_id").isNotNull())
+    link = linked_odds(quotes, franchises, games).filter(F.col("league_game_id").isNotNull())
     market = (link.join(movement, "game_id", "inner")
               .groupBy(F.col("league_game_id").alias("game_id"))
               .agg(F.min_by(F.struct("market_consensus", "line_movement"),
@@ -429,7 +437,7 @@ BET_COLUMNS = ["spread", "total", "spread_pct", "total_pct", "spread_price_diff"
 
 
 def training_table(team_games: DataFrame, units: DataFrame, games: DataFrame,
-                   pages: DataFrame, franchises: DataFrame, book: str = "northstar") -> DataFrame:
+                   quotes: DataFrame, franchises: DataFrame, book: str = "northstar") -> DataFrame:
     """Two rows per game: pre-game team features, betting columns and the game total.
 
     Rolling frames end at the previous game. The interaction terms are built from
@@ -449,7 +457,7 @@ def training_table(team_games: DataFrame, units: DataFrame, games: DataFrame,
     label = played_games(games).groupBy("game_id").agg(
         F.min_by(F.col("home_score") + F.col("away_score"), "game_date").cast("double")
         .alias("label"))
-    bet = per_league_game(linked_odds(pages, franchises, games), betting_features(pages, book),
+    bet = per_league_game(linked_odds(quotes, franchises, games), betting_features(quotes, book),
                           BET_COLUMNS)
     rows = feats.join(label, "game_id", "inner").join(bet, "game_id", "inner")
     return rows.filter(F.col("label").isNotNull())

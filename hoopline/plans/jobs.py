@@ -32,15 +32,21 @@ PERIOD = "full-game"
 
 
 def _games(c: Catalog) -> DataFrame:
-    return reconcile.build_games_table(c["team_games"], c["schedule"], c["franchises"])
+    return c.derived("games", lambda k: reconcile.build_games_table(
+        k["team_games"], k["schedule"], k["franchises"]))
 
 
 def _merged(c: Catalog) -> DataFrame:
-    return reconcile.merge_player_box_feeds(c["player_box"])
+    return c.derived("merged", lambda k: reconcile.merge_player_box_feeds(k["player_box"]))
+
+
+def _pages(c: Catalog) -> DataFrame:
+    """The odds pages, spread over the cores for parsing when they come in few splits."""
+    return c.spread("odds_pages")
 
 
 def _latest_quotes(c: Catalog) -> DataFrame:
-    return odds_pages.latest_quotes_with_fetch(c["odds_pages"])
+    return c.derived("latest_quotes", lambda k: features.latest_quotes(_pages(k)))
 
 
 # ---------------------------------------------------------------- matchups and shots
@@ -128,50 +134,50 @@ def between_team_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_page_json(spark: SparkSession, root: str) -> DataFrame:
     """The embedded game rows of each stored odds page, as JSON text."""
-    return odds_pages.extract_page_json(Catalog(spark, root)["odds_pages"]).drop("fetched_at")
+    return odds_pages.extract_page_json(_pages(Catalog(spark, root))).drop("fetched_at")
 
 
 def flatten_odds_quotes(spark: SparkSession, root: str) -> DataFrame:
     """One quote per page game and sportsbook, from the latest fetch of each page."""
-    return odds_pages.flatten_odds_quotes(Catalog(spark, root)["odds_pages"])
+    return odds_pages.flatten_odds_quotes(_pages(Catalog(spark, root)))
 
 
 def resolve_team_alias(spark: SparkSession, root: str) -> DataFrame:
     """Team id for every team name the odds pages write."""
     c = Catalog(spark, root)
-    names = odds.odds_team_names(odds_pages.flatten_odds_quotes(c["odds_pages"]))
+    names = odds.odds_team_names(odds_pages.flatten_odds_quotes(_pages(c)))
     return odds.resolve_team_alias(names, c["franchises"])
 
 
 def link_odds_to_games(spark: SparkSession, root: str) -> DataFrame:
     """League game id for each odds game, by date and both teams."""
     c = Catalog(spark, root)
-    out = features.linked_odds(c["odds_pages"], c["franchises"], _games(c))
+    out = features.linked_odds(_latest_quotes(c), c["franchises"], _games(c))
     return out.select("game_id", "game_date", "home_team_id", "away_team_id", "league_game_id")
 
 
 def unmatched_odds(spark: SparkSession, root: str) -> DataFrame:
     """Odds games that link to no league game."""
     c = Catalog(spark, root)
-    return odds.unmatched_odds(features.linked_odds(c["odds_pages"], c["franchises"], _games(c)))
+    return odds.unmatched_odds(features.linked_odds(_latest_quotes(c), c["franchises"], _games(c)))
 
 
 def price_skew(spark: SparkSession, root: str) -> DataFrame:
     """Price differences and sharp flags for the default book and period."""
-    out = odds.price_skew(features.daily_odds(Catalog(spark, root)["odds_pages"], BOOK, PERIOD))
+    out = odds.price_skew(features.daily_odds(_latest_quotes(Catalog(spark, root)), BOOK, PERIOD))
     return out.select("game_id", "game_date", "spread_price_diff", "moneyline_diff",
                       "total_price_diff", "sharp_spread", "sharp_total")
 
 
 def vig_fair_odds(spark: SparkSession, root: str) -> DataFrame:
     """Implied probabilities, vig and fair moneylines by the feature table's rule."""
-    out = odds.vig_fair_odds(features.daily_odds(Catalog(spark, root)["odds_pages"], BOOK, PERIOD))
+    out = odds.vig_fair_odds(features.daily_odds(_latest_quotes(Catalog(spark, root)), BOOK, PERIOD))
     return out.select("game_id", "game_date", "p_home", "p_away", "vig", "fair_home", "fair_away")
 
 
 def american_implied_prob(spark: SparkSession, root: str) -> DataFrame:
     """Implied win probability of every quoted moneyline side."""
-    q = odds_pages.flatten_odds_quotes(Catalog(spark, root)["odds_pages"])
+    q = odds_pages.flatten_odds_quotes(_pages(Catalog(spark, root)))
     out = odds.american_implied_prob(q.filter(F.col("market") == "money-line"))
     return out.select("page_date", "period", "game_id", "sportsbook", "p_home", "p_away",
                       "overround")
@@ -179,18 +185,18 @@ def american_implied_prob(spark: SparkSession, root: str) -> DataFrame:
 
 def closing_lines(spark: SparkSession, root: str) -> DataFrame:
     """Opening and closing home spread and total per game and book over every fetch."""
-    return odds.closing_lines(features.all_fetch_quotes(Catalog(spark, root)["odds_pages"],
+    return odds.closing_lines(features.all_fetch_quotes(_pages(Catalog(spark, root)),
                                                         PERIOD))
 
 
 def market_movement(spark: SparkSession, root: str) -> DataFrame:
     """Per game: the default book's line movement and the spread consensus across books."""
-    return features.market_movement(Catalog(spark, root)["odds_pages"], BOOK)
+    return features.market_movement(_pages(Catalog(spark, root)), BOOK)
 
 
 def distinct_odds_games(spark: SparkSession, root: str) -> DataFrame:
     """Distinct full-game provider games with their markets and number of books."""
-    q = odds_pages.flatten_odds_quotes(Catalog(spark, root)["odds_pages"])
+    q = odds_pages.flatten_odds_quotes(_pages(Catalog(spark, root)))
     return odds.distinct_odds_games(q.filter(F.col("period") == PERIOD))
 
 
@@ -201,7 +207,7 @@ def compact_daily_odds(spark: SparkSession, root: str) -> DataFrame:
 
 def betting_features(spark: SparkSession, root: str) -> DataFrame:
     """Betting feature table for the default book and period."""
-    return features.betting_features(Catalog(spark, root)["odds_pages"], BOOK, PERIOD)
+    return features.betting_features(_latest_quotes(Catalog(spark, root)), BOOK, PERIOD)
 
 
 def pending_odds_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +217,7 @@ def pending_odds_dates(spark: SparkSession, root: str) -> DataFrame:
              .filter(F.col("page_date").isNotNull()).distinct())
     wanted = (dates.withColumn("period", F.explode(F.array(*[F.lit(p) for p in odds_pages.PERIODS])))
               .withColumn("market", F.explode(F.array(*[F.lit(m) for m in odds_pages.MARKETS]))))
-    landed = (odds_pages.extract_page_json(c["odds_pages"]).filter(F.col("n_game_rows") > 0)
+    landed = (odds_pages.extract_page_json(_pages(c)).filter(F.col("n_game_rows") > 0)
               .select("page_date", "period", "market"))
     return reconcile.pending_pairs(wanted, landed, ["page_date", "period", "market"])
 
@@ -568,7 +574,8 @@ def interaction_features(spark: SparkSession, root: str) -> DataFrame:
 def composite_scores(spark: SparkSession, root: str) -> DataFrame:
     """Team strength, momentum, matchup advantage and market confidence per team-game."""
     c = Catalog(spark, root)
-    return features.composite_scores(c["team_games"], c["odds_pages"], c["franchises"], _games(c))
+    return features.composite_scores(c["team_games"], _pages(c), _latest_quotes(c), c["franchises"],
+                                     _games(c))
 
 
 # ---------------------------------------------------------------- play-by-play
@@ -600,27 +607,28 @@ def advanced_game_features(spark: SparkSession, root: str) -> DataFrame:
 def targets(spark: SparkSession, root: str) -> DataFrame:
     """Game outcome targets against the default book's total."""
     c = Catalog(spark, root)
-    return features.targets(_games(c), c["odds_pages"], c["franchises"], BOOK)
+    return features.targets(_games(c), _latest_quotes(c), c["franchises"], BOOK)
 
 
 def settle_home_view(spark: SparkSession, root: str) -> DataFrame:
     """Each played game settled from the home side."""
     c = Catalog(spark, root)
-    return features.settled_home(_games(c), c["odds_pages"], c["franchises"], BOOK)
+    return features.settled_home(_games(c), _latest_quotes(c), c["franchises"], BOOK)
 
 
 def settle_away_view(spark: SparkSession, root: str) -> DataFrame:
     """Each played game settled from the away side against the closing lines."""
     c = Catalog(spark, root)
-    return features.settled_away(_games(c), c["odds_pages"], c["franchises"], BOOK)
+    return features.settled_away(_games(c), _latest_quotes(c), _pages(c), c["franchises"], BOOK)
 
 
 def check_betting(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the settlement tables' invariants."""
     c = Catalog(spark, root)
     games = _games(c)
-    home = features.settled_home(games, c["odds_pages"], c["franchises"], BOOK)
-    away = features.settled_away(games, c["odds_pages"], c["franchises"], BOOK).select(
+    home = features.settled_home(games, _latest_quotes(c), c["franchises"], BOOK)
+    away = features.settled_away(games, _latest_quotes(c), _pages(c), c["franchises"],
+                                   BOOK).select(
         "game_id", "game_date", "p_away")
     scores = games.select("game_id", "game_date", "home_score", "away_score")
     bets = (home.join(away, ["game_id", "game_date"], "left")
@@ -711,8 +719,8 @@ def feature_health(spark: SparkSession, root: str) -> DataFrame:
 def training_table(spark: SparkSession, root: str) -> DataFrame:
     """Model rows: pre-game team features, betting columns and the game total."""
     c = Catalog(spark, root)
-    return features.training_table(c["team_games"], c["lineup_units"], _games(c), c["odds_pages"],
-                                   c["franchises"], BOOK)
+    return features.training_table(c["team_games"], c["lineup_units"], _games(c),
+                                   _latest_quotes(c), c["franchises"], BOOK)
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     ArrayType, DoubleType, LongType, StringType, StructField, StructType,
 )
 
+
 PERIODS = ("full-game", "1st-half", "2nd-half", "1st-quarter", "2nd-quarter", "3rd-quarter",
            "4th-quarter")
 MARKETS = ("pointspread", "money-line", "totals")
@@ -39,9 +40,18 @@ GAME_ROWS = ArrayType(StructType([
 ]))
 
 
+_MARKER = 'id="__NEXT_DATA__"'
+
+
 def page_json(body: Column, fmt: Column) -> Column:
-    """The embedded JSON document of a page (HTML script content, or the body itself)."""
-    script = F.nullif(F.regexp_extract(body, _SCRIPT, 1), F.lit(""))
+    """The embedded JSON document of a page (HTML script content, or the body itself).
+
+    The script is cut out with plain substring searches (marker, end of the
+    opening tag, closing tag) rather than a regular expression over the page.
+    """
+    after = F.substring_index(body, _MARKER, -1)
+    content = F.substring_index(F.substr(after, F.instr(after, ">") + 1), "</script>", 1)
+    script = F.when((F.instr(body, _MARKER) > 0) & (F.instr(after, "</script>") > 0), content)
     return F.when(F.lower(fmt) == "html", script).otherwise(body)
 
 
@@ -55,7 +65,22 @@ def game_rows_json(body: Column, fmt: Column) -> Column:
     return F.when(valid & F.coalesce(F.json_array_length(rows) >= 0, F.lit(False)), rows)
 
 
+PAGE_PROPS = StructType([StructField("oddsTables", ArrayType(StructType([
+    StructField("oddsTableModel", StructType([StructField("gameRows", GAME_ROWS)]))])))])
+# Both page shapes in one schema: HTML data nests under props, JSON starts at pageProps.
+PAGE_DOC = StructType([StructField("props", StructType([StructField("pageProps", PAGE_PROPS)])),
+                       StructField("pageProps", PAGE_PROPS)])
+
+
+def parsed_game_rows(body: Column, fmt: Column) -> Column:
+    """The page's game rows parsed once with the declared schema; null if the page does not parse."""
+    doc = F.from_json(page_json(body, fmt), PAGE_DOC)
+    props = F.when(F.lower(fmt) == "html", doc["props"]["pageProps"]).otherwise(doc["pageProps"])
+    return F.get(props["oddsTables"], 0)["oddsTableModel"]["gameRows"]
+
+
 def extract_page_json(pages: DataFrame) -> DataFrame:
+    """Page keys with the page's game rows as JSON text and their count."""
     rows = game_rows_json(F.col("body"), F.col("format"))
     return pages.select(
         "page_id", "page_date", "period", "market", "fetched_at",
@@ -80,10 +105,14 @@ def first_fetch_pages(pages: DataFrame, latest: bool) -> DataFrame:
 
 
 def page_games(pages: DataFrame) -> DataFrame:
-    """One row per game row of each page, with its place on the page."""
+    """One row per game row of each page, with its place on the page.
+
+    Team names are those of the first row of the game on the page; the window is
+    partitioned by page and game, which the later per-quote aggregate reuses.
+    """
     parsed = pages.select(
         "page_id", "page_date", "period", "market", "fetched_at",
-        F.from_json(game_rows_json(F.col("body"), F.col("format")), GAME_ROWS).alias("_rows"))
+        parsed_game_rows(F.col("body"), F.col("format")).alias("_rows"))
     games = parsed.select("page_id", "page_date", "period", "market", "fetched_at",
                           F.posexplode("_rows").alias("game_pos", "g"))
     w = Window.partitionBy("page_id", "game_id").orderBy("game_pos")
@@ -122,7 +151,9 @@ def quotes(pages: DataFrame, line: str = "current") -> DataFrame:
         .alias("home_odds"),
         F.when(m == "totals", ln["underOdds"]).otherwise(ln["awayOdds"]).cast("bigint")
         .alias("away_odds"))
-    keys = ["page_id", "game_id", "sportsbook"]
+    # Page columns depend on page_id alone, so they ride along as grouping keys
+    # and only the quote values travel in the aggregate buffer.
+    keys = ["page_id", "game_id", "sportsbook", "page_date", "period", "market", "fetched_at"]
     rest = [c for c in values.columns if c not in (*keys, "game_pos", "view_pos")]
     last = values.groupBy(*keys).agg(
         F.max_by(F.struct(*rest), F.struct("game_pos", "view_pos")).alias("_q"))
