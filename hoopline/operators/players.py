@@ -108,7 +108,7 @@ def season_totals(players: DataFrame) -> DataFrame:
         players.withColumn("season", season_from_game_id("game_id"))
         .groupBy("season", "team_id", "person_id")
         .agg(F.count_if(F.col("minutes") > 0).alias("gp"),
-             F.sum("minutes").alias("min"),
+             F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("min"),
              *[F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in SEASON_SUMS])
     )
 
