@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -82,33 +82,67 @@ def standardize_features(rows: DataFrame) -> DataFrame:
     return apply_scaling(rows, fit_scaling(rows, feature_columns(rows)))
 
 
-GBT_PARAMS = dict(maxIter=200, stepSize=0.05, maxDepth=8, minInstancesPerNode=3,
-                  subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42, lossType="squared",
-                  validationTol=0.0)
+# Boosting settings of the total model: rounds, shrinkage, tree depth, rows per
+# leaf, row and feature sampling, seed, and rounds without validation gain
+# before stopping.
+BOOST_PARAMS = dict(rounds=200, learning_rate=0.05, max_depth=8, min_rows_per_leaf=3,
+                    row_sample=0.8, feature_sample=0.8, seed=42, patience=20)
 
 
 class TotalModel:
-    """A trained game-total model: scaling statistics plus the fitted trees."""
+    """A trained game-total model: scaling statistics, base score and shrunk trees.
+
+    Boosting starts from the training mean and adds ``learning_rate`` times each
+    tree's prediction, every tree included, so no single deep tree dominates.
+    Scoring reuses the stored statistics and never refits.
+    """
 
     def __init__(self, features: list[str], stats: dict[str, tuple[float, float]],
-                 model: GBTRegressionModel, baseline: float, path: str | None = None):
+                 trees: list, base: float, learning_rate: float, baseline: float,
+                 path: str | None = None):
         self.features = features
         self.stats = stats
-        self.model = model
+        self.trees = trees
+        self.base = base
+        self.learning_rate = learning_rate
         self.baseline = baseline
         self.path = path
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def vectors(self, rows: DataFrame) -> DataFrame:
         scaled = apply_scaling(rows, self.stats)
-        vec = VectorAssembler(inputCols=self.features, outputCol="features",
-                              handleInvalid="keep").transform(scaled)
-        return self.model.transform(vec)
+        return VectorAssembler(inputCols=self.features, outputCol="features",
+                               handleInvalid="keep").transform(scaled)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        out = self.vectors(rows)
+        terms = []
+        for i, tree in enumerate(self.trees):
+            tree.setPredictionCol(f"_tree{i}")
+            out = tree.transform(out)
+            terms.append(F.col(f"_tree{i}"))
+        total = F.lit(self.base)
+        for t in terms:
+            total = total + F.lit(self.learning_rate) * t
+        return out.withColumn("prediction", total).drop(*[f"_tree{i}" for i in range(len(terms))])
+
+    @property
+    def feature_importances(self) -> list[float]:
+        """Mean of the trees' normalised importances."""
+        if not self.trees:
+            # No tree beat the training mean: no feature counts more than another.
+            return [1.0 / max(len(self.features), 1)] * len(self.features)
+        acc = [0.0] * len(self.features)
+        for tree in self.trees:
+            for i, v in enumerate(tree.featureImportances.toArray().tolist()):
+                acc[i] += v
+        return [v / len(self.trees) for v in acc]
 
     def save(self, path: str) -> str:
         spark = SparkSession.getActiveSession()
-        self.model.write().overwrite().save(f"{path}/trees")
-        meta = {"features": self.features, "stats": self.stats, "baseline": self.baseline,
-                "params": {k: v for k, v in GBT_PARAMS.items()}}
+        PipelineModel(self.trees).write().overwrite().save(f"{path}/trees")
+        meta = {"features": self.features, "stats": self.stats, "base": self.base,
+                "learning_rate": self.learning_rate, "baseline": self.baseline,
+                "params": BOOST_PARAMS}
         spark.createDataFrame([(json.dumps(meta),)], "meta STRING").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/meta")
         self.path = path
@@ -118,20 +152,30 @@ class TotalModel:
     def load(cls, spark: SparkSession, path: str) -> "TotalModel":
         try:
             meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-            trees = GBTRegressionModel.load(f"{path}/trees")
+            trees = list(PipelineModel.load(f"{path}/trees").stages)
         except Exception as exc:
             raise RuntimeError(f"no trained total model at {path}") from exc
         stats = {k: tuple(v) for k, v in meta["stats"].items()}
-        return cls(meta["features"], stats, trees, meta["baseline"], path)
+        return cls(meta["features"], stats, trees, meta["base"], meta["learning_rate"],
+                   meta["baseline"], path)
 
 
 def train_total_model(rows: DataFrame, model_dir: str | None = None,
                       params: dict | None = None) -> TotalModel:
-    """Fit boosted trees for the game total on training rows.
-
-    A tenth of the training games is held back as the validation slice that
-    stops boosting; the test rows are never seen while fitting.
+    """Boost regression trees for the game total on training rows.
+
+    Each round fits one MLlib tree (row and feature sampling, at least
+    ``min_rows_per_leaf`` rows per leaf) to the current residuals of the
+    training rows; predictions of every row then move by ``learning_rate``
+    times that tree. A tenth of the training games is held back as the
+    validation slice: boosting stops once its error has not improved for
+    ``patience`` rounds, and the best prefix of trees is kept. Test rows are
+    never seen while fitting. Lineage is cut with ``checkpoint()`` in the
+    session's checkpoint folder every few rounds.
     """
+    from pyspark.ml.regression import RandomForestRegressor
+
+    p = {**BOOST_PARAMS, **(params or {})}
     if rows.limit(1).count() == 0:
         raise ValueError("the training table is empty")
     if "is_train" not in rows.columns:
@@ -140,17 +184,42 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
     stats = fit_scaling(rows, features)
     train = rows.filter("is_train").withColumn("is_validation",
                                                split_flag(share=0.1, salt="validation"))
-    scaled = apply_scaling(train, stats)
-    vec = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep") \
-        .transform(scaled)
-    p = {**GBT_PARAMS, **(params or {})}
-    gbt = GBTRegressor(featuresCol="features", labelCol="label",
-                       validationIndicatorCol="is_validation", **p)
-    fitted = gbt.fit(vec)
-    baseline = train.select(F.avg("label")).first()[0]
-    model = TotalModel(features, stats, fitted, float(baseline))
-    log.info("trained total model: %d features, %d trees, params %s", len(features),
-             fitted.getNumTrees, p)
+    # Boosting starts from the training mean; the tree-less model is the first
+    # candidate, so trees are kept only when they beat it on the validation slice.
+    base = float(train.select(F.avg("label")).first()[0])
+    model = TotalModel(features, stats, [], base, p["learning_rate"], base)
+    state = (model.vectors(train).select("features", "label", "is_validation")
+             .withColumn("pred", F.lit(base)).checkpoint())
+    first = state.filter("is_validation").select(
+        F.avg((F.col("label") - F.col("pred")) ** 2)).first()[0]
+    best_err, best_k, since = (math.inf if first is None else first), 0, 0
+    trees = []
+    for m in range(p["rounds"]):
+        fit_rows = state.filter(~F.col("is_validation")).withColumn(
+            "resid", F.col("label") - F.col("pred"))
+        tree = RandomForestRegressor(
+            featuresCol="features", labelCol="resid", predictionCol="_t", numTrees=1,
+            bootstrap=False, subsamplingRate=p["row_sample"],
+            featureSubsetStrategy=str(p["feature_sample"]), maxDepth=p["max_depth"],
+            minInstancesPerNode=p["min_rows_per_leaf"], seed=p["seed"] + m).fit(fit_rows)
+        trees.append(tree)
+        previous = state
+        state = tree.transform(state).withColumn(
+            "pred", F.col("pred") + p["learning_rate"] * F.col("_t")).drop("_t")
+        state = state.checkpoint() if (m + 1) % 10 == 0 else state.persist()
+        err = state.filter("is_validation").select(
+            F.avg((F.col("label") - F.col("pred")) ** 2)).first()[0]
+        previous.unpersist()
+        err = math.inf if err is None else err
+        if err < best_err:
+            best_err, best_k, since = err, m + 1, 0
+        else:
+            since += 1
+            if since >= p["patience"]:
+                break
+    model.trees = trees[:best_k]
+    log.info("trained total model: %d features, %d of %d trees kept, params %s",
+             len(features), len(model.trees), len(trees), p)
     if model_dir:
         model.save(f"{model_dir.rstrip('/')}/total_model_{uuid.uuid4().hex}")
     return model
@@ -188,7 +257,7 @@ def evaluate(model: TotalModel, rows: DataFrame) -> DataFrame:
 def feature_importance(model: TotalModel) -> DataFrame:
     """Importances (non-negative, summing to 1) ranked descending, ties by name."""
     spark = SparkSession.getActiveSession()
-    imp = model.model.featureImportances.toArray().tolist()
+    imp = model.feature_importances
     total = sum(imp) or 1.0
     rows = sorted(((f, float(v) / total) for f, v in zip(model.features, imp)),
                   key=lambda t: (-t[1], t[0]))
