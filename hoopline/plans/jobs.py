@@ -10,6 +10,7 @@ the feature tables are built with.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from hoopline.sources import archive, odds_pages
 from hoopline.sources.tables import Catalog, schema_of, table_path
 from hoopline.streaming import odds_stream
 
+log = logging.getLogger(__name__)
+
 BOOK = "northstar"
 PERIOD = "full-game"
 
@@ -761,7 +764,11 @@ def train_total_model(spark: SparkSession, root: str) -> DataFrame:
     key = root.rstrip("/")
     _TRAINED.pop(key, None)
     fitted, rows = trained_model(spark, root)
-    return model.evaluate(fitted, rows)
+    report = model.evaluate(fitted, rows).persist()
+    for r in report.collect():
+        log.info("total model %s: %.4f (mean baseline %.4f, %d test rows)", r.metric, r.value,
+                 r.baseline, r.n_test)
+    return report
 
 
 def predict_totals(spark: SparkSession, root: str) -> DataFrame:
