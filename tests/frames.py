@@ -22,10 +22,10 @@ def _norm(v, digits: int):
         return v.replace(tzinfo=None)
     if isinstance(v, datetime.date):
         return datetime.datetime.combine(v, datetime.time())
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x, digits) for x in list(v))
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
