@@ -20,7 +20,7 @@ from hoopline.functions.columns import (
     date_as_written, eastern_time_of_day, normalize_game_id,
 )
 from hoopline.operators import (
-    lineups, model, odds, players, plays, quality, reconcile, shots, teams,
+    lineups, model, odds, players, plays, quality, reconcile, shaping, shots, teams,
 )
 from hoopline.plans import features
 from hoopline.session import checkpoint_dir
@@ -213,6 +213,16 @@ def betting_features(spark: SparkSession, root: str) -> DataFrame:
     return features.betting_features(_latest_quotes(Catalog(spark, root)), BOOK, PERIOD)
 
 
+def daily_odds_table(spark: SparkSession, root: str) -> DataFrame:
+    """The daily odds table: one row per provider game and date, the default book's lines."""
+    return features.daily_odds(_latest_quotes(Catalog(spark, root)), BOOK, PERIOD)
+
+
+def wide_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Daily odds for export: one row per game and date, a column per period, book and field."""
+    return odds_pages.wide_odds(_latest_quotes(Catalog(spark, root)))
+
+
 def pending_odds_dates(spark: SparkSession, root: str) -> DataFrame:
     """Game dates, periods and markets whose odds page has not landed."""
     c = Catalog(spark, root)
@@ -364,6 +374,22 @@ def merge_by_policy(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.merge_by_policy(Catalog(spark, root)["player_box"])
 
 
+def box_key_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Box-score keys (family, game, player, team) that occur more than once in one file."""
+    return reconcile.repeated_keys_within_file(Catalog(spark, root)["player_box"])
+
+
+def player_feed_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Net rating, points per matchup possession and pressure rate per player-game."""
+    c = Catalog(spark, root)
+    totals = players.matchup_totals(c["matchups"]).select(
+        "game_id", F.col("off_player_id").alias("person_id"), "player_points",
+        "partial_possessions")
+    rows = _merged(c).join(totals, ["game_id", "person_id"], "left")
+    out = shaping.feed_ratios(rows)
+    return out.select(*players.KEYS, "net_rating", "matchup_points_per_poss", "pressure_rate")
+
+
 def normalize_game_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ten-digit text form of every raw game id of the box scores."""
     raw = Catalog(spark, root)["player_box"].select(F.col("game_id").alias("raw_game_id")).distinct()
