@@ -23,7 +23,7 @@ def div(a: ColumnOrName, b: ColumnOrName) -> Column:
 
 
 def nz(x: ColumnOrName) -> Column:
-    """1 when ``x`` is 0, else ``x``: the reference's guard against dividing by zero."""
+    """1 when ``x`` is 0, else ``x``: the feature tables' guard against dividing by zero."""
     x = col(x)
     return F.when(x == 0, F.lit(1)).otherwise(x)
 
@@ -125,8 +125,8 @@ def american_prob(ml: ColumnOrName) -> Column:
     )
 
 
-def reference_prob(ml: ColumnOrName) -> Column:
-    """``1 / (1 + ml)``, the reference's implied probability (fractional-odds form)."""
+def reciprocal_prob(ml: ColumnOrName) -> Column:
+    """``1 / (1 + ml)``, the feature table's implied probability (fractional-odds form)."""
     ml = col(ml).cast("double")
     return F.try_divide(F.lit(1.0), F.lit(1.0) + ml)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import (
-    american_prob, cmp, div, flag, fold_name, reference_prob,
+    american_prob, cmp, div, flag, fold_name, reciprocal_prob,
 )
 
 # Names the odds pages write that match no franchise field, folded to lower case,
@@ -109,7 +109,7 @@ def unmatched_odds(linked: DataFrame) -> DataFrame:
 
 
 def price_skew(odds: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Home minus away prices, over minus under, and the reference's two sharp flags."""
+    """Home minus away prices, over minus under, and two sharp flags (price above a threshold)."""
     def sharp(a, b):
         return (F.when(F.col(a) > threshold, F.lit(1)).when(F.col(b) > threshold, F.lit(-1))
                 .otherwise(F.lit(0)).cast("int"))
@@ -123,13 +123,13 @@ def price_skew(odds: DataFrame, threshold: float = 0.7) -> DataFrame:
     })
 
 
-def vig_fair_odds(odds: DataFrame, odds_format: str = "reference") -> DataFrame:
+def vig_fair_odds(odds: DataFrame, odds_format: str = "reciprocal") -> DataFrame:
     """Implied probabilities, vig and fair moneylines.
 
-    The reference reads ``1/(1 + ml)``; ``odds_format='american'`` uses the
+    The feature table reads ``1/(1 + ml)``; ``odds_format='american'`` uses the
     American-odds rule of ``american_prob``.
     """
-    prob = reference_prob if odds_format == "reference" else american_prob
+    prob = reciprocal_prob if odds_format == "reciprocal" else american_prob
     out = odds.withColumns({"p_home": prob("moneyline_home"), "p_away": prob("moneyline_away")})
     out = out.withColumn("vig", F.col("p_home") + F.col("p_away") - 1)
     return out.withColumns({
@@ -197,7 +197,7 @@ def distinct_odds_games(quotes_df: DataFrame) -> DataFrame:
 def compact_daily_odds(quotes_df: DataFrame, book: str = "northstar") -> DataFrame:
     """Master table: one row per (game_id, shifted date), the first landed page's row kept.
 
-    The reference shifts the game date one day later; that shift is applied here
+    The master table dates a game one day after its page; that shift is applied here
     once. Sorted by date and game id, as the master file is written.
     """
     q = (quotes_df.filter((F.col("sportsbook") == book) & (F.col("period") == "full-game"))
@@ -225,11 +225,11 @@ def targets(games: DataFrame) -> DataFrame:
         flag(total > F.col("total")).alias("target_over"))
 
 
-def settle_home_view(games: DataFrame, rule: str = "reference") -> DataFrame:
+def settle_home_view(games: DataFrame, rule: str = "margin_vs_spread") -> DataFrame:
     """Home-side settlement. ``rule='usual'`` settles ATS as cmp(margin + spread, 0)."""
     d = F.col("home_score") - F.col("away_score")
     points = F.col("home_score") + F.col("away_score")
-    ats = cmp(d, F.col("spread")) if rule == "reference" else cmp(d + F.col("spread"), F.lit(0))
+    ats = cmp(d, F.col("spread")) if rule == "margin_vs_spread" else cmp(d + F.col("spread"), F.lit(0))
     return games.select(
         "game_id", "game_date", flag(d > 0).alias("home_win"), d.alias("margin"),
         points.alias("points"), ats.alias("ats"), cmp(points, F.col("total")).alias("over_under"),

@@ -14,7 +14,7 @@ KEYS = ["game_id", "person_id", "team_id"]
 
 
 def game_score(box: DataFrame) -> DataFrame:
-    """Hollinger game score; a null input gives 0, since the reference zero-fills after."""
+    """Hollinger game score; a null input gives 0, as the feature table zero-fills after."""
     c = F.col
     score = (c("pts") + 0.4 * c("fgm") - 0.7 * c("fga") - 0.4 * (c("fta") - c("ftm"))
              + 0.7 * c("oreb") + 0.3 * c("dreb") + c("stl") + 0.7 * c("ast") + 0.7 * c("blk")
@@ -90,7 +90,7 @@ def attach_matchups(players: DataFrame, totals: DataFrame) -> DataFrame:
     t = totals.withColumnRenamed("off_player_id", "person_id")
     cols = [c for c in t.columns if c not in ("game_id", "person_id")]
     # A player on both sides of a trade in one game would repeat; matchups carry no
-    # team, so they attach on game and player, as the reference does.
+    # team, so they attach on game and player.
     joined = players.join(t, ["game_id", "person_id"], "left")
     fills = {}
     for c in cols:
@@ -137,7 +137,7 @@ def players_to_team(players: DataFrame) -> DataFrame:
 
 
 def rest_category(days: Column) -> Column:
-    """The reference's rest labels (one too high: a back-to-back is '2')."""
+    """The feature table's rest labels (one above the rest days: a back-to-back is '2')."""
     return (F.when(days < 0, F.lit("0")).when(days == 0, F.lit("1")).when(days == 1, F.lit("2"))
             .when(days == 2, F.lit("3")).when(days >= 3, F.lit("4+")))
 

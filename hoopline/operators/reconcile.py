@@ -1,7 +1,7 @@
 """Reconciling the raw feeds into one row per natural key.
 
 All collapses are ``groupBy`` aggregates with an explicit ordinal (``ord``) for
-"first" and "last", never ``dropDuplicates``: the reference's notion of first
+"first" and "last", never ``dropDuplicates``: the feeds' notion of first
 depends on file order, which Spark does not keep, so the order is made a column.
 Built-in aggregates such as ``min_by`` run a partial aggregate before the shuffle.
 """

@@ -30,7 +30,7 @@ def bin_suffix(label: str) -> str:
 
 
 def distance_bin(d: Column, include_lowest: bool = False) -> Column:
-    """Right-closed bin label; 0 has no bin unless ``include_lowest``, as in the reference."""
+    """Right-closed bin label; 0 has no bin unless ``include_lowest``."""
     expr = None
     for lo, hi in zip(BIN_EDGES, BIN_EDGES[1:]):
         cond = ((d >= lo) if (include_lowest and lo == 0) else (d > lo)) & (d <= hi)

@@ -19,10 +19,10 @@ def _plays() -> Column:
 
 
 def team_four_factors(team_games: DataFrame, rows_ready: bool = False) -> DataFrame:
-    """The reference's four factors and pace; inputs zero-filled first.
+    """The feature table's four factors and pace; inputs zero-filled first.
 
     Pace halves one team's possessions (``48*(plays - oreb)/(2*min/5)``) and OREB%
-    uses the team's own defensive rebounds, as the reference computes them;
+    uses the team's own defensive rebounds, as the feature table defines them;
     ``opponent_four_factors`` has the conventional forms.
     """
     rows = team_games if rows_ready else team_game_rows(team_games)
@@ -46,7 +46,7 @@ def _four_factor_cols(rows: DataFrame) -> DataFrame:
 def team_ratings(team_games: DataFrame, opponent: bool = False, rows_ready: bool = False) -> DataFrame:
     """Offensive, defensive and net rating and assist, turnover and rebound rates.
 
-    As in the reference, defensive rating repeats offensive rating, so net is 0;
+    As the feature table defines it, defensive rating repeats offensive rating, so net is 0;
     ``opponent=True`` takes the other team's points in the same game instead.
     """
     rows = team_games if rows_ready else team_game_rows(team_games)
@@ -189,7 +189,7 @@ def global_rolling(team_games: DataFrame, stats=GLOBAL_ROLL_STATS, windows=(3, 5
 
     Rows are one per (game_id, team_id), chosen as in ``team_game_rows``.
 
-    The reference rolls with no partition at all; here the single order is cut
+    The roll has no partition at all; the single order is cut
     into blocks with overlap so it still runs as many tasks.
     """
     rows = team_game_rows(team_games).withColumn("_date", F.try_to_date("game_date"))

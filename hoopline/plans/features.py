@@ -262,7 +262,7 @@ def targets(games: DataFrame, quotes: DataFrame, franchises: DataFrame,
 
 
 def settled_home(games: DataFrame, quotes: DataFrame, franchises: DataFrame,
-                 book: str = "northstar", rule: str = "reference") -> DataFrame:
+                 book: str = "northstar", rule: str = "margin_vs_spread") -> DataFrame:
     lines = league_lines(quotes, franchises, games, book).select(
         "game_id", F.col("spread_home").alias("spread"), "total")
     return odds.settle_home_view(played_games(games).join(lines, "game_id", "left"), rule)
