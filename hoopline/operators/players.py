@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import div, nz, parse_minutes, season_from_game_id, z
-from hoopline.operators.windows import rolling_columns
+from hoopline.operators.windows import OrderedBlocks, rolling_exprs
 
 KEYS = ["game_id", "person_id", "team_id"]
 
@@ -144,12 +144,7 @@ def rest_category(days: Column) -> Column:
 
 def player_rest(rows: DataFrame, entity: str = "person_id") -> DataFrame:
     """Days since the previous game of the same player, back-to-back flag and category."""
-    w = Window.partitionBy(entity).orderBy("game_date", "game_id")
-    days = F.datediff("game_date", F.lag("game_date").over(w))
-    return (rows.withColumn("days_rest", days.cast("int"))
-            .withColumns({"is_back_to_back": F.when(F.col("days_rest") == 1, 1).otherwise(0)
-                          .cast("int"),
-                          "rest_category": rest_category(F.col("days_rest"))}))
+    return player_form(rows, entity=entity, stats=(), windows=())
 
 
 PLAYER_ROLL_STATS = ("pts", "reb", "ast", "stl", "blk", "tov", "minutes", "fg_pct", "fg3_pct",
@@ -171,8 +166,32 @@ def player_rate_columns(rows: DataFrame) -> DataFrame:
 def player_rolling(rows: DataFrame, prior_only: bool = False,
                    stats=PLAYER_ROLL_STATS, windows=ROLL_WINDOWS) -> DataFrame:
     """Rolling mean and sample deviation of each stat over the last N games of a player."""
-    return rolling_columns(rows, ["person_id"], ["game_date", "game_id"], stats, windows,
-                           prior_only=prior_only, with_std=True)
+    return player_form(rows, prior_only=prior_only, stats=stats, windows=windows, rest=False)
+
+
+def player_form(rows: DataFrame, prior_only: bool = False, stats=PLAYER_ROLL_STATS,
+                windows=ROLL_WINDOWS, rest: bool = True, entity: str = "person_id",
+                block_rows: int = 100_000) -> DataFrame:
+    """Rest days and rolling form per player, in date then game order.
+
+    The windows run over ordered blocks of at most ``block_rows`` of one player's
+    games, each carrying the previous block's last games, so a player holding a
+    large share of the rows is split across tasks; results equal one window over
+    the player's whole history. Rest and every rolling frame share one blocked
+    partitioning, so the rows are shuffled once for all of them.
+    """
+    lookback = max([1, *windows])
+    blocks = OrderedBlocks(rows, [entity], ["game_date", "game_id"], [entity, "game_date"],
+                           lookback, block_rows, broadcast_offsets=False)
+    cols = rolling_exprs(stats, windows, blocks.window, prior_only, True)
+    out = blocks.rows.withColumns(cols) if cols else blocks.rows
+    if rest:
+        prev = F.lag("game_date").over(blocks.window())
+        out = out.withColumn("days_rest", F.datediff("game_date", prev).cast("int"))
+        out = out.withColumns({
+            "is_back_to_back": F.when(F.col("days_rest") == 1, 1).otherwise(0).cast("int"),
+            "rest_category": rest_category(F.col("days_rest"))})
+    return blocks.finish(out)
 
 
 def clutch_columns(clutch: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ class OrderedBlocks:
     """
 
     def __init__(self, rows: DataFrame, partition: Sequence[str], order: Sequence[str],
-                 bucket: Sequence[str], lookback: int, block_rows: int = 100_000):
+                 bucket: Sequence[str], lookback: int, block_rows: int = 100_000,
+                 broadcast_offsets: bool = True):
         assert 0 <= lookback < block_rows
         self.partition = list(partition)
         self.order = list(order)
@@ -80,12 +81,18 @@ class OrderedBlocks:
         counts = rows.groupBy(*bucket).agg(F.count("*").alias("_n"))
         before = Window.partitionBy(*self.partition).orderBy(*bucket).rowsBetween(
             Window.unboundedPreceding, -1)
-        # One row per bucket: a date has one row per team at most, so this stays
-        # small however many games the table holds.
-        offsets = counts.select(*bucket, F.coalesce(F.sum("_n").over(before), F.lit(0))
-                                .alias("_off"))
+        # One row per bucket. For teams or the whole table (buckets of a date) the
+        # offset table is bounded by the calendar and is broadcast; for players it
+        # grows with the data, so callers pass ``broadcast_offsets=False`` and it
+        # joins by shuffle on the fine-grained bucket key.
+        offsets = counts.select(*[F.col(b).alias(f"_b_{b}") for b in bucket],
+                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+        if broadcast_offsets:
+            offsets = F.broadcast(offsets)
+        # Null-safe: rows whose bucket (a date, say) is null keep their place.
+        on = [F.col(b).eqNullSafe(F.col(f"_b_{b}")) for b in bucket]
         in_bucket = Window.partitionBy(*bucket).orderBy(*self.order)
-        positioned = (rows.join(F.broadcast(offsets), bucket, "inner")
+        positioned = (rows.join(offsets, on, "inner").drop(*[f"_b_{b}" for b in bucket])
                       .withColumn("_pos", F.col("_off") + F.row_number().over(in_bucket) - 1)
                       .drop("_off"))
         tail = (F.col("_pos") % block_rows) >= (block_rows - lookback)
@@ -107,9 +114,11 @@ class OrderedBlocks:
 def blocked_rolling(rows: DataFrame, partition: Sequence[str], order: Sequence[str],
                     bucket: Sequence[str], stats: Sequence[str], windows: Sequence[int],
                     prior_only: bool = False, with_std: bool = False,
-                    fill_zero: bool = False, block_rows: int = 100_000) -> DataFrame:
-    """``rolling_columns`` for low-cardinality or empty ``partition`` keys."""
+                    fill_zero: bool = False, block_rows: int = 100_000,
+                    broadcast_offsets: bool = True) -> DataFrame:
+    """``rolling_columns`` for partition keys that are few, empty or may be hot."""
     lookback = max(windows)
-    blocks = OrderedBlocks(rows, partition, order, bucket, lookback, block_rows)
+    blocks = OrderedBlocks(rows, partition, order, bucket, lookback, block_rows,
+                           broadcast_offsets)
     cols = rolling_exprs(stats, windows, blocks.window, prior_only, with_std, fill_zero)
     return blocks.finish(blocks.rows.withColumns(cols))

@@ -55,8 +55,7 @@ def player_game_features(box: DataFrame, matchups: DataFrame, clutch: DataFrame,
     totals = players.matchup_totals(matchups).withColumnsRenamed(MATCHUP_RENAMES)
     rows = players.attach_matchups(rows, totals)
     rows = players.player_rate_columns(rows)
-    rows = players.player_rest(rows)
-    rows = players.player_rolling(rows, prior_only=prior_only)
+    rows = players.player_form(rows, prior_only=prior_only)
     return players.attach_clutch(rows, clutch)
 
 

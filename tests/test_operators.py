@@ -229,3 +229,27 @@ def test_head_to_head_and_venue(spark):
     assert h == {(1, "B"): (2, 0.5), (1, "C"): (1, 1.0)}
     v = {r.is_home: (r.games, r.win_pct) for r in teams.venue_win_pct(df).collect()}
     assert v == {1: (1, 1.0), 0: (2, 0.5)}
+
+
+def test_player_form_in_small_blocks_equals_plain_windows(spark):
+    """A hot player split into many blocks gets the same rest and rolling values."""
+    random.seed(11)
+    data = [(1 if i % 3 else random.randint(2, 4), dt.date(2024, 1, 1) + dt.timedelta(days=i // 2),
+             f"g{i:04d}", random.choice([None, float(random.randint(0, 30))])) for i in range(120)]
+    data.append((1, None, "g9999", 5.0))
+    rows = spark.createDataFrame(data, "person_id INT, game_date DATE, game_id STRING, pts DOUBLE")
+    blocked = players.player_form(rows, stats=["pts"], windows=[3], block_rows=4)
+    plain = rolling_columns(rows, ["person_id"], ["game_date", "game_id"], ["pts"], [3])
+    from pyspark.sql import Window
+    w = Window.partitionBy("person_id").orderBy("game_date", "game_id")
+    plain = plain.withColumn("days_rest", F.datediff("game_date", F.lag("game_date").over(w)))
+    cols = ["game_id", "pts_rolling_3", "pts_rolling_3_std", "days_rest"]
+
+    def key(r):
+        return tuple(-1e9 if v is None else (round(v, 9) if isinstance(v, float) else v) for v in r)
+    a = sorted((tuple(r) for r in blocked.select(*cols).collect()), key=key)
+    b = sorted((tuple(r) for r in plain.select(*cols).collect()), key=key)
+    assert len(a) == len(data)
+    for x, y in zip(a, b):
+        assert x[0] == y[0] and x[3] == y[3]
+        assert x[1] == pytest.approx(y[1]) and x[2] == pytest.approx(y[2])
