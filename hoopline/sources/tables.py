@@ -92,6 +92,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
                        for f in schema.fields])
 
 
+def byte_size(text: str) -> int:
+    """Bytes of a Spark size setting such as '134217728', '128m', '128MB' or '1g'."""
+    t = str(text).strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(t)
+
+
 def scan_splits(spark: SparkSession, path: str) -> int:
     """Number of input splits a scan of ``path`` gets, from file metadata only.
 
@@ -102,10 +111,7 @@ def scan_splits(spark: SparkSession, path: str) -> int:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     summary = fs.getContentSummary(hpath)
-    max_bytes = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728"))
-                    .lower().rstrip("b").replace("m", "") or 134217728)
-    if max_bytes < 1 << 20:
-        max_bytes <<= 20
+    max_bytes = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     return max(int(summary.getFileCount()), -(-int(summary.getLength()) // max_bytes))
 
 
