@@ -86,7 +86,7 @@ def standardize_features(rows: DataFrame) -> DataFrame:
 # leaf, row and feature sampling, seed, and rounds without validation gain
 # before stopping.
 BOOST_PARAMS = dict(rounds=200, learning_rate=0.05, max_depth=8, min_rows_per_leaf=3,
-                    row_sample=0.8, feature_sample=0.8, seed=42, patience=20)
+                    row_sample=0.8, feature_sample=0.8, seed=42, patience=20, tolerance=0.01)
 
 
 class TotalModel:
@@ -168,8 +168,8 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
     ``min_rows_per_leaf`` rows per leaf) to the current residuals of the
     training rows; predictions of every row then move by ``learning_rate``
     times that tree. A tenth of the training games is held back as the
-    validation slice: boosting stops once its error has not improved for
-    ``patience`` rounds, and the best prefix of trees is kept. Test rows are
+    validation slice: boosting stops once its error has not improved by
+    ``tolerance`` for ``patience`` rounds, and the best prefix of trees is kept. Test rows are
     never seen while fitting. Lineage is cut with ``checkpoint()`` in the
     session's checkpoint folder every few rounds.
     """
@@ -211,7 +211,9 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
             F.avg((F.col("label") - F.col("pred")) ** 2)).first()[0]
         previous.unpersist()
         err = math.inf if err is None else err
-        if err < best_err:
+        # A round gains only when it beats the best error by the tolerance,
+        # relative above an error of 0.01 and absolute below (MLlib's rule).
+        if best_err - err > p["tolerance"] * max(err, 0.01):
             best_err, best_k, since = err, m + 1, 0
         else:
             since += 1
