@@ -86,7 +86,8 @@ def standardize_features(rows: DataFrame) -> DataFrame:
 # leaf, row and feature sampling, seed, and rounds without validation gain
 # before stopping.
 BOOST_PARAMS = dict(rounds=200, learning_rate=0.05, max_depth=8, min_rows_per_leaf=3,
-                    row_sample=0.8, feature_sample=0.8, seed=42, patience=20, tolerance=0.01)
+                    row_sample=0.8, feature_sample=0.8, seed=42, patience=20, tolerance=0.01,
+                    partitions=16, validation_share=0.2)
 
 
 class TotalModel:
@@ -167,9 +168,11 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
     Each round fits one MLlib tree (row and feature sampling, at least
     ``min_rows_per_leaf`` rows per leaf) to the current residuals of the
     training rows; predictions of every row then move by ``learning_rate``
-    times that tree. A tenth of the training games is held back as the
+    times that tree. A fifth of the training games is held back as the
     validation slice: boosting stops once its error has not improved by
-    ``tolerance`` for ``patience`` rounds, and the best prefix of trees is kept. Test rows are
+    ``tolerance`` for ``patience`` rounds, and the best prefix of trees is kept
+    when its validation gain over the training mean is clear (two standard
+    errors of the per-row gain); otherwise the model is the mean. Test rows are
     never seen while fitting. Lineage is cut with ``checkpoint()`` in the
     session's checkpoint folder every few rounds.
     """
@@ -182,18 +185,24 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
         rows = train_test_split(rows)
     features = feature_columns(rows)
     stats = fit_scaling(rows, features)
-    train = rows.filter("is_train").withColumn("is_validation",
-                                               split_flag(share=0.1, salt="validation"))
+    train = rows.filter("is_train").withColumn(
+        "is_validation", split_flag(share=p["validation_share"], salt="validation"))
     # Boosting starts from the training mean; the tree-less model is the first
     # candidate, so trees are kept only when they beat it on the validation slice.
     base = float(train.select(F.avg("label")).first()[0])
     model = TotalModel(features, stats, [], base, p["learning_rate"], base)
-    state = (model.vectors(train).select("features", "label", "is_validation")
+    # Row sampling follows the partition layout, so the layout is fixed (hash of
+    # the row key into a set number of partitions, sorted within each): the same
+    # rows give the same trees on any cluster.
+    state = (model.vectors(train)
+             .repartition(p["partitions"], "game_id", "team_id")
+             .sortWithinPartitions("game_id", "team_id")
+             .select("features", "label", "is_validation")
              .withColumn("pred", F.lit(base)).checkpoint())
     first = state.filter("is_validation").select(
         F.avg((F.col("label") - F.col("pred")) ** 2)).first()[0]
     best_err, best_k, since = (math.inf if first is None else first), 0, 0
-    trees = []
+    trees, gains = [], []
     for m in range(p["rounds"]):
         fit_rows = state.filter(~F.col("is_validation")).withColumn(
             "resid", F.col("label") - F.col("pred"))
@@ -207,10 +216,13 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
         state = tree.transform(state).withColumn(
             "pred", F.col("pred") + p["learning_rate"] * F.col("_t")).drop("_t")
         state = state.checkpoint() if (m + 1) % 10 == 0 else state.persist()
-        err = state.filter("is_validation").select(
-            F.avg((F.col("label") - F.col("pred")) ** 2)).first()[0]
+        gain = (F.col("label") - F.lit(base)) ** 2 - (F.col("label") - F.col("pred")) ** 2
+        check = state.filter("is_validation").select(
+            F.avg((F.col("label") - F.col("pred")) ** 2).alias("err"), F.avg(gain).alias("g"),
+            F.stddev_samp(gain).alias("sd"), F.count("*").alias("n")).first()
         previous.unpersist()
-        err = math.inf if err is None else err
+        err = math.inf if check["err"] is None else check["err"]
+        gains.append(check)
         # A round gains only when it beats the best error by the tolerance,
         # relative above an error of 0.01 and absolute below (MLlib's rule).
         if best_err - err > p["tolerance"] * max(err, 0.01):
@@ -219,6 +231,8 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
             since += 1
             if since >= p["patience"]:
                 break
+    if best_k and not _clear_gain(gains[best_k - 1]):
+        best_k = 0
     model.trees = trees[:best_k]
     log.info("trained total model: %d features, %d of %d trees kept, params %s",
              len(features), len(model.trees), len(trees), p)
@@ -227,6 +241,19 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
     return model
 
 
+def _clear_gain(check, z: float = 2.0) -> bool:
+    """True when the mean per-row gain over the tree-less model exceeds ``z`` standard errors.
+
+    On a small validation slice a lower error can be chance; trees are kept
+    only when their gain over predicting the training mean is clear.
+    """
+    g, sd, n = check["g"], check["sd"], check["n"]
+    if g is None or not n or n < 2:
+        return False
+    se = (sd or 0.0) / math.sqrt(n)
+    return g > z * se
+
+
 def predict_totals(model: TotalModel | None, rows: DataFrame) -> DataFrame:
     if model is None:
         raise RuntimeError("no trained total model: train one first")
