@@ -138,4 +138,5 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # ``least`` skips nulls, so a missing coordinate is kept null explicitly.
+    return F.when(a.isNotNull(), F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a))))

@@ -253,3 +253,12 @@ def test_player_form_in_small_blocks_equals_plain_windows(spark):
     for x, y in zip(a, b):
         assert x[0] == y[0] and x[3] == y[3]
         assert x[1] == pytest.approx(y[1]) and x[2] == pytest.approx(y[2])
+
+
+def test_travel_distance_needs_both_cities(spark):
+    from hoopline.functions.columns import haversine_km
+    df = spark.createDataFrame([(40.7128, -74.0060, 34.0522, -118.2437), (None, None, 34.0522, -118.2437)],
+                               "a DOUBLE, b DOUBLE, c DOUBLE, d DOUBLE")
+    got = [r.km for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))
+                                   .alias("km")).collect()]
+    assert got[0] == pytest.approx(3936, abs=5) and got[1] is None
