@@ -25,7 +25,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.llm.components import connected_components
@@ -228,3 +228,8 @@ def _mostly_common(values: DataFrame, share: float) -> DataFrame:
     return (values.groupBy("node").agg(F.count_if(F.col("lists") > COMMON).alias("common"),
                                        F.first("kept").alias("kept"))
             .where(F.col("common") > F.col("kept") * share).select("node"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups over all documents."""
+    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
