@@ -52,9 +52,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
     bpe = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     text = F.coalesce("text", F.lit(""))
-    return (docs.select("doc_id", "lang", "source", text.alias("text"), bpe.encode("text").alias("token_ids"))
-            .select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                    (bpe.decode("token_ids") == F.col("text")).alias("round_trip")))
+    return (docs.select("doc_id", "lang", "source", text.alias("text"), bpe.round_trip("text").alias("t"))
+            .select("doc_id", "lang", "source", F.col("t.ids").alias("token_ids"), F.size("t.ids").alias("n_tokens"),
+                    (F.col("t.text") == F.col("text")).alias("round_trip")))
 
 
 STAGES = [

@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 
 #: Words with a leading space, numbers, other signs and white space, each encoded alone.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Transitions, and pieces and neighbours, that a worker remembers.
-_STEPS, _KNOWN = 1 << 18, 3 << 17
+#: What a worker remembers: transitions, neighbours, and half of its pieces.
+_STEPS, _KNOWN, _PIECES = 3 << 16, 1 << 18, 1 << 17
+#: In place of the last token at the start of a piece.
+_NONE = (1 << 32) - 1
+#: Tokens whose bytes are decoded at once.
+_CHUNK = 4096
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -38,23 +42,22 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 _BYTES = [bytes((b,)) for b in range(256)]
 
 
-#: The live readings: each has the bytes since its last token, that token, and ids not yet sure.
-Readings = tuple[tuple[bytes, bytes, tuple[int, ...]], ...]
+#: The live readings: each has the bytes since its last token, that token's id, and ids not yet sure.
+Readings = tuple[tuple[bytes, int, tuple[int, ...]], ...]
 
 
 class Transducer:
-    """Encodes single pieces; its tables of seen states and pieces start anew when full."""
+    """Encodes texts piece by piece. Its table of transitions grows up to a bound; beyond, it reads on without one."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.begun = {token[:k] for token in ranks for k in range(1, len(token))}
-        self.start = ((b"", b"", ()),)
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
+        self.tokens = {rank: token for token, rank in ranks.items()} | {_NONE: b""}
+        self.start = ((b"", _NONE, ()),)
+        self.fits: dict[int, bool] = {}
         self.pieces: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.split = regex.compile(PIECES).findall
-        self._forget()
-
-    def _forget(self) -> None:
         self.states = [self.start]
         self.numbers = {self.start: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
@@ -74,11 +77,12 @@ class Transducer:
                 pairs[at] = rank(parts[at] + parts[at + 1], none)
         return parts
 
-    def _fit(self, last: bytes, token: bytes) -> bool:
-        """Whether ``token`` can stand after ``last`` (nothing, at the start of a piece)."""
+    def _fit(self, last: int, token: bytes, key: int) -> bool:
+        """Whether ``token`` can stand after the token ``last`` (none, at the start of a piece)."""
         if len(self.fits) >= _KNOWN:
             self.fits.clear()
-        known = self.fits[last, token] = self._merged(last + token) == ([last, token] if last else [token])
+        before = self.tokens[last]
+        known = self.fits[key] = self._merged(before + token) == ([before, token] if before else [token])
         return known
 
     def _read(self, readings: Readings, byte: int) -> tuple[Readings, tuple[int, ...]]:
@@ -88,10 +92,11 @@ class Transducer:
             token = begun + letter
             if token in live:
                 after.append((token, last, held))
-            if ended is None and token in ranks:
-                fit = fits.get((last, token))
-                if self._fit(last, token) if fit is None else fit:
-                    ended = (b"", token, (*held, ranks[token]))
+            if ended is None and (rank := ranks.get(token)) is not None:
+                key = last << 32 | rank
+                fit = fits.get(key)
+                if self._fit(last, token, key) if fit is None else fit:
+                    ended = (b"", rank, (*held, rank))
         if ended is None:
             raise ValueError("the vocabulary lacks single bytes")
         if not after:
@@ -124,9 +129,7 @@ class Transducer:
             return (*ids, *self.states[state][-1][2])
         readings, sure = self._read(self.states[state], byte)
         ids += sure
-        if len(steps) >= _STEPS:
-            self._forget()
-        else:
+        if len(steps) < _STEPS:
             number = self.numbers.setdefault(readings, len(self.states))
             if number == len(self.states):
                 self.states.append(readings)
@@ -141,9 +144,10 @@ class Transducer:
         for piece in self.split(text):
             found = pieces.get(piece)
             if found is None:
-                if len(pieces) >= _KNOWN:
-                    pieces.clear()
-                found = pieces[piece] = self.encode_piece(piece)
+                if len(pieces) >= _PIECES:  # frequent pieces soon come over from the older half
+                    self.older, self.pieces = pieces, {}
+                    pieces = self.pieces
+                found = pieces[piece] = self.older.get(piece) or self.encode_piece(piece)
             ids += found
         return ids
 
@@ -184,15 +188,29 @@ def _encoder(ranks: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Arr
     return encode
 
 
+def _text(tokens: list[bytes], ids: np.ndarray) -> str:
+    chunks = (b"".join([tokens[k] for k in ids[at:at + _CHUNK].tolist()]) for at in range(0, len(ids), _CHUNK))
+    return "".join(decoded(chunks))
+
+
 def _decoder(ranks: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def decode(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _tokens(ranks.value)
         for batch in rows:
-            yield pa.array(["".join(decoded(map(tokens.__getitem__, ids.values.to_numpy()))) if ids.is_valid else None
-                            for ids in batch], pa.string())
+            yield pa.array([_text(tokens, ids.values.to_numpy()) if ids.is_valid else None for ids in batch], pa.string())
     return decode
 
 
+def _both(ranks: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    encode, decode = _encoder(ranks), _decoder(ranks)
+
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            ids = next(encode(iter([batch])))
+            yield pa.StructArray.from_arrays([ids, next(decode(iter([ids])))], names=["ids", "text"])
+    return run
+
+
 class ByteBpe:
     """Column functions that encode texts and decode token ids, for one file of ranks.
 
@@ -212,12 +230,16 @@ class ByteBpe:
         """Text of an array of token ids; null for null."""
         return F.arrow_udf(_decoder(self._ranks), "string")(ids)
 
+    def round_trip(self, text: str | Column) -> Column:
+        """(ids, text): the token ids and the text decoded from them, by one worker."""
+        return F.arrow_udf(_both(self._ranks), "struct<ids:array<int>,text:string>")(text)
+
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, for every document."""
     bpe = ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    ids = docs.select("doc_id", bpe.encode("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
+    both = docs.select("doc_id", bpe.round_trip("text").alias("t")).select("doc_id", "t.ids", "t.text")
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("text", 256).alias("decoded_sha256"))

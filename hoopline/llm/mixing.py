@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 #: The classifier is fitted on at most so many labelled documents of each domain, chosen by
 #: hash, and of those on the texts up to this length.
-FIT_DOCS = 1500
+FIT_DOCS = 1000
 FIT_CHARS = 20_000
-FEATURES = 2048
+FEATURES = 1024
 #: Posteriors are rounded to this many parts, so equal ones share one row while rates are fitted.
 PARTS = 50
 STEPS = 60
@@ -34,7 +34,7 @@ def letter_pairs(text: str | None) -> np.ndarray:
     codes = np.frombuffer((text or "").encode().lower(), dtype=np.uint8).astype(np.uint32)
     if len(codes) < 2:
         return np.zeros(FEATURES, dtype=np.float32)
-    pairs = ((codes[:-1] << np.uint32(8) | codes[1:]) * np.uint32(2654435761)) >> np.uint32(21)
+    pairs = ((codes[:-1] << np.uint32(8) | codes[1:]) * np.uint32(2654435761)) >> np.uint32(22)
     return np.sqrt(np.bincount(pairs, minlength=FEATURES) / len(pairs)).astype(np.float32)
 
 

@@ -25,6 +25,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,14 +202,16 @@ def _components(texts: DataFrame, scan: DataFrame) -> DataFrame:
     """(node, component) over the confirmed links between different shingle sets."""
     nodes = (scan.where("node is not null").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
-                  F.first("sketch").alias("sketch")))
+                  F.first("sketch").alias("sketch")).checkpoint())
     values = _kept_values(nodes, SHALLOW)
     # Texts are read again only where a kept value is shared, one for each node.
     members = nodes.join(values.select("node").distinct(), "node", "left_semi").select("doc_id", "node")
-    ids = members.select("doc_id").distinct()
-    sets = (texts.join(ids, texts.doc_id.eqNullSafe(ids.doc_id), "left_semi")
-            .select(F.arrow_udf(_full_set, _SET_TYPE)("text").alias("s")).select("s.*").where("node is not null")
-            .dropDuplicates(["node"]).checkpoint())
+    sets = (texts.join(members, texts.doc_id.eqNullSafe(members.doc_id))
+            .select("node", F.arrow_udf(_full_set, _SET_TYPE)("text").alias("s"))
+            .where(F.col("node") == F.col("s.node")).select("node", "s.shingles"))
+    # Kept by node, so that the joins below move pairs only.
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = sets.repartition(partitions, "node").persist(StorageLevel.DISK_ONLY)
     sketches = sets.select("node", F.slice("shingles", 1, SKETCH).alias("sketch"))
 
     found = _confirmed(_likely(_leaders(values), sketches), sets).checkpoint()
@@ -220,7 +223,9 @@ def _components(texts: DataFrame, scan: DataFrame) -> DataFrame:
     pairs = pairs.union(_open_pairs(deep.where(F.col("lists") <= COMMON), groups))
     alike = deep.where(F.col("lists") > COMMON).join(_mostly_common(deep, 0.6), "node", "left_semi")
     more = _confirmed(_likely(pairs, sketches), sets)
-    return connected_components(found.union(more).union(_links_in_blocks(alike, sets)))
+    groups = connected_components(found.union(more).union(_links_in_blocks(alike, sets)))
+    sets.unpersist()
+    return groups
 
 
 def _mostly_common(values: DataFrame, share: float) -> DataFrame:

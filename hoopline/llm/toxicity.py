@@ -34,7 +34,7 @@ _WORD = re.compile(r"\w+")
 _QUOTES = "\"“”«»„"
 _SAYING = frozenset("said says say called calls quoted quotes wrote writes told sagte sagt nannte schrieb"
                     " dit disait appelé écrit dijo dice llamó escribió".split())
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 17
 
 
 class Lexicon:
