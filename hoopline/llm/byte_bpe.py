@@ -14,7 +14,6 @@ import base64
 import codecs
 import os
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.llm.worker import kept, slices
+
 #: Words with a leading space, numbers, other signs and white space, each encoded alone.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: What a worker remembers: transitions, neighbours, and half of its pieces.
-_STEPS, _KNOWN, _PIECES = 3 << 16, 1 << 18, 1 << 17
+_STEPS, _KNOWN, _PIECES = 1 << 17, 1 << 18, 1 << 17
 #: In place of the last token at the start of a piece.
 _NONE = (1 << 32) - 1
 #: Tokens whose bytes are decoded at once.
@@ -164,38 +165,28 @@ def decoded(chunks: Iterable[bytes]) -> Iterator[str]:
     yield machine.decode(b"", final=True)
 
 
-@lru_cache(maxsize=2)
-def _transducer(data: bytes) -> Transducer:
-    return Transducer(parse_ranks(data))
-
-
-@lru_cache(maxsize=2)
-def _tokens(data: bytes) -> list[bytes]:
-    ranks = parse_ranks(data)
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    return tokens
+def _machine(ranks: Broadcast) -> Transducer:
+    return kept(("byte bpe", hash(ranks.value)), lambda: Transducer(parse_ranks(ranks.value)))
 
 
 def _encoder(ranks: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        machine = _transducer(ranks.value)
-        for batch in texts:
+        machine = _machine(ranks)
+        for batch in slices(texts):
             rows = [np.array(machine.encode(text.as_py() or ""), dtype=np.int32) for text in batch]
             offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
     return encode
 
 
-def _text(tokens: list[bytes], ids: np.ndarray) -> str:
+def _text(tokens: dict[int, bytes], ids: np.ndarray) -> str:
     chunks = (b"".join([tokens[k] for k in ids[at:at + _CHUNK].tolist()]) for at in range(0, len(ids), _CHUNK))
     return "".join(decoded(chunks))
 
 
 def _decoder(ranks: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def decode(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _tokens(ranks.value)
+        tokens = _machine(ranks).tokens
         for batch in rows:
             yield pa.array([_text(tokens, ids.values.to_numpy()) if ids.is_valid else None for ids in batch], pa.string())
     return decode
@@ -205,7 +196,7 @@ def _both(ranks: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]
     encode, decode = _encoder(ranks), _decoder(ranks)
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
+        for batch in slices(texts):
             ids = next(encode(iter([batch])))
             yield pa.StructArray.from_arrays([ids, next(decode(iter([ids])))], names=["ids", "text"])
     return run

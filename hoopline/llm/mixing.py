@@ -18,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.llm.worker import slices
+
 #: The classifier is fitted on at most so many labelled documents of each domain, chosen by
 #: hash, and of those on the texts up to this length.
 FIT_DOCS = 1000
@@ -78,14 +80,14 @@ def fit_domains(labelled: DataFrame) -> DomainModel:
 
 
 def _pairs(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
+    for batch in slices(texts):
         rows = [letter_pairs(text.as_py()) for text in batch]
         yield pa.array(rows, pa.list_(pa.float32()))
 
 
 def _classifier(model: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
+        for batch in slices(texts):
             yield pa.array([model.value.posteriors(letter_pairs(text.as_py())) for text in batch],
                            pa.list_(pa.float64()))
     return run
@@ -151,7 +153,7 @@ class Mixture:
 def _rater(mixture: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = mixture.value
-        for batch in texts:
+        for batch in slices(texts):
             yield pa.array([fitted.rate(fitted.model.posteriors(letter_pairs(text.as_py()))) for text in batch], pa.float64())
     return run
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from hoopline.llm.components import connected_components
 from hoopline.llm.words import shingle_set
+from hoopline.llm.worker import slices
 
 SKETCH = 64
 SHALLOW = 16
@@ -58,7 +59,7 @@ def _node(shingles: np.ndarray) -> bytes | None:
 
 
 def _sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
+    for batch in slices(texts):
         sizes, nodes, kept = [], [], []
         for text in batch:
             s = shingle_set(text.as_py())
@@ -71,7 +72,7 @@ def _sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _full_set(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
+    for batch in slices(texts):
         sets = [shingle_set(text.as_py()) for text in batch]
         yield pa.StructArray.from_arrays([pa.array(map(_node, sets), pa.binary()), _lists(sets)],
                                          names=["node", "shingles"])

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.llm.worker import slices
+
 #: Kind, pattern, group with the value, least length of the value.
 KINDS = (
     ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -50,7 +52,7 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 
 
 def _scan(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in texts:
+    for batch in slices(texts):
         yield pa.array([find_candidates(text.as_py() or "") for text in batch], _SPANS)
 
 
@@ -109,19 +111,20 @@ def redact_live(docs: DataFrame) -> DataFrame:
     Examples that many owners share stay. All rows and columns stay; ``n_chars`` is counted
     anew where a text changes.
     """
-    live = (scan_secrets(docs).select("text_hash", "doc_id", F.filter("spans", lambda s: s["live"]).alias("spans"))
-            .where(F.size("spans") > 0).distinct())
-    rows = docs.withColumn("text_hash", F.xxhash64("text"))
-    joined = rows.join(live, rows.doc_id.eqNullSafe(live.doc_id) & (rows.text_hash == live.text_hash), "left")
-    # Spans are cut out from left to right: each step keeps the text between the last span and this one.
-    cut = F.aggregate("spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
+    live = (scan_secrets(docs).select(F.col("text_hash").alias("_hash"), F.col("doc_id").alias("_id"),
+                                      F.filter("spans", lambda s: s["live"]).alias("_cuts"))
+            .where(F.size("_cuts") > 0).distinct())
+    joined = docs.join(live, docs.doc_id.eqNullSafe(live["_id"]) & (F.xxhash64(docs.text) == live["_hash"]), "left")
+    # Spans are cut out from left to right; ``at`` is where the text still to copy starts.
+    before = lambda acc, s: F.substring(docs.text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
+    cut = F.aggregate("_cuts", F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
                       lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
-                          F.concat(acc["done"], F.substring(rows.text, acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0))),
-                                   F.lit("[SECRET]")).alias("done"), s["end"].alias("at"))),
-                      lambda acc: F.concat(acc["done"], F.substring(rows.text, acc["at"] + 1, F.length(rows.text))))
-    text = F.when(live.spans.isNull(), rows.text).otherwise(cut)
-    out = {"text": text, "n_chars": F.when(live.spans.isNull(), rows.n_chars).otherwise(F.length(text).cast("long"))}
-    return joined.select(*[out.get(c, rows[c]).alias(c) for c in docs.columns])
+                          F.concat(acc["done"], before(acc, s), F.lit("[SECRET]")).alias("done"), s["end"].alias("at"))),
+                      lambda acc: F.concat(acc["done"], F.substring(docs.text, acc["at"] + 1, F.length(docs.text))))
+    same = F.col("_cuts").isNull()
+    text = F.when(same, docs.text).otherwise(cut)
+    out = {"text": text, "n_chars": F.when(same, docs.n_chars).otherwise(F.length(text).cast("long"))}
+    return joined.select(*[out.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.llm.worker import kept, slices
+
 #: The model is fitted on at most so many labelled documents of each class, chosen by hash,
 #: and of those on the texts up to this length. Scores read every text whole.
 FIT_DOCS = 4000
@@ -210,21 +212,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> ToxicityM
     return ToxicityModel(tuple(terms), tuple(map(float, weights)), bias)
 
 
-_lexicons: dict[tuple[str, ...], Lexicon] = {}
-
-
 def _lexicon(model: ToxicityModel) -> Lexicon:
-    """One lexicon a worker, kept from task to task."""
-    if model.terms not in _lexicons:
-        _lexicons.clear()
-        _lexicons[model.terms] = Lexicon(list(model.terms))
-    return _lexicons[model.terms]
+    return kept(("lexicon", model.terms), lambda: Lexicon(list(model.terms)))
 
 
 def _featurer(model: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = _lexicon(model.value)
-        for batch in texts:
+        for batch in slices(texts):
             yield pa.array([features(lexicon, text.as_py() or "") for text in batch], pa.list_(pa.float64()))
     return run
 
@@ -232,7 +227,7 @@ def _featurer(model: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Ar
 def _scorer(model: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = _lexicon(model.value)
-        for batch in texts:
+        for batch in slices(texts):
             yield pa.array([model.value.score(lexicon, text.as_py() or "") for text in batch], pa.float64())
     return run
 

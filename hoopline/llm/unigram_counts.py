@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -19,6 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.llm.worker import kept, slices
+
 SPACE = "▁"
 #: An unknown character scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -90,8 +91,8 @@ class UnigramCounter:
         return total
 
 
-@lru_cache(maxsize=1)
-def _counter(model: bytes) -> UnigramCounter:
+def build_counter(model: bytes) -> UnigramCounter:
+    """Counter for the ordinary pieces of a SentencePiece model file."""
     pieces = read_pieces(model)
     return UnigramCounter([(piece, score) for piece, score, kind in pieces if kind == 1],
                           byte_fallback=any(kind == 6 for _, _, kind in pieces))
@@ -99,8 +100,8 @@ def _counter(model: bytes) -> UnigramCounter:
 
 def _count(model: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _counter(model.value)
-        for batch in texts:
+        counter = kept(("unigram", hash(model.value)), lambda: build_counter(model.value))
+        for batch in slices(texts):
             yield pa.array([counter.count(text.as_py() or "") for text in batch], pa.int64())
     return run
 
