@@ -241,117 +241,6 @@ def _mostly_common(values: DataFrame, depth: int, share: float) -> DataFrame:
             .where(F.col("common") > F.least(F.lit(depth), "size") * share).select("node"))
 
 
-def _links_in_blocks(values: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links along long lists, each cut into blocks of which every two meet in one task.
-
-    A node takes part in the lists of its ``BLOCK_VALUES`` smallest values: two sets with a
-    similarity of 0.75 share none of those with a probability of 0.25 ** BLOCK_VALUES.
-    """
-    firsts = (values.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("value")), 1, BLOCK_VALUES).alias("v"))
-              .select("node", F.explode("v").alias("value")))
-    blocks = firsts.groupBy("value").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (firsts.join(blocks, "value")
-             .select("node", "value", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("node", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    return dealt.join(sets, "node").groupBy("value", "i", "j").applyInPandas(_block_links, "a binary, b binary")
-
-
-def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Each node of a block with the first node of its component over links within the block."""
-    sets = list(rows["shingles"])
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = uses > 1
-    column = np.where(shared, np.cumsum(shared) - 1, -1)[column]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for start in range(0, int(shared.sum()), 4096):
-        part = (column >= start) & (column < start + 4096)
-        has = np.zeros((len(sets), 4096), dtype=np.float32)
-        has[owner[part], column[part] - start] = 1
-        common += has @ has.T
-    linked = common * 100 >= (sizes[:, None] + sizes[None, :] - common) * 75
-    root = np.full(len(sets), -1)
-    for first in range(len(sets)):
-        if root[first] < 0:
-            new = np.array([first])
-            while len(new):
-                root[new] = first
-                new = np.flatnonzero(linked[new].any(axis=0) & (root < 0))
-    node = rows["node"].to_numpy()
-    far = root != np.arange(len(sets))
-    return pd.DataFrame({"a": node[root[far]], "b": node[far]})
-
-
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents whose sets of 5-word shingles have a Jaccard similarity of 0.75 or more.
-
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the
-    smallest id reachable over links) and ``kept`` (whether the row's id is that one). A null
-    or empty text has no shingles, links with nothing and is kept. Repeated rows each
-    come back, in the same component. Rows with a null id take part as any other; if a
-    component has no id at all, its ``component_id`` is null and ``kept`` is false.
-    Other columns are not read.
-    """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    scan = (texts.select("doc_id", F.arrow_udf(_sketch, _SKETCH_TYPE)("text").alias("s"))
-            .select("doc_id", "s.size", "s.node", "s.sketch").checkpoint())
-    groups = _components(texts, scan)
-    labels = (scan.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-              .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    smallest = labels.groupBy("component").agg(F.min("first").alias("component_id"))
-    rows = scan.select("doc_id", F.col("size").alias("n_shingles"), "node")
-    linked = (rows.where("node is not null")
-              .join(labels.join(smallest, "component").select("node", "component_id"), "node"))
-    alone = rows.where("node is null").withColumn("component_id", F.col("doc_id"))
-    return (linked.unionByName(alone)
-            .select("doc_id", "n_shingles", "component_id",
-                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
-
-
-def _components(texts: DataFrame, scan: DataFrame) -> DataFrame:
-    """(node, component) over the confirmed links between different shingle sets."""
-    nodes = (scan.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
-                  F.first("sketch").alias("sketch")).checkpoint())
-    values = _kept_values(nodes, SHALLOW)
-    # Texts are read again only where a kept value is shared, one for each node.
-    members = nodes.join(values.select("node").distinct(), "node", "left_semi").select("doc_id", "node")
-    members = members.checkpoint()
-    if members.count() <= BROADCAST_ROWS:
-        members = F.broadcast(members)
-    sets = (texts.join(members, texts.doc_id.eqNullSafe(members.doc_id))
-            .select("node", F.arrow_udf(_full_set, _SET_TYPE)("text").alias("s"))
-            .where(F.col("node") == F.col("s.node")).select("node", "s.shingles"))
-    # Kept by node, so that the joins below move pairs only.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = sets.repartition(partitions, "node").persist(StorageLevel.DISK_ONLY)
-    sketches = sets.select("node", F.slice("shingles", 1, SKETCH).alias("sketch"))
-
-    found = _confirmed(_likely(_leaders(values), sketches), sets).checkpoint()
-    groups = connected_components(found)
-
-    pairs = _open_pairs(values.where(F.col("lists") <= COMMON), groups)
-    crowded = _mostly_common(values, SHALLOW, 0.25)
-    deep = _kept_values(sets.join(crowded, "node", "left_semi")
-                        .select("node", F.size("shingles").cast("long").alias("size"),
-                                F.slice("shingles", 1, SKETCH).alias("sketch")), SKETCH)
-    pairs = pairs.union(_open_pairs(deep.where(F.col("lists") <= COMMON), groups))
-    alike = deep.where(F.col("lists") > COMMON).join(_mostly_common(deep, SKETCH, 0.6), "node", "left_semi")
-    more = _confirmed(_likely(pairs, sketches), sets)
-    groups = connected_components(found.union(more).union(_links_in_blocks(alike, sets)))
-    sets.unpersist()
-    return groups
-
-
-def _mostly_common(values: DataFrame, share: float) -> DataFrame:
-    """Nodes of whose kept values more than this share are common."""
-    return (values.groupBy("node").agg(F.count_if(F.col("lists") > COMMON).alias("common"),
-                                       F.first("kept").alias("kept"))
-            .where(F.col("common") > F.col("kept") * share).select("node"))
-
-
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups over all documents."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
