@@ -78,12 +78,15 @@ POLICIES = {
 }
 
 
+DEFAULT_POLICY = ("max", "first")
+
+
 def merge_by_policy(box: DataFrame, policies: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Collapse repeated rows of one (family, game_id, person_id) key by a per-family policy.
 
     Numbers: max, mean or sum; text: first non-null (by file name, then the row's
-    place in the input) or the mode with ties to the lowest value. Null key rows
-    form their own group.
+    place in the input) or the mode with ties to the lowest value. Families without a
+    policy of their own take ``DEFAULT_POLICY``. Null key rows form their own group.
     """
     policies = policies or POLICIES
     prepared = (
@@ -98,7 +101,9 @@ def merge_by_policy(box: DataFrame, policies: dict[str, tuple[str, str]] | None
     numeric = [c for c, t in types.items() if c not in skip and t in ("bigint", "int", "double")]
     text = [c for c, t in types.items() if c not in skip and t == "string"]
     parts = []
-    for family, (num_rule, text_rule) in policies.items():
+    listed = F.coalesce(F.col("family").isin(*policies), F.lit(False))
+    groups = [(F.col("family") == family, rules) for family, rules in policies.items()]
+    for members, (num_rule, text_rule) in [*groups, (~listed, DEFAULT_POLICY)]:
         aggs = [F.first("team_id", ignorenulls=True).alias("team_id")]
         for c in numeric:
             x = F.col(c).cast("double")
@@ -110,7 +115,7 @@ def merge_by_policy(box: DataFrame, policies: dict[str, tuple[str, str]] | None
                 aggs.append(F.mode(F.col(c), deterministic=True).alias(c))
             else:
                 aggs.append(first_non_null(c, F.col("_ord")))
-        parts.append(prepared.filter(F.col("family") == family).groupBy(*keys).agg(*aggs))
+        parts.append(prepared.filter(members).groupBy(*keys).agg(*aggs))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -23,7 +23,7 @@ def clean_token(c: Column) -> Column:
     """Number from an odds cell: no-line tokens and null are 0, other non-numbers null."""
     text = F.regexp_replace(c, r"^\+", "")
     return (F.when(c.isNull() | c.isin(*NO_LINE_TOKENS), F.lit(0.0))
-            .otherwise(text.try_cast("double")))
+            .when(text.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.try_cast("double")))
 
 
 def body_rows(archive: DataFrame) -> DataFrame:

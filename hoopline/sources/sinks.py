@@ -6,6 +6,9 @@ same inputs leaves the same table; appends keep rows already there.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -72,16 +75,19 @@ def append_new_rows(spark: SparkSession, master_path: str, new: DataFrame,
                     keys: list[str]) -> DataFrame:
     """Append rows of ``new`` whose key is not yet in the master table; existing rows win.
 
-    Repeats of one key within ``new`` keep one row (the smallest by value). The
+    A null key part equals another null. Repeats of one key within ``new`` keep one row (the smallest by value). The
     returned frame is the rows appended.
     """
     rest = [c for c in new.columns if c not in keys]
     once = new.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_r")).select(
         *keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
     try:
-        existing = spark.read.parquet(master_path).select(*keys).distinct()
-        fresh = once.join(existing, keys, "left_anti")
-    except AnalysisException:
+        existing = spark.read.parquet(master_path).select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        same = reduce(and_, [once[k].eqNullSafe(existing[f"_{k}"]) for k in keys])
+        fresh = once.join(existing, same, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         fresh = once
     fresh = fresh.select(*new.columns).persist()
     fresh.write.mode("append").parquet(master_path)

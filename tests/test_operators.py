@@ -262,3 +262,19 @@ def test_travel_distance_needs_both_cities(spark):
     got = [r.km for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))
                                    .alias("km")).collect()]
     assert got[0] == pytest.approx(3936, abs=5) and got[1] is None
+
+
+def test_odds_cells_that_only_begin_like_numbers_are_null(spark):
+    from hoopline.sources.archive import clean_token
+    cells = ["5d", "NaN", "+110", "-7.5", "pk", None, ".5", "x", "1f"]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string").select(clean_token(F.col("c")).alias("n")).collect()
+    assert [r.n for r in rows] == [None, None, 110.0, -7.5, 0.0, 0.0, 0.5, None, None]
+
+
+def test_policy_merge_keeps_families_without_a_policy(spark):
+    from hoopline.operators.reconcile import merge_by_policy
+    schema = "file_name string, family string, game_id string, person_id long, team_id long, min string, pts long, comment string"
+    rows = [("a.csv", "hustle", "0022400001", 1, 9, "10", 2, "x"), ("b.csv", "hustle", "0022400001", 1, 9, "10", 3, "x"),
+            ("c.csv", "tracking", "0022400001", 1, 9, None, 5, None), ("d.csv", "tracking", "0022400001", 1, 9, None, 4, "late")]
+    got = {r.family: r for r in merge_by_policy(spark.createDataFrame(rows, schema)).collect()}
+    assert got["hustle"].pts == 5 and got["tracking"].pts == 5 and got["tracking"].comment == "late"

@@ -41,3 +41,11 @@ def test_csv_folder_with_mixed_headers(spark):
     df = sinks.read_csv_folder(spark, folder)
     got = sorted((r.game_id, r.pts, r.ast) for r in df.collect())
     assert got == [("0022400001", "100", "20"), ("0022400002", None, "25")]
+
+
+def test_append_matches_null_key_parts(spark, tmp_path):
+    path = str(tmp_path / "master")
+    rows = spark.createDataFrame([(1, None, "x"), (1, 2, "y")], "a int, b int, v string")
+    for _ in range(3):
+        sinks.append_new_rows(spark, path, rows, ["a", "b"])
+    assert spark.read.parquet(path).count() == 2
