@@ -320,39 +320,34 @@ def score_ratings(perspective: DataFrame) -> DataFrame:
 
 
 def game_context(perspective: DataFrame, franchises: DataFrame,
-                 city_coordinates: DataFrame | None = None) -> DataFrame:
+                 cities: DataFrame | None = None) -> DataFrame:
     """Rest days, back-to-back, rest advantage and travel distance per team-game.
 
-    Venue is the home team's city; ``city_coordinates`` (``team_city``, ``lat``,
-    ``lon``) is supplied by the caller and broadcast (one row per city). Without
-    it, or for an unknown city, travel distance is null.
+    One row per game and team: of a game with several dates only the earliest counts. The
+    venue is the home team's city and state; ``cities`` (``city``, ``state``, ``latitude``,
+    ``longitude``) says where it lies. Without it, or for an unknown city, travel distance
+    is null.
     """
-    rows = perspective.join(
-        F.broadcast(franchises.select(F.col("team_id").alias("venue_team_id"),
-                                      F.col("team_city").alias("venue_city"))),
-        "venue_team_id", "left")
-    if city_coordinates is not None:
-        coords = F.broadcast(city_coordinates.select(
-            F.col("team_city").alias("venue_city"), F.col("lat").cast("double").alias("_lat"),
-            F.col("lon").cast("double").alias("_lon")).dropDuplicates(["venue_city"]))
-        rows = rows.join(coords, "venue_city", "left")
-    else:
-        rows = rows.withColumns({"_lat": F.lit(None).cast("double"),
-                                 "_lon": F.lit(None).cast("double")})
-    rows = rows.filter(F.col("team_id").isNotNull())
     from pyspark.sql import Window
+    rest = [F.col("game_date").isNull().alias("_undated"), "game_date", "opponent_id", "venue_team_id"]
+    rows = (perspective.filter(F.col("team_id").isNotNull()).groupBy("game_id", "team_id")
+            .agg(F.min(F.struct(*rest)).alias("_g")).select("game_id", "team_id", "_g.*"))
+    venues = franchises.select(F.col("team_id").alias("venue_team_id"), F.col("team_city").alias("city"), "state")
+    if cities is None:
+        venues = venues.withColumns({c: F.lit(None).cast("double") for c in ("latitude", "longitude")})
+    else:
+        venues = venues.join(cities.dropDuplicates(["city", "state"]), ["city", "state"], "left")
+    rows = rows.join(F.broadcast(venues), "venue_team_id", "left")
     w = Window.partitionBy("team_id").orderBy("game_date", "game_id")
     rested = rows.select(
-        "game_id", "game_date", "team_id", "opponent_id",
+        "game_id", "team_id", "opponent_id",
         F.datediff("game_date", F.lag("game_date").over(w)).cast("int").alias("rest_days"),
-        haversine_km(F.lag("_lat").over(w), F.lag("_lon").over(w), F.col("_lat"), F.col("_lon"))
-        .alias("travel_distance"))
-    opp = rested.select("game_id", "game_date", F.col("team_id").alias("opponent_id"),
+        haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"),
+                     F.col("longitude")).alias("travel_distance"))
+    opp = rested.select("game_id", F.col("team_id").alias("opponent_id"),
                         F.col("rest_days").alias("_opp_rest"))
-    out = rested.join(opp, ["game_id", "game_date", "opponent_id"], "left")
-    return out.select(
-        "game_id", "game_date", "team_id", "rest_days",
-        flag(F.col("rest_days") == 1).alias("back_to_back"),
+    return rested.join(opp, ["game_id", "opponent_id"], "left").select(
+        "game_id", "team_id", "rest_days", flag(F.col("rest_days") == 1).alias("back_to_back"),
         (F.col("rest_days") - F.col("_opp_rest")).cast("int").alias("rest_advantage"),
         "travel_distance")
 
@@ -380,14 +375,14 @@ def calendar_features(games: DataFrame) -> DataFrame:
 
 
 def game_features(games: DataFrame, franchises: DataFrame,
-                  city_coordinates: DataFrame | None = None) -> DataFrame:
+                  cities: DataFrame | None = None) -> DataFrame:
     persp = team_perspective(games)
     ratings = score_ratings(persp).drop("games")
-    ctx = game_context(persp, franchises, city_coordinates).drop("opponent_id")
+    ctx = game_context(persp, franchises, cities)
     cal = calendar_features(games)
     return (persp.drop("venue_team_id")
             .join(F.broadcast(ratings), "team_id", "left")
-            .join(ctx, ["game_id", "game_date", "team_id"], "left")
+            .join(ctx, ["game_id", "team_id"], "left")
             .join(cal, ["game_id", "game_date"], "left"))
 
 

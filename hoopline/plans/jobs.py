@@ -346,9 +346,7 @@ def score_ratings(spark: SparkSession, root: str) -> DataFrame:
 def game_context(spark: SparkSession, root: str) -> DataFrame:
     """Rest days, back-to-back, rest advantage and travel distance per team-game."""
     c = Catalog(spark, root)
-    out = features.game_context(features.team_perspective(_games(c)), c["franchises"])
-    return out.select("game_id", "team_id", "rest_days", "back_to_back", "rest_advantage",
-                      "travel_distance")
+    return features.game_context(features.team_perspective(_games(c)), c["franchises"], c["city_locations"])
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from hoopline.plans import jobs
 from hoopline.plans.oracles import oracle_statements
 from tests.frames import assert_same_rows
 
-FEEDS = ("franchises", "clutch_totals", "team_games", "schedule", "player_box", "lineup_units",
+FEEDS = ("franchises", "city_locations", "clutch_totals", "team_games", "schedule", "player_box", "lineup_units",
          "play_events", "shots", "matchups", "odds_pages", "odds_archive")
 
 STATEMENTS = oracle_statements()
