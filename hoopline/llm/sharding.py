@@ -51,6 +51,12 @@ def _widest(histogram: list, leaves: dict[int, int]) -> list[tuple[int, int, int
     return found
 
 
+def _table(spark: SparkSession, rows: list[tuple], columns: dict[str, str]) -> DataFrame:
+    """A few rows as literals of the plan, so that no Python runs on the executors."""
+    values = [F.struct(*[F.lit(v).cast(t).alias(c) for v, (c, t) in zip(row, columns.items())]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*values)))
+
+
 def kd_shards(docs: DataFrame, dimensions: list[Column], size: Column, key: list[Column], shards: int | None = None,
               target_bytes: int | None = None) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot`` (from 0 without gaps within the shard).
@@ -76,7 +82,7 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], size: Column, key: list
         cuts = _widest(histogram, leaves)
         if not cuts:
             break
-        medians = docs.sparkSession.createDataFrame(cuts, "leaf int, dimension int, cut int, wanted long")
+        medians = _table(docs.sparkSession, cuts, {"leaf": "int", "dimension": "int", "cut": "int", "wanted": "long"})
         place = F.shiftright("_order", _HASH_BITS - int(math.log2(PLACES)))
         upto = Window.partitionBy("leaf").orderBy("place")
         places = (now.join(F.broadcast(medians), "leaf").where(F.get("_bins", F.col("dimension")) == F.col("cut"))
@@ -87,7 +93,8 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], size: Column, key: list
                       F.struct(F.abs(F.col("sum") - F.col("bytes") - F.col("wanted")).alias("off"), F.col("place").alias("place")))
         ends = {row.leaf: row.best.place for row in places.groupBy("leaf").agg(F.min(off).alias("best")).collect()}
         halves = [(leaf, dimension, cut, ends[leaf], leaves[leaf] // 2) for leaf, dimension, cut, _ in cuts]
-        splits = docs.sparkSession.createDataFrame(halves, "_leaf int, dimension int, cut int, end long, half int")
+        splits = _table(docs.sparkSession, halves,
+                        {"_leaf": "int", "dimension": "int", "cut": "int", "end": "long", "half": "int"})
         own = F.get("_bins", F.col("dimension"))
         above = (own > F.col("cut")) | ((own == F.col("cut")) & (place >= F.col("end")))
         rows = (rows.join(F.broadcast(splits), "_leaf", "left")
