@@ -87,7 +87,7 @@ def standardize_features(rows: DataFrame) -> DataFrame:
 # before stopping.
 BOOST_PARAMS = dict(rounds=200, learning_rate=0.05, max_depth=8, min_rows_per_leaf=3,
                     row_sample=0.8, feature_sample=0.8, seed=42, patience=20, tolerance=0.01,
-                    partitions=16, validation_share=0.2)
+                    validation_share=0.2)
 
 
 class TotalModel:
@@ -191,11 +191,10 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
     # candidate, so trees are kept only when they beat it on the validation slice.
     base = float(train.select(F.avg("label")).first()[0])
     model = TotalModel(features, stats, [], base, p["learning_rate"], base)
-    # Row sampling follows the partition layout, so the layout is fixed (hash of
-    # the row key into a set number of partitions, sorted within each): the same
-    # rows give the same trees on any cluster.
+    # Row sampling follows the partition layout: the same rows and shuffle settings give
+    # the same trees.
     state = (model.vectors(train)
-             .repartition(p["partitions"], "game_id", "team_id")
+             .repartition("game_id", "team_id")
              .sortWithinPartitions("game_id", "team_id")
              .select("features", "label", "is_validation")
              .withColumn("pred", F.lit(base)).checkpoint())
@@ -309,7 +308,3 @@ def importance_tiers(importances: DataFrame) -> DataFrame:
     return out.select("feature", "importance", "cumulative",
                       F.when(F.col("cumulative") <= 0.5, "High")
                       .when(F.col("cumulative") <= 0.8, "Medium").otherwise("Low").alias("tier"))
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -210,7 +209,3 @@ def attach_clutch(rows: DataFrame, clutch: DataFrame) -> DataFrame:
     keyed = rows.withColumn("_season", season_from_game_id("game_id"))
     c = F.broadcast(clutch_columns(clutch).withColumnRenamed("season", "_season"))
     return keyed.join(c, ["_season", "team_id"], "left").drop("_season")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -116,15 +116,15 @@ def team_rate_columns(rows: DataFrame) -> DataFrame:
 
 
 def team_rolling(rows: DataFrame, prior_only: bool = False, stats=TEAM_ROLL_STATS,
-                 windows=(3, 5, 10), order: str = "game_id") -> DataFrame:
-    """Rolling mean and deviation per team in game id order; nulls become 0.
+                 windows=(3, 5, 10), by_date: bool = False) -> DataFrame:
+    """Rolling mean and deviation per team in game id order, or by date; nulls become 0.
 
     Teams are few, so the frames run over ordered blocks rather than one task per
-    team. Buckets are game id prefixes (season and first digits), which follow
-    the game id order.
+    team. Buckets are dates, or game id prefixes (season and first digits), which
+    follow the order.
     """
-    keyed = rows.withColumn("_bucket", F.substring(F.col(order), 1, 7))
-    out = blocked_rolling(keyed, ["team_id"], [order], ["team_id", "_bucket"], stats, windows,
+    keyed = rows.withColumn("_bucket", F.try_to_date("game_date") if by_date else F.substring("game_id", 1, 7))
+    out = blocked_rolling(keyed, ["team_id"], ["_bucket", "game_id"], ["team_id", "_bucket"], stats, windows,
                           prior_only=prior_only, with_std=True, fill_zero=True)
     return out.drop("_bucket")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.columns import flag, haversine_km, normalize_game_id
 from hoopline.operators import lineups, model, odds, players, plays, reconcile, shots, teams
-from hoopline.operators.windows import blocked_rolling
+from hoopline.operators.windows import OrderedBlocks, blocked_rolling
 from hoopline.sources import odds_pages
 
 
@@ -91,11 +91,11 @@ def team_rows(team_games: DataFrame) -> DataFrame:
 
 
 def team_game_features(team_games: DataFrame, units: DataFrame, prior_only: bool = False,
-                       feature_names: bool = True) -> DataFrame:
+                       feature_names: bool = True, by_date: bool = False) -> DataFrame:
     """Four factors, ratings, lineup ratios and rolling form per team-game."""
     rows = team_rows(team_games).withColumn("total_game_minutes", F.col("min"))
     rows = rows.join(lineups.lineup_ratios(units), ["game_id", "team_id"], "left")
-    rolled = teams.team_rolling(rows, prior_only=prior_only)
+    rolled = teams.team_rolling(rows, prior_only=prior_only, by_date=by_date)
     if feature_names:
         renames = {}
         for short, long in TEAM_FEATURE_NAMES.items():
@@ -320,15 +320,14 @@ def score_ratings(perspective: DataFrame) -> DataFrame:
 
 
 def game_context(perspective: DataFrame, franchises: DataFrame,
-                 cities: DataFrame | None = None) -> DataFrame:
+                 cities: DataFrame | None = None, block_rows: int = 100_000) -> DataFrame:
     """Rest days, back-to-back, rest advantage and travel distance per team-game.
 
     One row per game and team: of a game with several dates only the earliest counts. The
     venue is the home team's city and state; ``cities`` (``city``, ``state``, ``latitude``,
     ``longitude``) says where it lies. Without it, or for an unknown city, travel distance
-    is null.
+    is null. Teams are few, so each team's games are ordered in blocks.
     """
-    from pyspark.sql import Window
     rest = [F.col("game_date").isNull().alias("_undated"), "game_date", "opponent_id", "venue_team_id"]
     rows = (perspective.filter(F.col("team_id").isNotNull()).groupBy("game_id", "team_id")
             .agg(F.min(F.struct(*rest)).alias("_g")).select("game_id", "team_id", "_g.*"))
@@ -338,12 +337,13 @@ def game_context(perspective: DataFrame, franchises: DataFrame,
     else:
         venues = venues.join(cities.dropDuplicates(["city", "state"]), ["city", "state"], "left")
     rows = rows.join(F.broadcast(venues), "venue_team_id", "left")
-    w = Window.partitionBy("team_id").orderBy("game_date", "game_id")
-    rested = rows.select(
-        "game_id", "team_id", "opponent_id",
-        F.datediff("game_date", F.lag("game_date").over(w)).cast("int").alias("rest_days"),
-        haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"),
-                     F.col("longitude")).alias("travel_distance"))
+    blocks = OrderedBlocks(rows, ["team_id"], ["game_date", "game_id"], ["team_id", "game_date"], 1, block_rows)
+    w = blocks.window()
+    rested = blocks.finish(blocks.rows.withColumns({
+        "rest_days": F.datediff("game_date", F.lag("game_date").over(w)).cast("int"),
+        "travel_distance": haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"),
+                                        F.col("longitude"))})).select(
+        "game_id", "team_id", "opponent_id", "rest_days", "travel_distance")
     opp = rested.select("game_id", F.col("team_id").alias("opponent_id"),
                         F.col("rest_days").alias("_opp_rest"))
     return rested.join(opp, ["game_id", "opponent_id"], "left").select(
@@ -434,13 +434,13 @@ def training_table(team_games: DataFrame, units: DataFrame, games: DataFrame,
                    quotes: DataFrame, franchises: DataFrame, book: str = "northstar") -> DataFrame:
     """Two rows per game: pre-game team features, betting columns and the game total.
 
-    Rolling frames end at the previous game. The interaction terms are built from
+    Rolling frames end at the team's previous game by date. The interaction terms are built from
     the team's previous-game rates, since the same game's rates carry its score.
     Ids, dates, scores, targets and text are removed from the features.
     """
-    feats = team_game_features(team_games, units, prior_only=True)
-    feats = blocked_rolling(feats.withColumn("_bucket", F.substring("game_id", 1, 7)),
-                            ["team_id"], ["game_id"], ["team_id", "_bucket"], PRIOR_RATES, (1,),
+    feats = team_game_features(team_games, units, prior_only=True, by_date=True)
+    feats = blocked_rolling(feats.withColumn("_bucket", F.try_to_date("game_date")),
+                            ["team_id"], ["_bucket", "game_id"], ["team_id", "_bucket"], PRIOR_RATES, (1,),
                             prior_only=True, with_std=False).drop("_bucket")
     feats = feats.withColumnsRenamed({f"{c}_rolling_1": f"{c}_prev" for c in PRIOR_RATES})
     feats = model.interaction_features(feats, suffix="_prev")

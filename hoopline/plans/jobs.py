@@ -44,8 +44,7 @@ def _merged(c: Catalog) -> DataFrame:
 
 
 def _pages(c: Catalog) -> DataFrame:
-    """The odds pages, spread over the cores for parsing when they come in few splits."""
-    return c.spread("odds_pages")
+    return c["odds_pages"]
 
 
 def _latest_quotes(c: Catalog) -> DataFrame:
@@ -761,23 +760,24 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     return model.standardize_features(model.train_test_split(training_table(spark, root)))
 
 
-# Models trained in this process, by source folder, so scoring and reporting
-# reuse one fit instead of training again.
-_TRAINED: dict[str, tuple[model.TotalModel, DataFrame]] = {}
+# Models trained in this process, by Spark application and a digest of the model rows, so
+# scoring and reporting reuse one fit and new data never meets an old model.
+_TRAINED: dict[tuple, tuple[model.TotalModel, DataFrame]] = {}
 
 
-def trained_model(spark: SparkSession, root: str) -> tuple[model.TotalModel, DataFrame]:
-    """The total model for ``root`` and its split model rows, training once per process.
+def trained_model(spark: SparkSession, root: str, anew: bool = False) -> tuple[model.TotalModel, DataFrame]:
+    """The total model for ``root`` and its split model rows, trained once for the same rows.
 
     The model and its scaling statistics are saved under the session's
     checkpoint folder.
     """
-    key = root.rstrip("/")
-    if key not in _TRAINED:
-        models = f"{checkpoint_dir(spark)}/models"
-        # The split rows feed the fit, the evaluation and scoring: cut their
-        # lineage once in the shared checkpoint folder.
-        rows = model.train_test_split(training_table(spark, root)).checkpoint()
+    models = f"{checkpoint_dir(spark)}/models"
+    # The split rows feed the fit, the evaluation and scoring: cut their lineage once in
+    # the shared checkpoint folder.
+    rows = model.train_test_split(training_table(spark, root)).checkpoint()
+    digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    key = (spark.sparkContext.applicationId, *digest)
+    if anew or key not in _TRAINED:
         fitted = model.train_total_model(rows, model_dir=models)
         _TRAINED[key] = (fitted, rows)
     return _TRAINED[key]
@@ -785,9 +785,7 @@ def trained_model(spark: SparkSession, root: str) -> tuple[model.TotalModel, Dat
 
 def train_total_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the game-total model and report held-out error beside the mean baseline."""
-    key = root.rstrip("/")
-    _TRAINED.pop(key, None)
-    fitted, rows = trained_model(spark, root)
+    fitted, rows = trained_model(spark, root, anew=True)
     report = model.evaluate(fitted, rows).persist()
     for r in report.collect():
         log.info("total model %s: %.4f (mean baseline %.4f, %d test rows)", r.metric, r.value,

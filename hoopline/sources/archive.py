@@ -1,16 +1,17 @@
 """Stored odds-archive season pages to the historical odds table.
 
 Archive rows arrive as positional cells, away row then home row for each game.
-Rows are paired within a page by their rank in ``row_no`` order (a page is one
-season, so each window partition is bounded), cells are named by the sport's
-layout, and the spread/total column mix is untangled per pair.
+Rows are paired within a page by their rank in ``row_no`` order, cells are named by
+the sport's layout, and the spread/total column mix is untangled per pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.operators.windows import OrderedBlocks
+
 # 0-based cell positions of the basketball archive layout.
 NBA_LAYOUT = {"date": 0, "rot": 1, "vh": 2, "team": 3, "q1": 4, "q2": 5, "q3": 6, "q4": 7,
               "final": 8, "open": 9, "close": 10, "ml": 11, "2h": 12}
@@ -66,16 +67,18 @@ def season_dates(archive: DataFrame, start: int = 8, end: int = 12) -> DataFrame
                        season_label(F.col("season")).alias("season_label"))
 
 
-def pair_archive_rows(archive: DataFrame, layout: dict[str, int] = NBA_LAYOUT) -> DataFrame:
-    """Rows 1 and 2, 3 and 4, ... of each page become one game (away, then home)."""
-    rows = body_rows(archive)
-    w = Window.partitionBy("page_id").orderBy("row_no")
-    ranked = rows.withColumn("_rn", F.row_number().over(w))
-    ranked = ranked.withColumn("pair_no", F.floor((F.col("_rn") + 1) / 2).cast("bigint"))
+def pair_archive_rows(archive: DataFrame, layout: dict[str, int] = NBA_LAYOUT, stretch: int = 1000) -> DataFrame:
+    """Rows 1 and 2, 3 and 4, ... of each page become one game (away, then home).
+
+    Pages are few and may be long, so rows are counted in stretches of ``stretch`` row numbers.
+    """
+    rows = body_rows(archive).withColumn("_stretch", F.floor(F.col("row_no") / stretch))
+    ranked = OrderedBlocks(rows, ["page_id"], ["row_no"], ["page_id", "_stretch"], 0, broadcast_offsets=False).rows
+    ranked = ranked.withColumn("pair_no", F.floor(F.col("_pos") / 2).cast("bigint") + 1)
     pairs = ranked.groupBy("page_id", "pair_no").agg(
         F.count("*").alias("_n"), F.first("sport").alias("sport"),
         F.first("season").alias("season"),
-        F.min_by("cells", "_rn").alias("_away"), F.max_by("cells", "_rn").alias("_home"))
+        F.min_by("cells", "_pos").alias("_away"), F.max_by("cells", "_pos").alias("_home"))
     pairs = pairs.filter(F.col("_n") == 2)
 
     def cell(side, name):
@@ -160,8 +163,3 @@ def build_odds_archive(archive: DataFrame, start: int = 8, end: int = 12) -> Dat
 
 
 ARCHIVE_KEYS = ["season", "game_date", "home_team", "away_team"]
-
-
-def append_new_rows(master: DataFrame, new: DataFrame, keys=ARCHIVE_KEYS) -> DataFrame:
-    """Master rows plus new rows whose key is not there yet: existing rows win."""
-    return master.unionByName(new.join(master.select(*keys).distinct(), keys, "left_anti"))

@@ -8,7 +8,7 @@ functions on the executors: ``get_json_object`` to cut out the game rows and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, DoubleType, LongType, StringType, StructField, StructType,
@@ -20,7 +20,6 @@ PERIODS = ("full-game", "1st-half", "2nd-half", "1st-quarter", "2nd-quarter", "3
 MARKETS = ("pointspread", "money-line", "totals")
 
 _GAME_ROWS_PATH = "pageProps.oddsTables[0].oddsTableModel.gameRows"
-_SCRIPT = r'(?s)<script[^>]*id="__NEXT_DATA__"[^>]*>(.*?)</script>'
 
 LINE = StructType([StructField(n, DoubleType()) for n in (
     "homeSpread", "awaySpread", "homeOdds", "awayOdds", "total", "overOdds", "underOdds")])
@@ -89,75 +88,68 @@ def extract_page_json(pages: DataFrame) -> DataFrame:
                  .cast("int"))
 
 
-def first_fetch_pages(pages: DataFrame, latest: bool) -> DataFrame:
-    """One page per (page_date, period, market): the latest (or earliest) fetch.
+PAGE = ["page_id", "page_date", "period", "market", "fetched_at"]
 
-    The choice is made on page metadata only, so the page bodies are read just for
-    the pages kept. Ties in ``fetched_at`` go to the larger (latest) or smaller
-    (earliest) page id.
-    """
-    keys = ["page_date", "period", "market"]
-    meta = pages.select(*keys, "page_id", "fetched_at")
-    order = F.struct("fetched_at", "page_id")
-    pick = F.max_by("page_id", order) if latest else F.min_by("page_id", order)
-    chosen = meta.groupBy(*keys).agg(pick.alias("page_id"))
-    return pages.join(chosen.select("page_id"), "page_id", "left_semi")
-
-
-def page_games(pages: DataFrame) -> DataFrame:
-    """One row per game row of each page, with its place on the page.
-
-    Team names are those of the first row of the game on the page; the window is
-    partitioned by page and game, which the later per-quote aggregate reuses.
-    """
-    parsed = pages.select(
-        "page_id", "page_date", "period", "market", "fetched_at",
-        parsed_game_rows(F.col("body"), F.col("format")).alias("_rows"))
-    games = parsed.select("page_id", "page_date", "period", "market", "fetched_at",
-                          F.posexplode("_rows").alias("game_pos", "g"))
-    w = Window.partitionBy("page_id", "game_id").orderBy("game_pos")
-    return (games.withColumn("game_id", F.col("g.gameView.gameId"))
-            .filter(F.col("game_id").isNotNull())
-            .withColumn("home_team", F.first(F.col("g.gameView.homeTeam.fullName")).over(w))
-            .withColumn("away_team", F.first(F.col("g.gameView.awayTeam.fullName")).over(w)))
 
+def page_quotes(pages: DataFrame, line: str = "current") -> DataFrame:
+    """Each page with its ``quotes``, one for each game and sportsbook.
 
-def quotes(pages: DataFrame, line: str = "current") -> DataFrame:
-    """One quote per page, game and sportsbook; null views, books and empty lines skipped.
-
-    Spreads need ``homeSpread``, moneylines ``homeOdds`` and totals ``total``. A
-    book listed twice for one game on a page keeps its last listing.
+    A page is one row, and everything about it is settled within that row: team names are
+    those of the game's first row on the page, and a book listed twice for one game keeps its
+    last listing. So the page text is parsed where it is read and goes no further. Null views,
+    books and empty lines are skipped: spreads need ``homeSpread``, moneylines ``homeOdds``
+    and totals ``total``.
     """
     if line not in ("current", "opening"):
         raise ValueError("line must be 'current' or 'opening'")
-    games = page_games(pages)
-    views = games.select("page_id", "page_date", "period", "market", "fetched_at", "game_id",
-                         "home_team", "away_team", "game_pos",
-                         F.posexplode("g.oddsViews").alias("view_pos", "v"))
-    ln = F.col(f"v.{line}Line")
-    m = F.col("market")
-    needed = (F.when(m == "pointspread", ln["homeSpread"]).when(m == "money-line", ln["homeOdds"])
-              .when(m == "totals", ln["total"]))
-    kept = views.filter(F.col("v").isNotNull() & F.col("v.sportsbook").isNotNull()
-                        & needed.isNotNull())
-    values = kept.select(
-        "page_id", "page_date", "period", "market", "fetched_at", "game_id", "home_team",
-        "away_team", F.col("v.sportsbook").alias("sportsbook"), "game_pos", "view_pos",
-        F.when(m == "pointspread", ln["homeSpread"]).when(m == "totals", ln["total"])
-        .alias("home_line"),
-        F.when(m == "pointspread", ln["awaySpread"]).when(m == "totals", ln["total"])
-        .alias("away_line"),
-        F.when(m == "totals", ln["overOdds"]).otherwise(ln["homeOdds"]).cast("bigint")
-        .alias("home_odds"),
-        F.when(m == "totals", ln["underOdds"]).otherwise(ln["awayOdds"]).cast("bigint")
-        .alias("away_odds"))
-    # Page columns depend on page_id alone, so they ride along as grouping keys
-    # and only the quote values travel in the aggregate buffer.
-    keys = ["page_id", "game_id", "sportsbook", "page_date", "period", "market", "fetched_at"]
-    rest = [c for c in values.columns if c not in (*keys, "game_pos", "view_pos")]
-    last = values.groupBy(*keys).agg(
-        F.max_by(F.struct(*rest), F.struct("game_pos", "view_pos")).alias("_q"))
-    return last.select(*keys, *[F.col("_q")[c].alias(c) for c in rest])
+    spread, total = F.col("market") == "pointspread", F.col("market") == "totals"
+
+    def wanted(view: Column) -> Column:
+        prices = view[f"{line}Line"]
+        needed = (F.when(spread, prices["homeSpread"]).when(total, prices["total"])
+                  .when(F.col("market") == "money-line", prices["homeOdds"]))
+        return view["sportsbook"].isNotNull() & needed.isNotNull()
+
+    def quote(game_id: Column, view: Column) -> Column:
+        prices = view[f"{line}Line"]
+        first = F.get(F.col("_games"), (F.array_position("_ids", game_id) - 1).cast("int"))["gameView"]
+        return F.struct(
+            game_id.alias("game_id"), view["sportsbook"].alias("sportsbook"),
+            first["homeTeam"]["fullName"].alias("home_team"),
+            first["awayTeam"]["fullName"].alias("away_team"),
+            F.when(spread, prices["homeSpread"]).when(total, prices["total"]).alias("home_line"),
+            F.when(spread, prices["awaySpread"]).when(total, prices["total"]).alias("away_line"),
+            F.when(total, prices["overOdds"]).otherwise(prices["homeOdds"]).cast("bigint").alias("home_odds"),
+            F.when(total, prices["underOdds"]).otherwise(prices["awayOdds"]).cast("bigint").alias("away_odds"))
+
+    listed = F.flatten(F.transform(
+        F.filter("_games", lambda g: g["oddsViews"].isNotNull()),
+        lambda g: F.transform(F.filter(g["oddsViews"], wanted), lambda v: quote(g["gameView"]["gameId"], v))))
+    same = lambda a, b: (a["game_id"] == b["game_id"]) & (a["sportsbook"] == b["sportsbook"])
+    last = F.filter("_listed", lambda q, i: ~F.exists(F.slice("_listed", i + 2, F.size("_listed")),
+                                                      lambda later: same(later, q)))
+    games = F.filter(parsed_game_rows(F.col("body"), F.col("format")),
+                     lambda g: g["gameView"]["gameId"].isNotNull())
+    return (pages.select(*PAGE, games.alias("_games"))
+            .select(*PAGE, "_games", F.transform("_games", lambda g: g["gameView"]["gameId"]).alias("_ids"))
+            .select(*PAGE, listed.alias("_listed"))
+            .select(*PAGE, last.alias("quotes")))
+
+
+def quotes(pages: DataFrame, line: str = "current", latest: bool = False) -> DataFrame:
+    """One row per page, game and sportsbook; a page stored twice counts once.
+
+    With ``latest`` only the latest fetch of each (page_date, period, market) counts, ties
+    going to the larger page id.
+    """
+    rows = page_quotes(pages, line)
+    if latest:
+        keys = ["page_date", "period", "market"]
+        last = F.max_by(F.struct("page_id", "fetched_at", "quotes"), F.struct("fetched_at", "page_id"))
+        rows = rows.groupBy(*keys).agg(last.alias("_page")).select(*keys, "_page.*")
+    else:
+        rows = rows.groupBy(*PAGE).agg(F.first("quotes").alias("quotes"))
+    return rows.select(*PAGE, F.inline("quotes"))
 
 
 QUOTE_COLUMNS = ["page_date", "period", "market", "game_id", "sportsbook", "home_team",
@@ -166,7 +158,7 @@ QUOTE_COLUMNS = ["page_date", "period", "market", "game_id", "sportsbook", "home
 
 def flatten_odds_quotes(pages: DataFrame, line: str = "current") -> DataFrame:
     """Quotes of the latest fetch of each (page_date, period, market)."""
-    return quotes(first_fetch_pages(pages, latest=True), line).select(*QUOTE_COLUMNS)
+    return quotes(pages, line, latest=True).select(*QUOTE_COLUMNS)
 
 
 def daily_odds_table(quotes_with_fetch: DataFrame, book: str = "northstar",
@@ -208,15 +200,7 @@ DAILY_FIELDS = ["spread_home", "spread_away", "spread_home_odds", "spread_away_o
 
 
 def latest_quotes_with_fetch(pages: DataFrame, line: str = "current") -> DataFrame:
-    return quotes(first_fetch_pages(pages, latest=True), line)
-
-
-def odds_games(quotes_with_fetch: DataFrame) -> DataFrame:
-    """Distinct provider games per date with the names of the earliest page quoting them."""
-    q = quotes_with_fetch.withColumnRenamed("page_date", "game_date")
-    return q.groupBy("game_id", "game_date").agg(
-        F.min_by(F.struct("home_team", "away_team"), F.struct("fetched_at", "page_id")).alias("_t")
-    ).select("game_id", "game_date", "_t.home_team", "_t.away_team")
+    return quotes(pages, line, latest=True)
 
 
 def wide_odds(quotes_with_fetch: DataFrame) -> DataFrame:

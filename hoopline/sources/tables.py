@@ -92,45 +92,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
                        for f in schema.fields])
 
 
-def byte_size(text: str) -> int:
-    """Bytes of a Spark size setting such as '134217728', '128m', '128MB' or '1g'."""
-    t = str(text).strip().lower().rstrip("b")
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if t and t[-1] in units:
-        return int(float(t[:-1]) * units[t[-1]])
-    return int(t)
-
-
-def scan_splits(spark: SparkSession, path: str) -> int:
-    """Number of input splits a scan of ``path`` gets, from file metadata only.
-
-    Files are not split below ``spark.sql.files.maxPartitionBytes``; this reads
-    the folder summary instead of planning the query.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    max_bytes = byte_size(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    return max(int(summary.getFileCount()), -(-int(summary.getLength()) // max_bytes))
-
-
-def spread_for_cpu(df: DataFrame, splits: int | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work.
-
-    A feed delivered as a few large splits would otherwise be parsed by as many
-    tasks as it has splits. When the scan already has at least as many splits as
-    the cluster has cores (the normal case for a large feed), nothing changes
-    and no shuffle is added. ``splits`` is the scan's split count when known.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if splits is None:
-        splits = df.rdd.getNumPartitions()
-    if splits >= cores:
-        return df
-    return df.repartition(cores)
-
-
 class Catalog:
     """Lazy, memoised reads of the feeds in one folder, and of tables derived from them.
 
@@ -155,11 +116,3 @@ class Catalog:
         if key not in self._cache:
             self._cache[key] = build(self)
         return self._cache[key]
-
-    def spread(self, name: str) -> DataFrame:
-        """A feed spread over the cluster's cores for CPU-heavy parsing."""
-        key = f"spread:{name}"
-        if key not in self._cache:
-            splits = scan_splits(self.spark, table_path(self.root, name))
-            self._cache[key] = spread_for_cpu(self[name], splits)
-        return self._cache[key]
