@@ -50,8 +50,9 @@ _SET_TYPE = "struct<node:binary,shingles:array<bigint>>"
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    """Hashes as signed numbers in the same order: with the top bit flipped, Spark sorts them as NumPy did."""
     offsets = np.concatenate(([0], np.cumsum([len(a) for a in arrays]))).astype(np.int32)
-    values = np.concatenate(arrays) if arrays else np.empty(0, np.uint64)
+    values = np.concatenate([np.empty(0, np.uint64), *arrays]) ^ np.uint64(1 << 63)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 

@@ -50,6 +50,19 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, common):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_texts_contained_in_longer_ones_are_linked(spark):
+    """Pairs just at the bound, of sizes at which the sketches hold different parts of the sets."""
+    draw = random.Random(6)
+    texts = []
+    for k in range(400):
+        size = 92 + 4 * (k % 15)
+        words = [f"w{draw.randrange(10**9)}" for _ in range(size + 4)]
+        texts += [" ".join(words), " ".join(words[:size * 3 // 4 + 4])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
+    assert [got[k] for k in range(len(texts))] == components(texts)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
