@@ -1,9 +1,10 @@
 """Approximate nearest neighbours along shifted Hilbert curves.
 
 Vectors are projected to a few random directions, shifted and ordered along a Hilbert
-curve, several times over. Each ordering is cut into blocks of neighbouring keys. A query
-looks into its own block and those within reach, and the candidates of all orderings are
-merged and ranked by their exact distance.
+curve, several times over. Each ordering is cut into blocks of neighbouring keys; a key that
+many vectors share spreads over several. A query looks into all blocks of its own key and
+those within reach, and the candidates of all blocks and orderings are merged and ranked by
+their exact distance.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from pyspark.sql import functions as F
 CURVES = 16
 DIRECTIONS = 8
 BITS = 4
-#: Rows in a block, which bounds what a task holds at once.
+#: Rows in a block, up to twice as many where keys repeat, which bounds what a task holds of the vectors at once.
 BLOCK_ROWS = 2048
+#: Vectors with equal keys go by so many bits of their id's hash. With the 32 bits of a key they
+#: fit a double, in which Spark works out percentiles.
+TIE_BITS = 20
 #: Share of an ordering that a query sees on either side of its own block. Vectors that fill
 #: many dimensions evenly need a wide one: measured recall falls from 0.97 to 0.89 at half of it.
 REACH = 0.04
@@ -61,7 +65,10 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Curves:
-    """Projections and shifts of each ordering, and once known the first keys of its blocks."""
+    """Projections and shifts of each ordering, and once known the first places of its blocks.
+
+    A place is a key followed by the bits that order equal keys.
+    """
     directions: np.ndarray  # curve, dimension, direction
     offset: np.ndarray
     scale: np.ndarray
@@ -74,9 +81,42 @@ class Curves:
                  for d, o, s in zip(self.directions, self.offset, self.scale)]
         return np.stack([hilbert_keys(c, BITS) for c in cells], axis=1)
 
-    def blocks(self, vectors: np.ndarray) -> np.ndarray:
-        keys = self.keys(vectors)
-        return np.stack([np.searchsorted(e, keys[:, k], side="right") for k, e in enumerate(self.edges)], axis=1)
+    def places(self, vectors: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        return self.keys(vectors) << TIE_BITS | ties[:, None]
+
+    def blocks(self, vectors: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        places = self.places(vectors, ties)
+        return np.stack([np.searchsorted(e, places[:, k], side="right") for k, e in enumerate(self.edges)], axis=1)
+
+    def reached(self, vectors: np.ndarray) -> np.ndarray:
+        """(row, curve, 2): the first and last block a query looks into. No key is reached in part."""
+        keys, spans = self.keys(vectors), []
+        for k, edges in enumerate(self.edges):
+            reach = math.ceil(REACH * (len(edges) + 1))
+            first, last = _blocks_of(edges, keys[:, k])
+            first, last = np.maximum(first - reach, 0), np.minimum(last + reach, len(edges))
+            # Only a key that goes on over the edge has an edge beyond its first place.
+            cut = np.append(edges, 0)
+            before, after = cut[first - 1], cut[last]
+            first = np.where(before & _TIES, _blocks_of(edges, before >> TIE_BITS)[0], first)
+            last = np.where(after & _TIES, _blocks_of(edges, after >> TIE_BITS)[1], last)
+            spans.append(np.stack([first, last], axis=1))
+        return np.stack(spans, axis=1)
+
+
+_TIES = (1 << TIE_BITS) - 1
+
+
+def _blocks_of(edges: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last block of each key."""
+    return (np.searchsorted(edges, keys << TIE_BITS, side="right"),
+            np.searchsorted(edges, keys << TIE_BITS | _TIES, side="right"))
+
+
+def _block_edges(places: np.ndarray) -> np.ndarray:
+    """Edges from evenly spaced places: the first one within a key moves to the key's start, so only long runs are cut."""
+    keys = places >> TIE_BITS
+    return np.where(np.diff(keys, prepend=-1) != 0, keys << TIE_BITS, places)
 
 
 def _fit_curves(sample: np.ndarray) -> Curves:
@@ -93,11 +133,19 @@ def _matrix(batch: pa.Array) -> np.ndarray:
     return batch.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(batch), -1)
 
 
-def _per_curve(curves: Broadcast, method: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+def _per_curve(curves: Broadcast, method: str) -> Callable[[Iterator[tuple[pa.Array, pa.Array]]], Iterator[pa.Array]]:
+    def run(rows: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for vectors, ties in rows:
+            out = getattr(curves.value, method)(_matrix(vectors), ties.to_numpy()) if len(vectors) else np.empty((0, CURVES))
+            yield pa.array(list(out.astype(np.int64)), pa.list_(pa.int64()))
+    return run
+
+
+def _reached(curves: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(vectors: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in vectors:
-            out = getattr(curves.value, method)(_matrix(batch)) if len(batch) else np.empty((0, CURVES))
-            yield pa.array(list(out.astype(np.int64)), pa.list_(pa.int64()))
+            spans = curves.value.reached(_matrix(batch)).tolist() if len(batch) else []
+            yield pa.array(spans, pa.list_(pa.list_(pa.int64())))
     return run
 
 
@@ -146,22 +194,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("vector").toArrow()["vector"]
     curves = _fit_curves(_matrix(sample.combine_chunks()))
     n_blocks = max(1, math.ceil(common["count"] / BLOCK_ROWS))
+    tie = F.xxhash64("id").bitwiseAND(F.lit(_TIES))
     if n_blocks > 1:
-        keys = F.arrow_udf(_per_curve(spark.sparkContext.broadcast(curves), "keys"), "array<bigint>")("vector")
+        places = F.arrow_udf(_per_curve(spark.sparkContext.broadcast(curves), "places"), "array<bigint>")("vector", tie)
         cuts = [i / n_blocks for i in range(1, n_blocks)]
-        edges = (rows.select(F.posexplode(keys).alias("curve", "key")).groupBy("curve")
-                 .agg(F.percentile_approx("key", cuts, 20 * n_blocks).alias("edges")).orderBy("curve").collect())
-        edges = tuple(np.array(row.edges) for row in edges)
+        edges = (rows.select(F.posexplode(places).alias("curve", "place")).groupBy("curve")
+                 .agg(F.percentile_approx("place", cuts, 20 * n_blocks).alias("edges")).orderBy("curve").collect())
+        edges = tuple(_block_edges(np.array(row.edges)) for row in edges)
     else:
         edges = (np.empty(0, np.int64),)  # all rows are one block, so one ordering will do
     curves = Curves(curves.directions, curves.offset, curves.scale, edges)
-    blocks = F.arrow_udf(_per_curve(spark.sparkContext.broadcast(curves), "blocks"), "array<bigint>")("vector")
+    fitted = spark.sparkContext.broadcast(curves)
+    blocks = F.arrow_udf(_per_curve(fitted, "blocks"), "array<bigint>")("vector", tie)
     dealt = rows.select("id", "vector", blocks.alias("b")).select("id", "vector", F.posexplode("b").alias("curve", "block"))
-    reach = math.ceil(REACH * n_blocks)
-    around = F.sequence(F.greatest(F.col("at") - reach, F.lit(0)), F.least(F.col("at") + reach, F.lit(n_blocks - 1)))
-    sought = (asked.select(F.col("id").alias("query_id"), "vector", blocks.alias("b"))
-              .select("query_id", "vector", F.posexplode("b").alias("curve", "at"))
-              .select("query_id", "vector", "curve", F.explode(around).alias("block")))
+    spans = F.arrow_udf(_reached(fitted), "array<array<bigint>>")("vector")
+    sought = (asked.select(F.col("id").alias("query_id"), "vector", spans.alias("s"))
+              .select("query_id", "vector", F.posexplode("s").alias("curve", "span"))
+              .select("query_id", "vector", "curve", F.explode(F.sequence(F.col("span")[0], F.col("span")[1])).alias("block")))
     found = (dealt.groupBy("curve", "block").cogroup(sought.groupBy("curve", "block"))
              .applyInPandas(_nearest(k), "query_id long, vec_id long, score double"))
     best = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

@@ -94,6 +94,33 @@ def test_neighbours_recall_and_odd_vectors(spark, monkeypatch):
     assert hits >= 0.9 * 200 and got.query_id.nunique() == 20
 
 
+def test_a_tight_cluster_is_searched_in_blocks(spark, monkeypatch):
+    """A third of the vectors have equal keys; no task may hold them all, and none is missed."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    nearest = neighbours._nearest
+
+    def bounded(k):
+        search = nearest(k)
+
+        def run(rows, queries):
+            assert len(rows) <= 250
+            return search(rows, queries)
+        return run
+
+    monkeypatch.setattr(neighbours, "_nearest", bounded)
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(3000, 16))
+    x[1000:2000] = x[0] + 1e-4 * draw.normal(size=(1000, 16))
+    x[2000:2010] = x[0] + 0.3 * draw.normal(size=(10, 16))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asked = [0, *range(1000, 2000, 100), *range(2000, 2010)]
+    got = neighbours.nearest_neighbours(table, table.where(F.col("vec_id").isin(asked))).toPandas()
+    for q in asked:
+        d = ((x - x[q]) ** 2).sum(axis=1)
+        d[q] = np.inf
+        assert list(got[got.query_id == q].sort_values("rank").vec_id) == list(np.argsort(d)[:10])
+
+
 def test_shards_are_even_and_gapless(spark):
     draw = random.Random(2)
     rows = [(k, draw.randint(1, 900), "hot" if k % 3 else None) for k in range(3000)]
