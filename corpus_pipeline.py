@@ -45,7 +45,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, those in scarce languages repeated to reach the shares in ``LANGUAGES``."""
     labels = spark.read.parquet(f"{root}/labels.parquet").where("quality = 1")
     labelled = mixing.labelled_domains(docs, labels).checkpoint()
-    return mixing.mix_documents(docs, labelled, LANGUAGES)
+    return mixing.mix_documents(docs, labelled, LANGUAGES, tokens=mixing.token_lengths(spark))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

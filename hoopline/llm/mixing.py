@@ -9,6 +9,7 @@ number a domain.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.llm.byte_bpe import ByteBpe
 from hoopline.llm.worker import slices
 
 #: The classifier is fitted on at most so many labelled documents of each domain, chosen by
@@ -164,51 +166,55 @@ def copies(rate: Column, key: Column) -> Column:
     return F.floor(rate + draw).cast("int")
 
 
-def _measured(docs: DataFrame, model: DomainModel, id_col: str, text_col: str) -> DataFrame:
-    words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\S+")), F.lit(0)).cast("long")
-    return docs.select(F.col(id_col).alias("doc_id"), words.alias("tokens"),
+def _measured(docs: DataFrame, model: DomainModel, id_col: str, text_col: str, tokens: Column | None) -> DataFrame:
+    if tokens is None:
+        tokens = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"\S+")), F.lit(0)).cast("long")
+    return docs.select(F.col(id_col).alias("doc_id"), tokens.alias("tokens"),
                        domain_posteriors(docs.sparkSession, model, text_col).alias("posteriors")).checkpoint()
 
 
 def _fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str, text_col: str,
-         least: float, most: float) -> tuple[Mixture, DataFrame]:
+         least: float, most: float, tokens: Column | None) -> tuple[Mixture, DataFrame]:
     model = fit_domains(labelled)
     aim = np.array([max(0.0, targets.get(d, 0.0)) for d in model.domains])
     if not aim.sum():
         raise ValueError("no labelled domain has a target")
-    rows = _measured(docs, model, id_col, text_col)
+    rows = _measured(docs, model, id_col, text_col, tokens)
     return Mixture(model, fit_rates(rows, aim / aim.sum(), least, most), least, most), rows
 
 
 def mixture_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
-                  text_col: str = "text", least: float = 0.0, most: float = 8.0) -> DataFrame:
+                  text_col: str = "text", least: float = 0.0, most: float = 8.0,
+                  tokens: Column | None = None) -> DataFrame:
     """Rate at which each document enters a mixture with the target token shares.
 
-    Returns one row per input row: ``doc_id``, ``tokens`` (words), ``posteriors``,
-    ``domain`` (the likeliest), ``rate`` and ``copies``. Domains without a target get none;
+    Returns one row per input row: ``doc_id``, ``tokens``, ``posteriors``,
+    ``domain`` (the likeliest), ``rate`` and ``copies``. The column ``tokens`` says how long
+    each document of ``docs`` is; without one, words are counted. Domains without a target get none;
     targets are scaled to add up to 1. A null or empty text has no tokens; its rate follows
     from the prior. Repeated rows have equal rates. Other columns are not read.
     """
-    mixture, rows = _fit(docs, labelled, targets, id_col, text_col, least, most)
+    mixture, rows = _fit(docs, labelled, targets, id_col, text_col, least, most, tokens)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     return (rows.withColumn("domain", F.element_at(F.lit(list(mixture.model.domains)), likeliest))
             .withColumn("rate", _rate(F.col("posteriors"), mixture.steps, least, most))
             .withColumn("copies", copies(F.col("rate"), F.col("doc_id"))))
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float = 8.0) -> DataFrame:
-    """``docs`` with documents of scarce domains repeated until word shares meet the targets.
+def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float = 8.0,
+                  tokens: Column | None = None) -> DataFrame:
+    """``docs`` with documents of scarce domains repeated until token shares meet the targets.
 
     Every document stays at least once, so nothing is lost; the columns are those of
-    ``docs``. Rates follow from the text alone, so texts are weighed where they are read.
+    ``docs``. ``tokens`` is as in ``mixture_rates``. Rates follow from the text alone, so texts are weighed where they are read.
     """
-    mixture, _ = _fit(docs, labelled, targets, "doc_id", "text", 1.0, most)
+    mixture, _ = _fit(docs, labelled, targets, "doc_id", "text", 1.0, most, tokens)
     rate = F.arrow_udf(_rater(docs.sparkSession.sparkContext.broadcast(mixture)), "double")("text")
     times = copies(rate, docs.doc_id)
     return docs.select("*", F.explode(F.sequence(F.lit(1), F.greatest(times, F.lit(1)))).alias("_copy")).drop("_copy")
 
 
-#: Shares of words for a corpus of prose in four languages with little low-quality text.
+#: Shares of tokens for a corpus of prose in four languages with little low-quality text.
 LANGUAGE_TARGETS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.14, "low quality": 0.01}
 
 
@@ -225,8 +231,14 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .select("text", F.when(F.col("quality") == 0, "low quality").otherwise(F.col("lang")).alias("domain")))
 
 
+def token_lengths(spark: SparkSession, text: str | Column = "text") -> Column:
+    """Tokens of each whole text under the multilingual byte-level vocabulary."""
+    return ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).count(text)
+
+
 def language_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Rates that bring all documents to the language shares of ``LANGUAGE_TARGETS``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    return mixture_rates(docs, labelled_domains(docs, labels).checkpoint(), LANGUAGE_TARGETS)
+    return mixture_rates(docs, labelled_domains(docs, labels).checkpoint(), LANGUAGE_TARGETS,
+                         tokens=token_lengths(spark))
