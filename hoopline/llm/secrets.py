@@ -130,13 +130,13 @@ def redact_live(docs: DataFrame) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts by kind and digests of their spans.
 
-    ``spans`` has the runs that look live beside the spans of the three stated kinds.
+    ``spans`` has every span found, ``live_spans`` those of them whose value looks live.
     """
     found = scan_secrets(spark.read.parquet(f"{root}/documents.parquet"))
     stated = F.filter("spans", lambda s: s["kind_order"] <= len(KINDS))
-    told = F.filter("spans", lambda s: (s["kind_order"] <= len(KINDS)) | s["live"])
+    live = F.filter("spans", lambda s: s["live"])
     line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(k[0]).alias(f"n_{k[0]}") for k in KINDS],
-                        F.sha2(line(stated), 256).alias("base_sha256"), line(told).alias("spans"),
-                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+                        F.sha2(line(stated), 256).alias("base_sha256"), line(F.col("spans")).alias("spans"),
+                        line(live).alias("live_spans"), F.size(live).cast("long").alias("n_live"))
