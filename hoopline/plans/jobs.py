@@ -356,7 +356,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 def game_features(spark: SparkSession, root: str) -> DataFrame:
     """Team-game rows with score ratings, game context and calendar columns."""
     c = Catalog(spark, root)
-    return features.game_features(_games(c), c["franchises"])
+    return features.game_features(_games(c), c["franchises"], c["city_locations"])
 
 
 # ---------------------------------------------------------------- player box
