@@ -9,6 +9,7 @@ number a domain.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from hoopline.llm.byte_bpe import ByteBpe
 from hoopline.llm.worker import slices
 
+log = logging.getLogger(__name__)
+
 #: The classifier is fitted on at most so many labelled documents of each domain, chosen by
 #: hash, and of those on the texts up to this length.
 FIT_DOCS = 1000
@@ -31,6 +34,8 @@ FEATURES = 1024
 PARTS = 50
 STEPS = 60
 CLOSE = 1e-4
+#: Shares further than this from their targets count as missed.
+MISSED = 0.01
 
 
 def letter_pairs(text: str | None) -> np.ndarray:
@@ -110,12 +115,14 @@ def _rate(shares: Column, steps: np.ndarray, least: float, most: float) -> Colum
                        lambda rate, step: F.greatest(F.lit(least), F.least(F.lit(most), rate + along(step))))
 
 
-def fit_rates(posteriors: DataFrame, targets: np.ndarray, least: float = 0.0, most: float = 8.0) -> np.ndarray:
-    """Gradient steps that bring the domain shares of (tokens, posteriors) rows to ``targets``.
+def fit_rates(posteriors: DataFrame, targets: np.ndarray, least: float = 0.0, most: float = 8.0) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient steps that bring the domain shares of (tokens, posteriors) rows to ``targets``, and the shares reached.
 
     Each step lowers the squared misfit of the expected domain totals, every domain weighed by
     its size. Rates stay between ``least`` and ``most``. With ``least`` above 0 the whole
-    mixture grows as far as the scarcest domain asks, since nothing may shrink below it.
+    mixture grows as far as the scarcest domain asks, since nothing may shrink below it. With
+    ``least`` at 0 it shrinks until the scarcest domain suffices at ``most``, unless no size
+    would meet the targets.
     """
     cells = (posteriors.select("tokens", F.transform("posteriors", lambda p: F.round(p * PARTS) / PARTS).alias("p"))
              .groupBy("p").agg(F.sum("tokens").cast("double").alias("tokens")).checkpoint())
@@ -124,26 +131,39 @@ def fit_rates(posteriors: DataFrame, targets: np.ndarray, least: float = 0.0, mo
         *[F.sum(F.col("t") * F.col("p")[k]) for k in range(n)]).first()])
     size = total(F.lit(1.0))
     if not size.sum():
-        return np.zeros((0, n))
+        return np.zeros((0, n)), np.zeros(n)
     wanted = targets * size.sum()
     if least > 0:
         wanted = wanted * min(most, max(1.0, float(np.max(np.where(targets > 0, least * size / np.maximum(wanted, 1e-9), 0)))))
     steps: list[np.ndarray] = []
+    present = (targets > 0) & (size > 0)
+    before, whole = np.inf, None
     for _ in range(STEPS):
         now = total(_rate(F.col("p"), np.array(steps), least, most))
         if np.abs(now - wanted).max() <= CLOSE * wanted.sum():
             break
+        lacking = 1 - np.min(now[present] / wanted[present], initial=1.0)
+        if least == 0 and lacking > CLOSE and lacking > 0.9 * before:  # the scarcest domain grows no more
+            whole = whole or (len(steps), now)
+            wanted, lacking = wanted * (1 - lacking), np.inf
+        before = lacking
         steps.append(np.where(size > 0, (wanted - now) / np.maximum(size, 1e-9), 0.0))
-    return np.array(steps).reshape(-1, n)
+    else:
+        now = total(_rate(F.col("p"), np.array(steps), least, most))
+    if whole and np.abs(now / max(now.sum(), 1e-9) - targets).max() > MISSED:
+        steps, now = steps[:whole[0]], whole[1]
+    return np.array(steps).reshape(-1, n), now / max(now.sum(), 1e-9)
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """What was fitted: the domains, the steps of the rates and their bounds."""
+    """What was fitted: the domains, the steps of the rates and their bounds, the shares aimed at and reached."""
     model: DomainModel
     steps: np.ndarray
     least: float
     most: float
+    targets: np.ndarray
+    reached: np.ndarray
 
     def rate(self, posteriors: np.ndarray) -> float:
         rate = 1.0
@@ -180,7 +200,12 @@ def _fit(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col
     if not aim.sum():
         raise ValueError("no labelled domain has a target")
     rows = _measured(docs, model, id_col, text_col, tokens)
-    return Mixture(model, fit_rates(rows, aim / aim.sum(), least, most), least, most), rows
+    aim = aim / aim.sum()
+    steps, reached = fit_rates(rows, aim, least, most)
+    missed = np.abs(reached - aim).max() > MISSED
+    log.log(logging.WARNING if missed else logging.INFO, "mixture shares reached (and aimed at): %s",
+            ", ".join(f"{d} {r:.3f} ({a:.3f})" for d, r, a in zip(model.domains, reached, aim)))
+    return Mixture(model, steps, least, most, aim, reached), rows
 
 
 def mixture_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
@@ -189,7 +214,7 @@ def mixture_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     """Rate at which each document enters a mixture with the target token shares.
 
     Returns one row per input row: ``doc_id``, ``tokens``, ``posteriors``,
-    ``domain`` (the likeliest), ``rate`` and ``copies``. The column ``tokens`` says how long
+    ``domain`` (the likeliest), that domain's ``target`` and the share ``reached``, ``rate`` and ``copies``. The column ``tokens`` says how long
     each document of ``docs`` is; without one, words are counted. Domains without a target get none;
     targets are scaled to add up to 1. A null or empty text has no tokens; its rate follows
     from the prior. Repeated rows have equal rates. Other columns are not read.
@@ -197,6 +222,8 @@ def mixture_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     mixture, rows = _fit(docs, labelled, targets, id_col, text_col, least, most, tokens)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     return (rows.withColumn("domain", F.element_at(F.lit(list(mixture.model.domains)), likeliest))
+            .withColumn("target", F.element_at(F.lit(mixture.targets.tolist()), likeliest))
+            .withColumn("reached", F.element_at(F.lit(mixture.reached.tolist()), likeliest))
             .withColumn("rate", _rate(F.col("posteriors"), mixture.steps, least, most))
             .withColumn("copies", copies(F.col("rate"), F.col("doc_id"))))
 

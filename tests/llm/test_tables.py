@@ -162,3 +162,15 @@ def test_mixture_meets_targets_and_keeps_documents(spark):
     counts = mixed.groupBy("doc_id").count().toPandas()
     assert mixed.columns == docs.columns and len(counts) == 402
     assert abs(mixed.where("domain = 'b'").count() / mixed.where("domain = 'a'").count() - 1) < 0.1
+
+
+def test_mixture_shrinks_to_what_a_scarce_domain_allows(spark):
+    """At 2 % of the documents and a limit of 8 copies, half of the mixture needs all others to shrink."""
+    draw = random.Random(3)
+    text = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(40))
+    labelled = spark.createDataFrame([(text(x), d) for _ in range(60) for x, d in (("abcde", "a"), ("vwxyz", "b"))], "text string, domain string")
+    docs = spark.createDataFrame([(k, text("abcde" if k % 50 else "vwxyz")) for k in range(400)], "doc_id long, text string")
+    out = mixing.mixture_rates(docs, labelled, {"a": 1, "b": 1}).toPandas()
+    share = sum(out.rate * out.tokens * np.stack(out.posteriors)[:, 1]) / sum(out.rate * out.tokens)
+    assert abs(share - 0.5) < 0.02 and out.rate.max() <= 8
+    assert set(out.target) == {0.5} and np.allclose(out.reached, 0.5, atol=0.01)
