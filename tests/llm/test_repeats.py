@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from hoopline.llm.collocations import collocations, parse_chunks
+from hoopline.llm.repetitions import periodic_runs, run_digests, word_runs
 
 SCHEMA = "doc_id long, text string, lang string, n string, phrase string"
 
@@ -16,7 +17,7 @@ SCHEMA = "doc_id long, text string, lang string, n string, phrase string"
 def made_up_texts(n: int, seed: int, words: int = 9, longest: int = 120) -> list[str | None]:
     """Few words, so that phrases repeat, with every kind of break and odd spacing."""
     draw = random.Random(seed)
-    vocabulary = [f"w{k}" for k in range(words)] + ["Größe", "THE", "the", "x y"]
+    vocabulary = [f"w{k}" for k in range(words)] + ["Größe", "THE", "the", "x\u00a0y"]
     gaps = [" "] * 12 + ["  ", "\t", ". ", ",", "\n", "; \r\n", "?!", "\x0b", "\x0c"]
     texts = ["".join(draw.choice(vocabulary) + draw.choice(gaps) for _ in range(draw.randint(0, longest))) for _ in range(n)]
     return texts + [texts[0], texts[0], None, "", "  ", ". , ;", "one", "w1 " * 3000]
@@ -65,3 +66,47 @@ def test_equal_passages_are_cut_alike():
     passage = " ".join(f"p{draw.randint(0, 900)}" for _ in range(400))
     one, two = (set(parse_chunks(f"{head} {passage} {tail}")) for head, tail in (("a b c", "d"), ("other start", "of the end x")))
     assert len(one & two) >= len(one) - 2 > 5
+
+
+def brute_runs(words: list[str]) -> list[tuple[int, int, int]]:
+    n, found = len(words), {}
+    for q in range(1, n // 4 + 1):
+        start = 0
+        while start + q < n:
+            end = start + q
+            while end < n and words[end] == words[end - q]:
+                end += 1
+            if end - start >= max(6, 4 * q) and (start, end) not in found:
+                found[start, end] = q
+            start = max(start + 1, end - q + 1)
+    return sorted((a, b - a, q) for (a, b), q in found.items())
+
+
+def made_up_runs(n: int, seed: int) -> list[str]:
+    draw = random.Random(seed)
+    out = []
+    for k in range(n):
+        words = [draw.choice("ab" if k % 3 else "abcdefgh") for _ in range(draw.randint(0, 40))]
+        for _ in range(draw.randint(0, 3)):
+            phrase = [draw.choice("abcxyz") for _ in range(draw.randint(1, 7))]
+            at = draw.randint(0, len(words))
+            words[at:at] = (phrase * 9)[:draw.randint(1, 9 * len(phrase))]
+        out.append(" ".join(words))
+    return out
+
+
+def test_runs_equal_brute_force():
+    for text in made_up_runs(3000, 11):
+        assert [tuple(r) for r in word_runs(text.encode().split())] == brute_runs(text.split()), text
+
+
+def test_collapsed_texts_keep_first_periods(spark):
+    texts = ["so so so so so so what", "a b\ta b\na b  a b a end", None, "", " \r\n ", "one", "x " * 70_000, "x\u00a0x " * 5]
+    rows = spark.createDataFrame([(k or None, t, "n", "p") for k, t in enumerate(texts + texts[:1])],
+                                 "doc_id long, text string, runs string, words string")
+    got = periodic_runs(rows).collect()
+    assert [r.collapsed for r in got] == ["so what", "a b end", "", "", "", "one", "x", "x\u00a0x x\u00a0x x\u00a0x x\u00a0x x\u00a0x", "so what"]
+    assert [tuple(r.runs[0]) for r in got if r.runs] == [(0, 6, 1), (0, 9, 2), (0, 70_000, 1), (0, 6, 1)]
+    most = run_digests(rows).where("doc_id = 1").first()
+    assert (most.n_runs, most.start, most.length, most.period, most.exponent_milli) == (1, 0, 9, 2, 4500)
+    assert periodic_runs(rows.where("false")).collect() == []
