@@ -30,15 +30,15 @@ _RUN = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.i
 _RESULT = "struct<n_words:long,runs:array<struct<start:long,length:long,period:long>>,collapsed:string>"
 
 
-def _suffix_tree(s: list[int]) -> tuple[dict[int, int], list[int], list[int], int]:
+def _suffix_tree(s: list[int]) -> tuple[dict[int, int], int, list[int]]:
     """Ukkonen's tree of a sequence that ends with a value of its own.
 
-    Returns the edges by ``node * width + value``, where each node's edge starts and ends in
-    the sequence, and ``width``. Leaves end at its end.
+    Returns the edges by ``node * width + value``, ``width``, and each node's depth in
+    values. Leaves have a depth of -1 and are numbered in the order of their suffixes.
     """
     n, width = len(s), max(s) + 1
     edges: dict[int, int] = {}
-    starts, ends, links = [0], [0], [0]
+    starts, ends, links, depths = [0], [0], [0], [0]
     node = at = length = pending = 0
     for i, value in enumerate(s):
         pending += 1
@@ -53,6 +53,7 @@ def _suffix_tree(s: list[int]) -> tuple[dict[int, int], list[int], list[int], in
                 starts.append(i)
                 ends.append(n)
                 links.append(0)
+                depths.append(-1)
                 if unlinked:
                     links[unlinked] = node
                     unlinked = 0
@@ -73,6 +74,7 @@ def _suffix_tree(s: list[int]) -> tuple[dict[int, int], list[int], list[int], in
                 starts += (starts[child], i)
                 ends += (middle, n)
                 links += (0, 0)
+                depths += (pending - 1, -1)
                 edges[key] = fork
                 edges[fork * width + value] = fork + 1
                 edges[fork * width + s[middle]] = child
@@ -86,7 +88,7 @@ def _suffix_tree(s: list[int]) -> tuple[dict[int, int], list[int], list[int], in
             elif length:
                 length -= 1
                 at = i - pending + 1
-    return edges, starts, ends, width
+    return edges, width, depths
 
 
 class Extensions:
@@ -99,29 +101,32 @@ class Extensions:
     def __init__(self, ids: np.ndarray):
         s = [*(ids + 1).tolist(), 0]
         n = len(s)
-        edges, starts, ends, width = _suffix_tree(s)
+        edges, width, depths = _suffix_tree(s)
         keys = np.fromiter(edges.keys(), np.int64, len(edges))
-        order = np.argsort(keys)
-        children = np.fromiter(edges.values(), np.int64, len(edges))[order].tolist()
-        first = np.searchsorted(keys[order] // width, np.arange(len(starts) + 1)).tolist()
+        order = np.argsort(keys)[::-1]
+        parents = keys[order] // width
+        children = np.fromiter(edges.values(), np.int64, len(edges))[order]
         del edges, keys, order
-        leaves, turns, turn = [], [], 0
-        stack = [(0, 0, 0)]
+        depth = np.array(depths)
+        # All but a node's first child start a turn at that node.
+        turn = np.full(len(depth), -1)
+        later = parents[:-1] == parents[1:]
+        turn[children[:-1][later]] = depth[parents[:-1][later]]
+        bounds = np.searchsorted(-parents, -np.arange(len(depth)), side="left").tolist()
+        limits = np.searchsorted(-parents, -np.arange(len(depth)), side="right").tolist()
+        down, tour, stack = children.tolist(), [], [0]
         while stack:
-            node, above, turned = stack.pop()
-            turn = turned if turned >= 0 else turn
-            depth = above + ends[node] - starts[node]
-            a, b = first[node], first[node + 1]
-            if a == b:
-                leaves.append(n - depth)
-                turns.append(turn)
-            else:
-                stack.extend((children[k], depth, depth) for k in range(b - 1, a, -1))
-                stack.append((children[a], depth, -1))
-        self.size = n - 1
+            node = stack.pop()
+            tour.append(node)
+            if depths[node] >= 0:
+                stack += down[bounds[node]:limits[node]]
+        visited = np.array(tour)
+        turned = np.maximum.accumulate(np.where(turn[visited] >= 0, np.arange(len(visited)), 0))
+        leaf = depth[visited] < 0
+        suffix = np.cumsum(depth < 0) - 1
         self.rank = np.empty(n, np.int64)
-        self.rank[leaves] = np.arange(n)
-        self.least = [np.array(turns, dtype=np.int32)]
+        self.rank[suffix[visited[leaf]]] = np.arange(n)
+        self.least = [turn[visited[turned[leaf]]].astype(np.int32)]
         step = 1
         while 2 * step <= n:
             last = self.least[-1]
@@ -170,33 +175,41 @@ def _runs_of(ids: np.ndarray) -> np.ndarray:
     return found[np.lexsort((found[:, 2], found[:, 0]))]
 
 
-def _regions(ids: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Disjoint stretches that hold every run whole."""
+def _stretches(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    return edges[0::2], edges[1::2]
+
+
+def _regions(ids: np.ndarray) -> list[tuple[int, int]]:
+    """Disjoint stretches that hold every run whole.
+
+    All but a run's first period and last two words start a triple seen at most one period
+    before. In a stretch of ``m`` such words the period is at most ``(m + 2) / 3``.
+    """
     if len(ids) < LEAST_WORDS:
-        return
+        return []
     u = ids.astype(np.uint64)
     triples = (u[:-2] * np.uint64(0x9E3779B97F4A7C15) + u[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + u[2:]
-    first = np.unique(triples, return_index=True)[1]
-    if len(first) == len(triples):
-        return
-    known = np.ones(len(triples), dtype=bool)
-    known[first] = False
-    edges = np.flatnonzero(np.diff(known, prepend=False, append=False))
-    lo = hi = 0
-    for a, b in zip(edges[0::2].tolist(), edges[1::2].tolist()):
-        # All but a run's first period and last two words start a known triple.
-        period = (b - a + 2) // (LEAST_PERIODS - 1)
-        if b - a < LEAST_WORDS - 3:
-            continue
-        if a - period > hi:
-            if hi:
-                yield lo, hi
-            lo = a - period
-        elif not hi:
-            lo = max(a - period, 0)
-        lo, hi = min(lo, max(a - period, 0)), b + 2
-    if hi:
-        yield lo, hi
+    order = np.argsort(triples, kind="stable")
+    again = triples[order[1:]] == triples[order[:-1]]
+    if not again.any():
+        return []
+    back = np.full(len(triples), len(ids))
+    back[order[1:][again]] = (order[1:] - order[:-1])[again]
+    inside = back < len(ids)
+    while True:
+        a, b = _stretches(inside)
+        period = np.where(b - a >= LEAST_WORDS - 3, (b - a + 2) // (LEAST_PERIODS - 1), 0)
+        near = np.zeros(len(inside), dtype=bool)
+        near[inside] = back[inside] <= np.repeat(period, b - a)
+        if near.sum() == inside.sum():
+            break
+        inside = near
+    starts, ends = np.maximum(a - period, 0), b + 2
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    apart = np.append(starts[1:] > reach[:-1], True)
+    return list(zip(starts[np.append(0, np.flatnonzero(apart)[:-1] + 1)].tolist(), reach[apart].tolist())) if len(a) else []
 
 
 def word_runs(words: list[bytes]) -> np.ndarray:

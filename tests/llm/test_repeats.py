@@ -96,7 +96,7 @@ def made_up_runs(n: int, seed: int) -> list[str]:
 
 
 def test_runs_equal_brute_force():
-    for text in made_up_runs(3000, 11):
+    for text in [*made_up_runs(3000, 11), *map(" ".join, zip(*[iter(made_up_runs(2000, 12))] * 5))]:
         assert [tuple(r) for r in word_runs(text.encode().split())] == brute_runs(text.split()), text
 
 
