@@ -7,9 +7,10 @@ dictionary, and phrases are counted inside it, each chunk weighted by its freque
 A phrase belongs to the chunk in which it starts before the closing window, which assigns
 those in overlaps once. Copied passages are thereby read once.
 
-Phrases are counted length by length. A phrase can't be more frequent than its parts, so
-longer ones are only formed where both parts may be frequent. A bit table of fixed size
-answers that; its false answers cost work, never a result.
+Hashes of phrases are counted first, length by length. A phrase can't be more frequent than
+its parts, so longer ones are only formed where both parts may be frequent. Bit tables of
+fixed size answer that. What passes them is then counted by name, so that equal hashes and
+a full table cost work, never a result.
 """
 
 from __future__ import annotations
@@ -38,7 +39,9 @@ RANK_PARTS = 64
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_BREAKS + b"\t", b"\n" * len(_BREAKS) + b" ")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_PHRASES = "lang string, phrase string, key long, n long"
+
+#: Tells which phrase hashes may be those of frequent phrases.
+Frequent = Callable[[np.ndarray], np.ndarray]
 
 
 def _word_edges(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,69 +76,86 @@ def _chunks(window: int) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     return parse
 
 
-def _phrase_counter(size: int, window: int, frequent: Callable[[np.ndarray], np.ndarray] | None):
-    """Weighted counts of the phrases of ``size`` words in batches of (lang, chunk, n).
+class _Phrases:
+    """The phrases of a batch of (lang, chunk, n) that belong to its chunks, by hash and by name."""
+
+    def __init__(self, batch: pa.RecordBatch, window: int):
+        self.langs = batch["lang"].dictionary_encode()
+        chunks = batch["chunk"].to_pylist()
+        codes = np.frombuffer(b"\n".join(chunks) + b"\n", dtype=np.uint8)
+        starts, ends = _word_edges(codes)
+        chunk = np.searchsorted(np.cumsum([len(c) + 1 for c in chunks]), starts, side="right")
+        # Phrases that start in the closing window belong to the next chunk.
+        after = np.searchsorted(chunk, np.arange(len(chunks)), side="right")
+        closing = np.where([c.endswith(b"\n") for c in chunks], 0, window)
+        self.own = np.arange(len(starts)) < (after - closing)[chunk]
+        self.piece = np.cumsum(codes == 10, dtype=np.int32)[starts]
+        self.weight = batch["n"].to_numpy()[chunk]
+
+        offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+        letters = pa.py_buffer(codes[(codes != 32) & (codes != 10)])
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), letters]).dictionary_encode()
+        self.names, self.ids = words.dictionary, words.indices.to_numpy()
+        self.lang = self.langs.indices.to_numpy()[chunk]
+        hashes = lambda values: pd.util.hash_array(values.to_numpy(zero_copy_only=False), categorize=False)
+        self.hashed, self.salt = hashes(self.names)[self.ids], hashes(self.langs.dictionary)[self.lang]
+
+    def keys(self, at: np.ndarray, size: int) -> np.ndarray:
+        return reduce(lambda h, k: (h ^ (h >> np.uint64(29))) * _STEP + self.hashed[at + k], range(size), self.salt[at])
+
+    def starts(self, size: int, frequent: list[Frequent]) -> np.ndarray:
+        """Where phrases of ``size`` words start whose parts, as far as they are told, may be frequent."""
+        n = max(len(self.own) - size + 1, 0)
+        at = np.flatnonzero(self.own[:n] & (self.piece[:n] == self.piece[len(self.own) - n:]))
+        if size > 1:
+            at = at[frequent[size - 2](self.keys(at, size - 1))]
+            at = at[frequent[size - 2](self.keys(at + 1, size - 1))]
+        return at if len(frequent) < size else at[frequent[size - 1](self.keys(at, size))]
+
+    def named(self, at: np.ndarray, size: int) -> pa.RecordBatch:
+        """Exact counts of the phrases that start at ``at``."""
+        group, first = self.lang[at].astype(np.int64), np.empty(0, np.int64)
+        for k in range(size):
+            _, first, group = np.unique(group * (len(self.names) + 1) + self.ids[at + k], return_index=True, return_inverse=True)
+        heads = at[first]
+        phrase = pc.binary_join_element_wise(*[self.names.take(pa.array(self.ids[heads + k])) for k in range(size)], b" ")
+        return self._counts(self.lang[heads], phrase.cast(pa.string()), size, np.bincount(group, self.weight[at], len(first)))
+
+    def totals(self) -> pa.RecordBatch:
+        """All word occurrences of each language, under the empty phrase."""
+        n = len(self.langs.dictionary)
+        return self._counts(np.arange(n), pa.array([""] * n), 0, np.bincount(self.lang[self.own], self.weight[self.own], n))
+
+    def _counts(self, lang: np.ndarray, phrase: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [self.langs.dictionary.take(pa.array(lang)), phrase, pa.array(np.full(len(n), size)), pa.array(n.astype(np.int64))],
+            names=["lang", "phrase", "n_words", "n"])
+
+
+def _hashed_counts(size: int, window: int, frequent: list[Frequent]) -> Callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrases = _Phrases(batch, window)
+            at = phrases.starts(size, frequent)
+            keys, group = np.unique(phrases.keys(at, size), return_inverse=True)
+            n = np.bincount(group, phrases.weight[at], len(keys)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+    return count
+
 
-    For single words a row with an empty phrase adds the total of all word occurrences.
-    """
+def _named_counts(window: int, frequent: list[Frequent]) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            langs = batch["lang"].dictionary_encode()
-            chunks = batch["chunk"].to_pylist()
-            codes = np.frombuffer(b"\n".join(chunks) + b"\n", dtype=np.uint8)
-            starts, ends = _word_edges(codes)
-            last = np.cumsum([len(c) + 1 for c in chunks])
-            chunk = np.searchsorted(last, starts, side="right")
-            # Phrases that start in the closing window belong to the next chunk.
-            after = np.searchsorted(chunk, np.arange(len(chunks)), side="right")
-            closing = np.where([c.endswith(b"\n") for c in chunks], 0, window)
-            own = np.arange(len(starts)) < (after - closing)[chunk]
-            piece = np.cumsum(codes == 10)[starts]
-
-            letters = (codes != 32) & (codes != 10)
-            offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
-            words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(codes[letters].tobytes())])
-            words = words.dictionary_encode()
-            ids = words.indices.to_numpy().astype(np.int64)
-            lang = langs.indices.to_numpy().astype(np.int64)[chunk]
-            hashed = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)[ids]
-            salt = pd.util.hash_array(langs.dictionary.to_numpy(zero_copy_only=False), categorize=False)[lang]
-
-            def keys(at: np.ndarray, n: int) -> np.ndarray:
-                return reduce(lambda h, k: (h ^ (h >> np.uint64(29))) * _STEP + hashed[at + k], range(n), salt[at])
-
-            at = np.flatnonzero(own[:len(own) - size + 1] & (piece[:len(own) - size + 1] == piece[size - 1:])) \
-                if len(own) >= size else np.empty(0, np.int64)
-            if frequent is not None:
-                at = at[frequent(keys(at, size - 1))]
-                at = at[frequent(keys(at + 1, size - 1))]
-            group, first = lang[at], np.empty(0, np.int64)
-            for k in range(size):
-                _, first, group = np.unique(group * (len(words.dictionary) + 1) + ids[at + k], return_index=True, return_inverse=True)
-            weight = batch["n"].to_numpy()[chunk[at]]
-            total = np.zeros(len(first), np.int64)
-            np.add.at(total, group, weight)
-            heads = at[first]
-            parts = [words.dictionary.take(pa.array(ids[heads + k])) for k in range(size)]
-            phrase = pc.binary_join_element_wise(*parts, b" ").cast(pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(lang[heads])), phrase, pa.array(keys(heads, size).view(np.int64)), pa.array(total)],
-                names=["lang", "phrase", "key", "n"])
-            if size == 1:
-                sums = np.zeros(len(langs.dictionary), np.int64)
-                np.add.at(sums, lang[at], weight)
-                yield pa.RecordBatch.from_arrays(
-                    [langs.dictionary, pa.array([""] * len(sums)), pa.array([0] * len(sums), pa.int64()), pa.array(sums)],
-                    names=["lang", "phrase", "key", "n"])
+            phrases = _Phrases(batch, window)
+            yield phrases.totals()
+            for size in range(1, len(frequent) + 1):
+                yield phrases.named(phrases.starts(size, frequent), size)
     return count
 
 
-def _frequent_table(spark: SparkSession, phrases: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that holds for every key in ``phrases``; its table has ``TABLE_BITS`` bits at any size."""
-    bit = F.pmod("key", F.lit(TABLE_BITS))
-    rows = (phrases.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("slot"))
+def _frequent_table(spark: SparkSession, keys: DataFrame) -> Frequent:
+    """A test that holds for all of ``keys``; its table has ``TABLE_BITS`` bits at any size."""
+    rows = (keys.select(F.pmod("key", F.lit(TABLE_BITS)).alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("slot"))
             .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow())
     table = np.zeros(TABLE_BITS // 64, np.uint64)
     table[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
@@ -147,24 +167,21 @@ def _frequent_table(spark: SparkSession, phrases: DataFrame) -> Callable[[np.nda
     return frequent
 
 
-def _phrase_counts(docs: DataFrame, max_words: int, least: int) -> tuple[DataFrame, DataFrame]:
-    """(lang, phrase, n_words, n) of frequent phrases, and (lang, n) of all word occurrences."""
+def _phrase_counts(docs: DataFrame, max_words: int, least: int) -> DataFrame:
+    """(lang, phrase, n_words, n) of frequent phrases; the empty phrase counts all word occurrences."""
     window = max_words - 1
     chunks = (docs.select("lang", F.explode(F.arrow_udf(_chunks(window), "array<binary>")("text")).alias("chunk"))
               .groupBy("lang", "chunk").agg(F.count("*").alias("n")).persist(StorageLevel.DISK_ONLY))
-    frequent, levels, totals = None, [], None
+    frequent: list[Frequent] = []
     for size in range(1, max_words + 1):
-        counted = (chunks.mapInArrow(_phrase_counter(size, window, frequent), _PHRASES)
-                   .groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.first("key").alias("key"))
-                   .where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint())
-        if size == 1:
-            totals = counted.where("phrase = ''").select("lang", "n")
-            counted = counted.where("phrase != ''")
-        levels.append(counted.select("lang", "phrase", F.lit(size).alias("n_words"), "n"))
-        if size < max_words:
-            frequent = _frequent_table(docs.sparkSession, counted)
+        keys = (chunks.mapInArrow(_hashed_counts(size, window, frequent), "key long, n long")
+                .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        frequent.append(_frequent_table(docs.sparkSession, keys))
+    counts = (chunks.mapInArrow(_named_counts(window, frequent), "lang string, phrase string, n_words long, n long")
+              .groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
+              .where((F.col("n") >= least) | (F.col("n_words") == 0)).checkpoint())
     chunks.unpersist()
-    return reduce(DataFrame.union, levels), totals
+    return counts
 
 
 def _part(first: int | str, words: int | str) -> str:
@@ -187,7 +204,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     columns are not read. An empty table gives an empty result.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    counts, totals = _phrase_counts(texts, max_words, least)
+    counts = _phrase_counts(texts, max_words, least)
+    totals = counts.where("n_words = 0").select("lang", "n")
     phrases = counts.where("n_words > 1").select("lang", "phrase", "n_words", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
     inner = (phrases.where("n_words > 2")
              .select("lang", "a", "words", "n_words", F.explode(F.expr("sequence(2, n_words - 1)")).alias("size"))
@@ -195,7 +213,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
              .groupBy("lang", F.expr(_part("start", "size")).alias("phrase")).agg(F.max("a").alias("longer")))
     kept = (phrases.join(inner, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * absorbed)))
-    part = lambda name: counts.select("lang", F.col("phrase").alias(f"{name}_part"), F.col("n").alias(name))
+    part = lambda name: counts.where("n_words > 0").select("lang", F.col("phrase").alias(f"{name}_part"), F.col("n").alias(name))
     exact = lambda c: F.col(c).cast("decimal(19,0)")
     scored = (kept.select("lang", "phrase", "a", "words", F.explode(F.expr("sequence(1, n_words - 1)")).alias("cut"))
               .select("lang", "phrase", "a", "cut", F.expr(_part(1, "cut")).alias("l_part"),
