@@ -26,13 +26,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hoopline.llm.lookup import Membership, among
 from hoopline.llm.words import word_hashes
 from hoopline.llm.worker import slices
 
 #: One window of words in so many closes a chunk.
 CHUNK_WORDS = 32
-#: Size of the table of frequent phrases.
-TABLE_BITS = 1 << 26
 #: Rows ranked together before the best of each part are ranked as a whole.
 RANK_PARTS = 64
 
@@ -40,9 +39,6 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(_BREAKS + b"\t", b"\n" * len(_BREAKS) + b" ")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
-#: Tells which phrase hashes may be those of frequent phrases.
-Frequent = Callable[[np.ndarray], np.ndarray]
-
 
 def _word_edges(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of normalised bytes start and end."""
@@ -103,7 +99,7 @@ class _Phrases:
     def keys(self, at: np.ndarray, size: int) -> np.ndarray:
         return reduce(lambda h, k: (h ^ (h >> np.uint64(29))) * _STEP + self.hashed[at + k], range(size), self.salt[at])
 
-    def starts(self, size: int, frequent: list[Frequent]) -> np.ndarray:
+    def starts(self, size: int, frequent: list[Membership]) -> np.ndarray:
         """Where phrases of ``size`` words start whose parts, as far as they are told, may be frequent."""
         n = max(len(self.own) - size + 1, 0)
         at = np.flatnonzero(self.own[:n] & (self.piece[:n] == self.piece[len(self.own) - n:]))
@@ -132,7 +128,7 @@ class _Phrases:
             names=["lang", "phrase", "n_words", "n"])
 
 
-def _hashed_counts(size: int, window: int, frequent: list[Frequent]) -> Callable:
+def _hashed_counts(size: int, window: int, frequent: list[Membership]) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             phrases = _Phrases(batch, window)
@@ -143,7 +139,7 @@ def _hashed_counts(size: int, window: int, frequent: list[Frequent]) -> Callable
     return count
 
 
-def _named_counts(window: int, frequent: list[Frequent]) -> Callable:
+def _named_counts(window: int, frequent: list[Membership]) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             phrases = _Phrases(batch, window)
@@ -153,30 +149,16 @@ def _named_counts(window: int, frequent: list[Frequent]) -> Callable:
     return count
 
 
-def _frequent_table(spark: SparkSession, keys: DataFrame) -> Frequent:
-    """A test that holds for all of ``keys``; its table has ``TABLE_BITS`` bits at any size."""
-    rows = (keys.select(F.pmod("key", F.lit(TABLE_BITS)).alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("slot"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow())
-    table = np.zeros(TABLE_BITS // 64, np.uint64)
-    table[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    shared = spark.sparkContext.broadcast(table)
-
-    def frequent(keys: np.ndarray) -> np.ndarray:
-        bits = keys % np.uint64(TABLE_BITS)
-        return (shared.value[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) > 0
-    return frequent
-
-
 def _phrase_counts(docs: DataFrame, max_words: int, least: int) -> DataFrame:
     """(lang, phrase, n_words, n) of frequent phrases; the empty phrase counts all word occurrences."""
     window = max_words - 1
     chunks = (docs.select("lang", F.explode(F.arrow_udf(_chunks(window), "array<binary>")("text")).alias("chunk"))
               .groupBy("lang", "chunk").agg(F.count("*").alias("n")).persist(StorageLevel.DISK_ONLY))
-    frequent: list[Frequent] = []
+    frequent: list[Membership] = []
     for size in range(1, max_words + 1):
         keys = (chunks.mapInArrow(_hashed_counts(size, window, frequent), "key long, n long")
                 .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-        frequent.append(_frequent_table(docs.sparkSession, keys))
+        frequent.append(among(keys))
     counts = (chunks.mapInArrow(_named_counts(window, frequent), "lang string, phrase string, n_words long, n long")
               .groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
               .where((F.col("n") >= least) | (F.col("n_words") == 0)).checkpoint())

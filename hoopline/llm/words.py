@@ -1,7 +1,7 @@
 """Hashed words and word shingles of whole texts, as NumPy arrays inside tasks.
 
-Words are runs of bytes other than ASCII white space, with A-Z lower-cased. Hashes are
-64 bits wide and the same on every machine.
+Words are runs of bytes other than ASCII white space, with A-Z lower-cased unless told
+otherwise. Hashes are 64 bits wide and the same on every machine.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ _PIECE = 1 << 18
 _U = np.uint64
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; a bijection."""
     x = x ^ (x >> _U(33))
     x = x * _U(0xFF51AFD7ED558CCD)
@@ -25,7 +25,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(33))
 
 
-_BYTE = _mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _BYTE[list(_SPACES)] = 0
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(_SPACES)] = True
@@ -49,12 +49,13 @@ def _hash_piece(data: bytes) -> np.ndarray:
     edges = np.flatnonzero(np.diff(_IS_SPACE[codes].view(np.int8), prepend=1, append=1))
     starts, ends = edges[0::2], edges[1::2]
     sums = np.concatenate(([_U(0)], np.cumsum(_BYTE[codes] * up[:n])))
-    return _mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
+def word_hashes(text: str | None, fold: bool = True) -> np.ndarray:
     """One hash per word of the text, in order; long texts are worked through in pieces."""
-    data = (text or "").encode().lower()
+    data = (text or "").encode()
+    data = data.lower() if fold else data
     if len(data) < _PIECE:
         return _hash_piece(data)
     out, at = [], 0
@@ -79,5 +80,5 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     n = max(1, len(words) - size + 1)
     out = np.full(n, min(len(words), size), dtype=np.uint64)
     for k in range(min(size, len(words))):
-        out = _mix(out * _U(_BASE) + words[k:k + n])
+        out = mix(out * _U(_BASE) + words[k:k + n])
     return np.unique(out)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from hoopline.llm.collocations import collocations, parse_chunks
+from hoopline.llm.passages import without_repeats
 from hoopline.llm.repetitions import periodic_runs, run_digests, word_runs
 
 SCHEMA = "doc_id long, text string, lang string, n string, phrase string"
@@ -110,3 +111,45 @@ def test_collapsed_texts_keep_first_periods(spark):
     most = run_digests(rows).where("doc_id = 1").first()
     assert (most.n_runs, most.start, most.length, most.period, most.exponent_milli) == (1, 0, 9, 2, 4500)
     assert periodic_runs(rows.where("false")).collect() == []
+
+
+def brute_kept(texts: list[str | None], size: int) -> list[tuple[int, str]]:
+    words = [re.findall(r"[^ \t-\r]+", t or "") for t in texts]
+    seen = Counter(tuple(w[k:k + size]) for w in words for k in range(len(w) - size + 1))
+    out = []
+    for w in words:
+        gone = {k + j for k in range(len(w) - size + 1) if seen[tuple(w[k:k + size])] > 1 for j in range(size)}
+        out.append((len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
+    return out
+
+
+def made_up_passages(n: int, seed: int) -> list[str | None]:
+    """Texts that share stretches around the length that counts, some within one text, some periodic."""
+    draw = random.Random(seed)
+    fresh = lambda k: [f"{draw.randint(0, 10**6)}" for _ in range(k)]
+    source = fresh(600)
+    texts = []
+    for k in range(n):
+        words = fresh(draw.randint(0, 60))
+        for _ in range(draw.randint(0, 4)):
+            at = draw.randint(0, 560)
+            words += source[at:at + draw.randint(20, 90)] + fresh(draw.randint(0, 12))
+        if k % 9 == 0:
+            words += (fresh(draw.randint(1, 9)) * 80)[:draw.randint(30, 80)]
+        texts.append(draw.choice([" ", "\n", "\t "]).join(words))
+    return texts + [texts[1], texts[1], None, "", " \r\n", "short text", " ".join(source[:35]), " ".join(source[:35]).upper() + " A"]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_repeated_windows_are_removed_everywhere(spark, seed):
+    texts = made_up_passages(70, seed)
+    rows = spark.createDataFrame([(k, t, "s", "n") for k, t in enumerate(texts)], "doc_id long, text string, strips string, node string")
+    got = {r.doc_id: (r.n_removed, r.kept) for r in without_repeats(rows).collect()}
+    assert [got[k] for k in range(len(texts))] == brute_kept(texts, 35)
+    assert sum(n for n, _ in got.values()) > 1000
+
+
+def test_passages_of_an_empty_table_and_null_ids(spark):
+    rows = spark.createDataFrame([(None, "w " * 36), (None, None), (3, "a b")], "doc_id long, text string")
+    assert without_repeats(rows.where("false")).collect() == []
+    assert sorted((r.n_words, r.n_removed, r.kept) for r in without_repeats(rows).collect()) == [(0, 0, ""), (2, 0, "a b"), (36, 36, "")]
