@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Size of the bit table in which keys are marked, whatever their number.
@@ -35,6 +36,19 @@ def among(keys: DataFrame) -> Membership:
     return member
 
 
+def may_be_in(table: DataFrame, on: str) -> Column:
+    """A condition that holds for every row whose ``on`` is in ``table``, and for few others.
+
+    It spares the others a shuffle; the join that follows decides.
+    """
+    member = among(table.select(F.xxhash64(on).alias("key")))
+
+    def test(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for keys in batches:
+            yield pa.array(member(keys.to_numpy(zero_copy_only=False).view(np.uint64)))
+    return F.arrow_udf(test, "boolean")(F.xxhash64(on))
+
+
 def join_uneven(rows: DataFrame, table: DataFrame, on: list[str], uses: str, how: str = "inner") -> DataFrame:
     """``rows`` joined with ``table``, which has one row a key, where a few keys may hold most rows.
 

@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.llm.lookup import Membership, among, join_uneven
+from hoopline.llm.lookup import Membership, among, join_uneven, may_be_in
 from hoopline.llm.words import mix, word_hashes
 from hoopline.llm.worker import slices
 
@@ -149,8 +149,9 @@ def _repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     # Seeds with different strips: one of each strip is opened.
     varied = known.groupBy("seed").agg(F.count("*").alias("variants")).where("variants > 1")
     opened = (join_uneven(known, varied, ["seed"], "variants")
-              .groupBy("first.node").agg(F.collect_list(F.struct("first.at", "first.n", "seed", "times")).alias("strips")))
-    once = texts.groupBy("node").agg(F.first("text").alias("text"))
+              .groupBy("first.node").agg(F.collect_list(F.struct("first.at", "first.n", "seed", "times")).alias("strips"))
+              .checkpoint())
+    once = texts.where(may_be_in(opened, "node")).groupBy("node").agg(F.first("text").alias("text"))
     windows = (once.join(opened, "node")
                .select("node", F.explode(F.arrow_udf(_windows_of(width), _WINDOWS)("text", "strips")).alias("w"))
                .select("node", "w.*").persist(StorageLevel.DISK_ONLY))
@@ -182,8 +183,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.unhex(F.md5(F.coalesce(text_col, F.lit("")).cast("binary"))).alias("node"))
     found = _repeated_windows(texts, words)
     cut = F.arrow_udf(_kept(words), "struct<n_words:long,n_removed:long,kept:string>")
-    return (join_uneven(texts, found, ["node"], "uses", "left")
-            .select("doc_id", cut("text", "spans").alias("k")).select("doc_id", "k.n_words", "k.n_removed", "k.kept"))
+    texts = texts.withColumn("concerned", may_be_in(found, "node"))
+    concerned = join_uneven(texts.where("concerned"), found, ["node"], "uses", "left").select("doc_id", "text", "spans")
+    clean = texts.where("not concerned").select("doc_id", "text", F.lit(None).cast(found.schema["spans"].dataType).alias("spans"))
+    return (concerned.union(clean).select("doc_id", cut("text", "spans").alias("k"))
+            .select("doc_id", "k.n_words", "k.n_removed", "k.kept"))
 
 
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
