@@ -7,10 +7,13 @@ player's shots in one game.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopline.functions.columns import flag, snake
+from hoopline.functions.columns import flag, snake, season_from_game_id
 
 # The seven shot_zone_basic labels of the shot chart, in the feed's spelling.
 ZONES = ("Restricted Area", "In The Paint (Non-RA)", "Mid-Range", "Left Corner 3",
@@ -140,3 +143,38 @@ def game_zone_mix(shots: DataFrame, paint: str = "In The Paint (Non-RA)", mid: s
         share(z == paint).alias("paint_share"),
         share(z == mid).alias("mid_range_share"),
         share(z.isin(*corner)).alias("corner_3_share"))
+
+
+SPOT = ["season", "shot_zone_basic", "shot_zone_area", "shot_type"]
+
+
+def _player_spots(shots: DataFrame) -> DataFrame:
+    """Attempts and makes per season, player and spot; hot spots shrink to one row a player."""
+    made = F.count_if(F.col("shot_made_flag") == 1)
+    return (shots.withColumn("season", season_from_game_id("game_id")).groupBy("player_id", *SPOT)
+            .agg(F.count("*").alias("attempts"), made.alias("makes")))
+
+
+def spot_rates(player_spots: DataFrame) -> DataFrame:
+    """League averages: attempts, makes and share made per season and spot, all players together."""
+    return (player_spots.groupBy(*SPOT).agg(F.sum("attempts").alias("attempts"), F.sum("makes").alias("makes"))
+            .withColumn("rate", F.col("makes") / F.col("attempts")))
+
+
+def league_spot_rates(shots: DataFrame) -> DataFrame:
+    return spot_rates(_player_spots(shots))
+
+
+def shooting_over_league(shots: DataFrame) -> DataFrame:
+    """Points per season and player beside what the league makes from the same spots.
+
+    The differences of a season's players sum to 0.
+    """
+    mine = _player_spots(shots)
+    league = spot_rates(mine).select(*[F.col(c).alias(f"_{c}") for c in SPOT], "rate")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SPOT])
+    worth = F.when(F.col("shot_type") == "3PT Field Goal", 3).otherwise(2)
+    return (mine.join(league, same).groupBy("season", "player_id")
+            .agg(F.sum("attempts").alias("attempts"), F.sum(worth * F.col("makes")).alias("points"),
+                 F.sum(worth * F.col("attempts") * F.col("rate")).alias("expected_points"))
+            .withColumn("points_over_league", F.col("points") - F.col("expected_points")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopline.functions.columns import div, flag, nz
+from hoopline.functions.columns import div, flag, nz, season_from_game_id
 from hoopline.operators.reconcile import TEAM_STATS, opponent_abbr, side_of, team_game_rows
 from hoopline.operators.windows import OrderedBlocks, blocked_rolling
 
@@ -196,3 +196,23 @@ def global_rolling(team_games: DataFrame, stats=GLOBAL_ROLL_STATS, windows=(3, 5
     out = blocked_rolling(rows, [], ["_date", "game_id", "team_id"], ["_date"], stats, windows,
                           with_std=False)
     return out.drop("_date")
+
+
+BOX_TOTALS = ("pts", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb", "reb", "ast", "stl", "blk", "tov", "pf")
+HUSTLE_TOTALS = ("deflections", "contested_shots", "charges_drawn", "loose_balls_recovered")
+
+
+def team_season_totals(team_games: DataFrame, merged_box: DataFrame) -> DataFrame:
+    """Season table per team: games, wins, box totals and rates, and its players' hustle totals.
+
+    A player counts for the team of each game. A team found on one side only has nulls on the other.
+    """
+    keys = ["season", "team_id"]
+    season = season_from_game_id("game_id").alias("season")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    games = (team_game_rows(team_games).select(season, "*").groupBy(*keys)
+             .agg(F.count("pts").alias("gp"), F.count_if(F.col("wl") == "W").alias("w"), F.count_if(F.col("wl") == "L").alias("l"),
+                  *[total(c) for c in BOX_TOTALS])
+             .withColumns({"fg_pct": div("fgm", "fga"), "fg3_pct": div("fg3m", "fg3a"), "ft_pct": div("ftm", "fta")}))
+    hustle = merged_box.select(season, "team_id", *HUSTLE_TOTALS).groupBy(*keys).agg(*[total(c) for c in HUSTLE_TOTALS])
+    return games.join(hustle, keys, "full")

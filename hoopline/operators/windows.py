@@ -1,6 +1,6 @@
-"""Rolling windows that count games, not days.
+"""Rolling windows that count games, not days, and running totals.
 
-Two forms:
+Three forms:
 
 * ``rolling_columns``: a plain ``Window.partitionBy(entity)`` frame. Right for keys
   with many values (players), where each task holds one entity's history.
@@ -10,6 +10,8 @@ Two forms:
   copied into the next block. Each block then rolls independently and the copies
   are dropped, so no single task ever holds a whole team's, or the whole table's,
   history, and the result equals the unpartitioned frame exactly.
+* ``prior_totals``: sums over everything before a row, however long ago. Each
+  bucket's sum is carried to all later buckets.
 """
 
 from __future__ import annotations
@@ -122,3 +124,25 @@ def blocked_rolling(rows: DataFrame, partition: Sequence[str], order: Sequence[s
                            broadcast_offsets)
     cols = rolling_exprs(stats, windows, blocks.window, prior_only, with_std, fill_zero)
     return blocks.finish(blocks.rows.withColumns(cols))
+
+
+def prior_totals(rows: DataFrame, partition: Sequence[str], bucket: str, order: Sequence[str],
+                 sums: dict[str, Column]) -> DataFrame:
+    """``rows`` with the sum of each expression over all earlier rows of the partition; 0 before the first.
+
+    Rows go by ``bucket`` (a date), then ``order``. Only one row a bucket, the sum of its
+    rows, is ordered along a partition's whole history, so a team with most of the rows
+    is spread over as many tasks as it has dates.
+    """
+    keys = [*partition, bucket]
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    within = before(Window.partitionBy(*keys).orderBy(*order))
+    earlier = before(Window.partitionBy(*[f"_{k}" for k in partition]).orderBy(f"_{bucket}"))
+    valued = rows.withColumns(sums)
+    carried = (valued.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(*[F.sum(c).alias(f"_{c}") for c in sums])
+               .withColumns({f"_{c}": F.sum(f"_{c}").over(earlier) for c in sums}))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    zero = F.lit(0)
+    return (valued.withColumns({c: F.coalesce(F.sum(c).over(within), zero) for c in sums}).join(carried, same)
+            .withColumns({c: F.col(c) + F.coalesce(f"_{c}", zero) for c in sums})
+            .drop(*carried.columns))

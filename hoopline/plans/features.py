@@ -9,13 +9,13 @@ Spark driver and each build stays a single plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import flag, haversine_km, normalize_game_id
 from hoopline.operators import lineups, model, odds, players, plays, reconcile, shots, teams
 from hoopline.operators.windows import OrderedBlocks, blocked_rolling
-from hoopline.sources import odds_pages
+from hoopline.sources import archive, odds_pages
 
 
 def fill_with_means(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -59,11 +59,10 @@ def player_game_features(box: DataFrame, matchups: DataFrame, clutch: DataFrame,
     return players.attach_clutch(rows, clutch)
 
 
-def roster_rollup(box: DataFrame, games: DataFrame) -> DataFrame:
-    """Per team and date: mean and max of player impact metrics, minutes and roster shape."""
-    rows = players.player_impact(players_with_dates(box, games))
+def roster_measures(impact: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean and max of player impact metrics, minutes and roster shape per ``keys``."""
     metrics = ("efficiency", "usage", "impact", "ts_pct", "defensive")
-    agg = rows.groupBy("team_id", "game_date").agg(
+    agg = impact.groupBy(*keys).agg(
         *[F.avg(m).alias(f"{m}_mean") for m in metrics],
         *[F.max(m).alias(f"{m}_max") for m in metrics],
         F.sum("minutes").alias("min_sum"), F.max("minutes").alias("min_max"))
@@ -75,6 +74,11 @@ def roster_rollup(box: DataFrame, games: DataFrame) -> DataFrame:
     })
 
 
+def roster_rollup(box: DataFrame, games: DataFrame) -> DataFrame:
+    """Per team and date: mean and max of player impact metrics, minutes and roster shape."""
+    return roster_measures(players.player_impact(players_with_dates(box, games)), ["team_id", "game_date"])
+
+
 # ---------------------------------------------------------------- teams
 
 # Team rolling stats under the feature table's names (the team feed's long names).
@@ -294,6 +298,32 @@ def market_movement(pages: DataFrame, book: str = "northstar") -> DataFrame:
     return odds.market_movement(current, opening, book)
 
 
+def closing_line_history(games: DataFrame, quotes: DataFrame, pages: DataFrame, archived: DataFrame,
+                         franchises: DataFrame, book: str = "northstar") -> DataFrame:
+    """One closing home spread and total per played game: the daily pages' values, gaps filled from the archive.
+
+    Each value is filled on its own and carries its source. ``archived`` is the historical odds table.
+    """
+    sides = ["game_date", "home_team_id", "away_team_id"]
+    played = (played_games(games).groupBy("game_id")
+              .agg(F.min_by(F.struct(*sides), F.struct("game_date", "home_team_id", "away_team_id")).alias("g"))
+              .select("game_id", "g.*"))
+    closing = odds.closing_lines(all_fetch_quotes(pages, "full-game")).where(F.col("sportsbook") == book)
+    linked = linked_odds(quotes, franchises, games).where("league_game_id is not null").select("game_id", "league_game_id").distinct()
+    daily = (linked.join(closing, "game_id", "left").groupBy(F.col("league_game_id").alias("game_id"))
+             .agg(F.max_by(F.struct("closing_spread", "closing_total"), "game_id").alias("daily")))
+    names = archive.archive_name_table(franchises).select("name", "team_id")
+    side = lambda s: F.broadcast(names.select(F.col("name").alias(f"{s}_team"), F.col("team_id").alias(f"{s}_team_id")))
+    stored = (archived.join(side("home"), "home_team").join(side("away"), "away_team").groupBy(*sides)
+              .agg(F.min_by(F.struct("close_home_spread", F.expr("nullif(close_total, 0)").alias("close_total")),
+                            F.struct("page_id", "pair_no")).alias("stored")))
+    rows = played.join(daily, "game_id", "left").join(stored, sides, "left")
+    told = lambda d, a: F.when(d.isNotNull(), "daily").when(a.isNotNull(), "archive")
+    spread, total = ((F.col(f"daily.closing_{c}"), F.col(f"stored.{a}")) for c, a in (("spread", "close_home_spread"), ("total", "close_total")))
+    return rows.select("game_id", *sides, F.coalesce(*spread).alias("spread"), told(*spread).alias("spread_source"),
+                       F.coalesce(*total).alias("total"), told(*total).alias("total_source"))
+
+
 # ---------------------------------------------------------------- schedule views
 
 def team_perspective(games: DataFrame) -> DataFrame:
@@ -404,12 +434,15 @@ def composite_scores(team_games: DataFrame, pages: DataFrame, quotes: DataFrame,
     out = (form.join(h2h.select("team_id", "opponent", "h2h_win_pct", "h2h_point_diff"),
                      ["team_id", "opponent"], "left")
            .join(market, "game_id", "left"))
-    return out.select(
-        "game_id", "team_id",
-        (F.col("net_rating_10") * F.col("win_pct_10") * F.col("point_diff_10")).alias("strength"),
-        (F.col("win_pct_5") - F.col("win_pct_10")).alias("momentum"),
-        (F.col("h2h_win_pct") * F.col("h2h_point_diff")).alias("advantage"),
-        (F.col("market_consensus") * (1 - F.abs(F.col("line_movement")))).alias("confidence"))
+    return out.select("game_id", "team_id", *[value.alias(name) for name, value in composites().items()])
+
+
+def composites() -> dict[str, Column]:
+    """Strength, momentum, advantage and confidence of a row of form, head-to-head and market columns."""
+    return {"strength": F.col("net_rating_10") * F.col("win_pct_10") * F.col("point_diff_10"),
+            "momentum": F.col("win_pct_5") - F.col("win_pct_10"),
+            "advantage": F.col("h2h_win_pct") * F.col("h2h_point_diff"),
+            "confidence": F.col("market_consensus") * (1 - F.abs(F.col("line_movement")))}
 
 
 # ---------------------------------------------------------------- model rows

@@ -20,9 +20,9 @@ from hoopline.functions.columns import (
     date_as_written, eastern_time_of_day, normalize_game_id,
 )
 from hoopline.operators import (
-    lineups, model, odds, players, plays, quality, reconcile, shaping, shots, teams,
+    lineups, model, odds, players, plays, quality, ratings, reconcile, shaping, shots, teams,
 )
-from hoopline.plans import features
+from hoopline.plans import features, pregame
 from hoopline.session import checkpoint_dir
 from hoopline.sources import archive, odds_pages
 from hoopline.sources.tables import Catalog, schema_of, table_path
@@ -740,6 +740,44 @@ def feature_health(spark: SparkSession, root: str) -> DataFrame:
     return quality.feature_health(features.team_game_features(c["team_games"], c["lineup_units"]))
 
 
+# ---------------------------------------------------------------- seasons and pre-game tables
+
+def roster_rollup_prior(spark: SparkSession, root: str) -> DataFrame:
+    """Roster strength of each team before a game, from its earlier games of the season."""
+    c = Catalog(spark, root)
+    return pregame.roster_rollup_prior(c["team_games"], _merged(c))
+
+
+def combined_team_features(spark: SparkSession, root: str) -> DataFrame:
+    """One wide pre-game row per team-game: form, roster, rest, records and market columns."""
+    c = Catalog(spark, root)
+    return pregame.combined_team_features(c["team_games"], _merged(c), _pages(c), _latest_quotes(c), c["franchises"],
+                                          _games(c), BOOK)
+
+
+def opponent_adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Season rating of every team in points, adjusted for the strength of its opponents."""
+    return ratings.opponent_adjusted_ratings(Catalog(spark, root)["team_games"])
+
+
+def player_shooting_over_league(spark: SparkSession, root: str) -> DataFrame:
+    """Points each player scored per season above what the league makes from the same spots."""
+    return shots.shooting_over_league(Catalog(spark, root)["shots"])
+
+
+def team_season_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Season table per team: games, wins, box-score totals and hustle totals."""
+    c = Catalog(spark, root)
+    return teams.team_season_totals(c["team_games"], _merged(c))
+
+
+def closing_line_history(spark: SparkSession, root: str) -> DataFrame:
+    """One closing home spread and total per played game, with the source of each."""
+    c = Catalog(spark, root)
+    return features.closing_line_history(_games(c), _latest_quotes(c), _pages(c), archive.build_odds_archive(c["odds_archive"]),
+                                         c["franchises"], BOOK)
+
+
 # ---------------------------------------------------------------- model
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
