@@ -26,7 +26,7 @@ from hoopline.plans import features, pregame
 from hoopline.session import checkpoint_dir
 from hoopline.sources import archive, odds_pages
 from hoopline.sources.tables import Catalog, schema_of, table_path
-from hoopline.streaming import odds_stream
+from hoopline.streaming import odds_stream, scoreboard as live_scores
 
 log = logging.getLogger(__name__)
 
@@ -740,6 +740,16 @@ def feature_health(spark: SparkSession, root: str) -> DataFrame:
     return quality.feature_health(features.team_game_features(c["team_games"], c["lineup_units"]))
 
 
+def stream_live_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Read play-by-play as a stream and return the scoreboard after all of it.
+
+    Each call runs a fresh stream under the session's checkpoint folder.
+    """
+    run = f"{checkpoint_dir(spark)}/scoreboard/{uuid.uuid4().hex}"
+    live_scores.keep_scores(spark, table_path(root, "play_events"), f"{run}/board", f"{run}/checkpoint")
+    return live_scores.scoreboard(spark, f"{run}/board")
+
+
 # ---------------------------------------------------------------- seasons and pre-game tables
 
 def roster_rollup_prior(spark: SparkSession, root: str) -> DataFrame:
