@@ -179,14 +179,6 @@ def _encoder(ranks: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Arr
     return encode
 
 
-def _counter(ranks: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        machine = _machine(ranks)
-        for batch in slices(texts):
-            yield pa.array([len(machine.encode(text.as_py() or "")) for text in batch], pa.int64())
-    return count
-
-
 def _text(tokens: dict[int, bytes], ids: np.ndarray) -> str:
     chunks = (b"".join([tokens[k] for k in ids[at:at + _CHUNK].tolist()]) for at in range(0, len(ids), _CHUNK))
     return "".join(decoded(chunks))
@@ -225,10 +217,6 @@ class ByteBpe:
         """Token ids of the whole text, without special tokens; none for a null or empty text."""
         return F.arrow_udf(_encoder(self._ranks), "array<int>")(text)
 
-    def count(self, text: str | Column) -> Column:
-        """Number of token ids of the whole text; 0 for a null or empty text."""
-        return F.arrow_udf(_counter(self._ranks), "bigint")(text)
-
     def decode(self, ids: str | Column) -> Column:
         """Text of an array of token ids; null for null."""
         return F.arrow_udf(_decoder(self._ranks), "string")(ids)

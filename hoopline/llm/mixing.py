@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.llm.byte_bpe import ByteBpe
-from hoopline.llm.worker import slices
+from hoopline.llm.byte_bpe import PIECES, parse_ranks
+from hoopline.llm.worker import kept, slices
 
 log = logging.getLogger(__name__)
 
@@ -172,6 +173,10 @@ class Mixture:
         return rate
 
 
+_RATES = {"tokens": "bigint", "posteriors": "array<double>", "domain": "string", "target": "double", "reached": "double",
+          "rate": "double", "copies": "int"}
+
+
 def _rater(mixture: Broadcast) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = mixture.value
@@ -217,8 +222,11 @@ def mixture_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     ``domain`` (the likeliest), that domain's ``target`` and the share ``reached``, ``rate`` and ``copies``. The column ``tokens`` says how long
     each document of ``docs`` is; without one, words are counted. Domains without a target get none;
     targets are scaled to add up to 1. A null or empty text has no tokens; its rate follows
-    from the prior. Repeated rows have equal rates. Other columns are not read.
+    from the prior. Repeated rows have equal rates. Other columns are not read. An empty
+    table gives an empty result.
     """
+    if docs.isEmpty():
+        return docs.select(F.col(id_col).alias("doc_id"), *[F.lit(None).cast(kind).alias(name) for name, kind in _RATES.items()])
     mixture, rows = _fit(docs, labelled, targets, id_col, text_col, least, most, tokens)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     return (rows.withColumn("domain", F.element_at(F.lit(list(mixture.model.domains)), likeliest))
@@ -235,6 +243,8 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     Every document stays at least once, so nothing is lost; the columns are those of
     ``docs``. ``tokens`` is as in ``mixture_rates``. Rates follow from the text alone, so texts are weighed where they are read.
     """
+    if docs.isEmpty():
+        return docs
     mixture, _ = _fit(docs, labelled, targets, "doc_id", "text", 1.0, most, tokens)
     rate = F.arrow_udf(_rater(docs.sparkSession.sparkContext.broadcast(mixture)), "double")("text")
     times = copies(rate, docs.doc_id)
@@ -254,13 +264,21 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
     some = [labels.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(4 * FIT_DOCS)
             for k in (0, 1)]
     rated = some[0].union(some[1]).select(F.col("doc_id").alias("id"), "quality")
-    return (docs.join(F.broadcast(rated), F.col("doc_id") == F.col("id"))
+    return (docs.select("doc_id", "text", "lang").join(F.broadcast(rated), F.col("doc_id") == F.col("id"))
             .select("text", F.when(F.col("quality") == 0, "low quality").otherwise(F.col("lang")).alias("domain")))
 
 
 def token_lengths(spark: SparkSession, text: str | Column = "text") -> Column:
-    """Tokens of each whole text under the multilingual byte-level vocabulary."""
-    return ByteBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).count(text)
+    """Tokens of each whole text under the multilingual byte-level vocabulary; 0 for a null text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = spark.sparkContext.broadcast(f.read())
+
+    def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = kept(("token lengths", hash(ranks.value)), lambda: tiktoken.Encoding(
+            "lengths", pat_str=PIECES, mergeable_ranks=parse_ranks(ranks.value), special_tokens={}))
+        for batch in texts:
+            yield pa.array([len(encoding.encode_ordinary(t.as_py() or "")) for t in batch], pa.int64())
+    return F.arrow_udf(count, "bigint")(text)
 
 
 def language_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopline.llm.components import connected_components
+from hoopline.llm.lookup import may_be_in
 from hoopline.llm.words import shingle_set
 from hoopline.llm.worker import slices
 
@@ -40,8 +41,6 @@ COMMON = 48
 #: Least estimate kept, in shared values of the union's 64: true pairs reach it but for
 #: about one in ten million, as 64 draws at 0.75 average 48 with a deviation of 3.5.
 LEAST_SHARED = 30
-#: Up to so many (id, node) rows, some tens of MB, go to the texts by broadcast; more are joined by a shuffle.
-BROADCAST_ROWS = 500_000
 BLOCK_ROWS = 1000
 BLOCK_VALUES = 8
 
@@ -132,19 +131,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _links_in_blocks(values: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links along long lists, each cut into blocks of which every two meet in one task.
+def _links_in_blocks(values: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links along long lists of nodes whose values are common throughout, compared block by block.
 
     A node takes part in the lists of its ``BLOCK_VALUES`` smallest values: two sets with a
-    similarity of 0.75 share none of those with a probability of 0.25 ** BLOCK_VALUES.
+    similarity of 0.75 share none of those with a probability of 0.25 ** BLOCK_VALUES. Most
+    of a list is one component by now. Only the others of the list are compared, among
+    themselves and with that component, so a family that hangs together costs nothing more.
     """
-    firsts = (values.groupBy("node").agg(F.slice(F.array_sort(F.collect_list("value")), 1, BLOCK_VALUES).alias("v"))
-              .select("node", F.explode("v").alias("value")))
-    blocks = firsts.groupBy("value").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (firsts.join(blocks, "value")
-             .select("node", "value", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("node", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    common = F.col("lists") > COMMON
+    firsts = (values.groupBy("node")
+              .agg(F.count_if(common).alias("common"), F.first("size").alias("size"),
+                   F.slice(F.array_sort(F.collect_list(F.when(common, F.col("value")))), 1, BLOCK_VALUES).alias("v"))
+              .where(F.col("common") > F.least(F.lit(SKETCH), "size") * 0.6)
+              .join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.explode("v").alias("value")))
+    main = (firsts.groupBy("value", "component").agg(F.count("*").alias("n"))
+            .groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
+            .where("most < all")
+            .select("value", "main", F.expr("int(ceil((all - most) / {0}))".format(BLOCK_ROWS)).alias("open_blocks"),
+                    F.expr("int(ceil(all / {0}))".format(BLOCK_ROWS)).alias("blocks")))
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    others = lambda n, block: F.transform(F.sequence(F.lit(0), F.col(n) - 1), block)
+    as_listed = others("open_blocks", lambda i: F.struct(i.alias("i"), own("blocks").alias("j")))
+    as_open = F.when(F.col("component") != F.col("main"), others("blocks", lambda j: F.struct(own("open_blocks").alias("i"), j.alias("j"))))
+    places = F.array_distinct(F.concat(as_listed, F.coalesce(as_open, F.array().cast("array<struct<i:int,j:int>>"))))
+    dealt = firsts.join(main, "value").select("node", "value", F.explode(places).alias("b")).select("node", "value", "b.i", "b.j")
     return dealt.join(sets, "node").groupBy("value", "i", "j").applyInPandas(_block_links, "a binary, b binary")
 
 
@@ -186,8 +197,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    scan = (texts.select("doc_id", F.arrow_udf(_sketch, _SKETCH_TYPE)("text").alias("s"))
-            .select("doc_id", "s.size", "s.node", "s.sketch").checkpoint())
+    scan = (texts.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.arrow_udf(_sketch, _SKETCH_TYPE)("text").alias("s"))
+            .select("doc_id", "row", "s.size", "s.node", "s.sketch").checkpoint())
     groups = _components(texts, scan)
     labels = (scan.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
               .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -204,20 +215,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _components(texts: DataFrame, scan: DataFrame) -> DataFrame:
     """(node, component) over the confirmed links between different shingle sets."""
     nodes = (scan.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
-                  F.first("sketch").alias("sketch")).checkpoint())
+             .agg(F.min("row").alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch")).checkpoint())
     values = _kept_values(nodes, SHALLOW)
-    # Texts are read again only where a kept value is shared, one for each node.
-    members = nodes.join(values.select("node").distinct(), "node", "left_semi").select("doc_id", "node")
-    members = members.checkpoint()
-    if members.count() <= BROADCAST_ROWS:
-        members = F.broadcast(members)
-    sets = (texts.join(members, texts.doc_id.eqNullSafe(members.doc_id))
-            .select("node", F.arrow_udf(_full_set, _SET_TYPE)("text").alias("s"))
-            .where(F.col("node") == F.col("s.node")).select("node", "s.shingles"))
-    # Kept by node, so that the joins below move pairs only.
+    # Texts are read again only where a kept value is shared, one for each node. The few others that
+    # pass share no value with any.
+    members = nodes.join(values.select("node").distinct(), "node", "left_semi").select("row")
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = sets.repartition(partitions, "node").persist(StorageLevel.DISK_ONLY)
+    # Kept by node, so that the joins below move pairs only. Repeated rows count once.
+    sets = (texts.select("text", F.xxhash64("doc_id", "text").alias("row")).where(may_be_in(members, "row"))
+            .select(F.arrow_udf(_full_set, _SET_TYPE)("text").alias("s")).select("s.node", "s.shingles")
+            .where("node is not null").repartition(partitions, "node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY))
     sketches = sets.select("node", F.slice("shingles", 1, SKETCH).alias("sketch"))
 
     found = _confirmed(_likely(_leaders(values), sketches), sets).checkpoint()
@@ -229,9 +236,9 @@ def _components(texts: DataFrame, scan: DataFrame) -> DataFrame:
                         .select("node", F.size("shingles").cast("long").alias("size"),
                                 F.slice("shingles", 1, SKETCH).alias("sketch")), SKETCH)
     pairs = pairs.union(_open_pairs(deep.where(F.col("lists") <= COMMON), groups))
-    alike = deep.where(F.col("lists") > COMMON).join(_mostly_common(deep, SKETCH, 0.6), "node", "left_semi")
-    more = _confirmed(_likely(pairs, sketches), sets)
-    groups = connected_components(found.union(more).union(_links_in_blocks(alike, sets)))
+    found = found.union(_confirmed(_likely(pairs, sketches), sets)).checkpoint()
+    groups = connected_components(found).checkpoint()
+    groups = connected_components(found.union(_links_in_blocks(deep, groups, sets)))
     sets.unpersist()
     return groups
 

@@ -160,7 +160,8 @@ def fit_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> Da
     """
     rated = labels.where("toxic in (0, 1)").select(F.col(id_col).alias("id"), "toxic")
     some = [rated.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(FIT_DOCS) for k in (0, 1)]
-    return (docs.join(F.broadcast(some[0].union(some[1])), F.col(id_col) == F.col("id"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), "text")
+    return (texts.join(F.broadcast(some[0].union(some[1])), F.col("doc_id") == F.col("id"))
             .where(F.length("text") <= FIT_CHARS).groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
