@@ -43,6 +43,7 @@ COMMON = 48
 LEAST_SHARED = 30
 BLOCK_ROWS = 1000
 BLOCK_VALUES = 8
+FIRST_VALUES = 2
 
 _SKETCH_TYPE = "struct<size:bigint,node:binary,sketch:array<bigint>>"
 _SET_TYPE = "struct<node:binary,shingles:array<bigint>>"
@@ -131,18 +132,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _links_in_blocks(values: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_in_blocks(values: DataFrame, groups: DataFrame, sets: DataFrame, first: int, n: int) -> DataFrame:
     """Links along long lists of nodes whose values are common throughout, compared block by block.
 
-    A node takes part in the lists of its ``BLOCK_VALUES`` smallest values: two sets with a
-    similarity of 0.75 share none of those with a probability of 0.25 ** BLOCK_VALUES. Most
+    A node takes part in the lists of its ``n`` smallest values from the ``first`` on. In all
+    these are ``BLOCK_VALUES``: two sets with a similarity of 0.75 share none of those with a
+    probability of 0.25 ** BLOCK_VALUES. Most
     of a list is one component by now. Only the others of the list are compared, among
     themselves and with that component, so a family that hangs together costs nothing more.
     """
     common = F.col("lists") > COMMON
     firsts = (values.groupBy("node")
               .agg(F.count_if(common).alias("common"), F.first("size").alias("size"),
-                   F.slice(F.array_sort(F.collect_list(F.when(common, F.col("value")))), 1, BLOCK_VALUES).alias("v"))
+                   F.slice(F.array_sort(F.collect_list(F.when(common, F.col("value")))), first, n).alias("v"))
               .where(F.col("common") > F.least(F.lit(SKETCH), "size") * 0.6)
               .join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.explode("v").alias("value")))
     main = (firsts.groupBy("value", "component").agg(F.count("*").alias("n"))
@@ -237,8 +239,11 @@ def _components(texts: DataFrame, scan: DataFrame) -> DataFrame:
                                 F.slice("shingles", 1, SKETCH).alias("sketch")), SKETCH)
     pairs = pairs.union(_open_pairs(deep.where(F.col("lists") <= COMMON), groups))
     found = found.union(_confirmed(_likely(pairs, sketches), sets)).checkpoint()
-    groups = connected_components(found).checkpoint()
-    groups = connected_components(found.union(_links_in_blocks(deep, groups, sets)))
+    # Families mostly hang together after the first lists; the other lists then have little left open.
+    for first, n in ((1, FIRST_VALUES), (1 + FIRST_VALUES, BLOCK_VALUES - FIRST_VALUES)):
+        links = _links_in_blocks(deep, connected_components(found), sets, first, n)
+        found = found.union(links).checkpoint()
+    groups = connected_components(found)
     sets.unpersist()
     return groups
 
