@@ -150,13 +150,15 @@ def _links_in_blocks(values: DataFrame, groups: DataFrame, sets: DataFrame, firs
     main = (firsts.groupBy("value", "component").agg(F.count("*").alias("n"))
             .groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
             .where("most < all")
-            .select("value", "main", F.expr("int(ceil((all - most) / {0}))".format(BLOCK_ROWS)).alias("open_blocks"),
-                    F.expr("int(ceil(all / {0}))".format(BLOCK_ROWS)).alias("blocks")))
+            .select("value", "main", F.ceil((F.col("all") - F.col("most")) / BLOCK_ROWS).cast("int").alias("open"),
+                    F.ceil(F.col("most") / BLOCK_ROWS).cast("int").alias("settled")))
+    # Every two blocks of open nodes meet, and every open block with every settled one.
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    others = lambda n, block: F.transform(F.sequence(F.lit(0), F.col(n) - 1), block)
-    as_listed = others("open_blocks", lambda i: F.struct(i.alias("i"), own("blocks").alias("j")))
-    as_open = F.when(F.col("component") != F.col("main"), others("blocks", lambda j: F.struct(own("open_blocks").alias("i"), j.alias("j"))))
-    places = F.array_distinct(F.concat(as_listed, F.coalesce(as_open, F.array().cast("array<struct<i:int,j:int>>"))))
+    with_each = lambda n, place: F.transform(F.sequence(F.lit(0), F.col(n) - 1), lambda k: F.struct(*[
+        block.alias(name) for name, block in zip("ij", place(k))]))
+    places = F.when(F.col("component") == F.col("main"), with_each("open", lambda k: (k, F.col("open") + own("settled")))).otherwise(
+        F.concat(with_each("open", lambda k: (F.least(k, own("open")), F.greatest(k, own("open")))),
+                 with_each("settled", lambda k: (own("open"), F.col("open") + k))))
     dealt = firsts.join(main, "value").select("node", "value", F.explode(places).alias("b")).select("node", "value", "b.i", "b.j")
     return dealt.join(sets, "node").groupBy("value", "i", "j").applyInPandas(_block_links, "a binary, b binary")
 
