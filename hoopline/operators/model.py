@@ -83,11 +83,10 @@ def standardize_features(rows: DataFrame) -> DataFrame:
 
 
 # Boosting settings of the total model: rounds, shrinkage, tree depth, rows per
-# leaf, row and feature sampling, seed, and rounds without validation gain
-# before stopping.
+# leaf, row and feature sampling, seed, rounds without validation gain before
+# stopping, and the share of games that measures the gain.
 BOOST_PARAMS = dict(rounds=200, learning_rate=0.05, max_depth=8, min_rows_per_leaf=3,
-                    row_sample=0.8, feature_sample=0.8, seed=42, patience=20, tolerance=0.01,
-                    validation_share=0.2)
+                    row_sample=0.8, feature_sample=0.8, seed=42, patience=20, validation_share=0.2)
 
 
 class TotalModel:
@@ -169,12 +168,12 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
     ``min_rows_per_leaf`` rows per leaf) to the current residuals of the
     training rows; predictions of every row then move by ``learning_rate``
     times that tree. A fifth of the training games is held back as the
-    validation slice: boosting stops once its error has not improved by
-    ``tolerance`` for ``patience`` rounds, and the best prefix of trees is kept
-    when its validation gain over the training mean is clear (two standard
-    errors of the per-row gain); otherwise the model is the mean. Test rows are
-    never seen while fitting. Lineage is cut with ``checkpoint()`` in the
-    session's checkpoint folder every few rounds.
+    validation slice: boosting stops once its error has not fallen for
+    ``patience`` rounds. The trees up to its lowest error are kept if their gain
+    over the training mean is clear (two standard errors); otherwise the model
+    is the mean, since chance gains on few games make new predictions worse.
+    Test rows are never seen while fitting. Lineage is cut with ``checkpoint()``
+    in the session's checkpoint folder every few rounds.
     """
     from pyspark.ml.regression import RandomForestRegressor
 
@@ -201,7 +200,7 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
     first = state.filter("is_validation").select(
         F.avg((F.col("label") - F.col("pred")) ** 2)).first()[0]
     best_err, best_k, since = (math.inf if first is None else first), 0, 0
-    trees, gains = [], []
+    trees = []
     for m in range(p["rounds"]):
         fit_rows = state.filter(~F.col("is_validation")).withColumn(
             "resid", F.col("label") - F.col("pred"))
@@ -215,24 +214,18 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
         state = tree.transform(state).withColumn(
             "pred", F.col("pred") + p["learning_rate"] * F.col("_t")).drop("_t")
         state = state.checkpoint() if (m + 1) % 10 == 0 else state.persist()
-        gain = (F.col("label") - F.lit(base)) ** 2 - (F.col("label") - F.col("pred")) ** 2
-        check = state.filter("is_validation").select(
-            F.avg((F.col("label") - F.col("pred")) ** 2).alias("err"), F.avg(gain).alias("g"),
-            F.stddev_samp(gain).alias("sd"), F.count("*").alias("n")).first()
+        error = (F.col("label") - F.col("pred")) ** 2
+        gain = (F.col("label") - F.lit(base)) ** 2 - error
+        err, *gained = state.filter("is_validation").select(
+            F.avg(error), F.avg(gain), F.stddev_samp(gain), F.count("*")).first()
         previous.unpersist()
-        err = math.inf if check["err"] is None else check["err"]
-        gains.append(check)
-        # A round gains only when it beats the best error by the tolerance,
-        # relative above an error of 0.01 and absolute below (MLlib's rule).
-        if best_err - err > p["tolerance"] * max(err, 0.01):
-            best_err, best_k, since = err, m + 1, 0
+        if err is not None and err < best_err:
+            best_err, best_k, since, best_gain = err, m + 1, 0, gained
         else:
             since += 1
             if since >= p["patience"]:
                 break
-    if best_k and not _clear_gain(gains[best_k - 1]):
-        best_k = 0
-    model.trees = trees[:best_k]
+    model.trees = trees[:best_k] if best_k and _is_clear(*best_gain) else []
     log.info("trained total model: %d features, %d of %d trees kept, params %s",
              len(features), len(model.trees), len(trees), p)
     if model_dir:
@@ -240,17 +233,9 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
     return model
 
 
-def _clear_gain(check, z: float = 2.0) -> bool:
-    """True when the mean per-row gain over the tree-less model exceeds ``z`` standard errors.
-
-    On a small validation slice a lower error can be chance; trees are kept
-    only when their gain over predicting the training mean is clear.
-    """
-    g, sd, n = check["g"], check["sd"], check["n"]
-    if g is None or not n or n < 2:
-        return False
-    se = (sd or 0.0) / math.sqrt(n)
-    return g > z * se
+def _is_clear(mean: float, deviation: float | None, n: int, errors: float = 2.0) -> bool:
+    """Whether a mean gain over ``n`` rows exceeds so many of its standard errors."""
+    return n > 1 and mean > errors * (deviation or 0.0) / math.sqrt(n)
 
 
 def predict_totals(model: TotalModel | None, rows: DataFrame) -> DataFrame:

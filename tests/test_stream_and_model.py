@@ -15,6 +15,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from hoopline.operators import model
 from hoopline.plans import jobs
 from hoopline.sources import odds_pages
 from hoopline.sources.tables import read_table, schema_of
@@ -107,6 +108,19 @@ def test_model_beats_the_mean_and_scores_every_row(spark, sf001):
     assert max(r.cumulative for r in tiers) == pytest.approx(1.0)
 
 
+def test_model_learns_a_planted_signal(spark):
+    """Made-up rows whose label follows one feature: a model without trees can't come close."""
+    rows = spark.range(1200).select(
+        F.format_string("g%05d", F.floor(F.col("id") / 2)).alias("game_id"), F.col("id").alias("team_id"),
+        F.rand(3).alias("told"), F.rand(4).alias("noise"))
+    rows = rows.withColumn("label", 200 + 40 * F.col("told") + F.col("noise"))
+    rows = model.train_test_split(rows.drop("team_id").withColumn("team_id", F.lit("x"))).checkpoint()
+    fitted = model.train_total_model(rows, params={"rounds": 25, "max_depth": 4})
+    mae = {r.metric: r for r in model.evaluate(fitted, rows).collect()}["mae"]
+    assert fitted.trees and mae.value < 0.5 * mae.baseline
+    assert max(zip(fitted.feature_importances, fitted.features))[1] == "told"
+
+
 def test_split_keeps_games_together(spark, sf001):
     split = jobs.train_test_split(spark, sf001)
     per_game = split.groupBy("game_id").agg(F.count_distinct("is_train").alias("n"))
