@@ -201,7 +201,9 @@ def train_total_model(rows: DataFrame, model_dir: str | None = None,
         F.avg((F.col("label") - F.col("pred")) ** 2)).first()[0]
     best_err, best_k, since = (math.inf if first is None else first), 0, 0
     trees = []
-    for m in range(p["rounds"]):
+    # Without a game to fit or one to measure the gain, the mean is all that can be learned.
+    sides = state.select("is_validation").distinct().count()
+    for m in range(p["rounds"] if sides == 2 else 0):
         fit_rows = state.filter(~F.col("is_validation")).withColumn(
             "resid", F.col("label") - F.col("pred"))
         tree = RandomForestRegressor(

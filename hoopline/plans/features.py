@@ -252,6 +252,15 @@ def league_lines(quotes: DataFrame, franchises: DataFrame, games: DataFrame,
                            ["spread_home", "total", "moneyline_home", "moneyline_away"])
 
 
+def latest_totals(quotes: DataFrame, franchises: DataFrame, games: DataFrame, book: str = "northstar") -> DataFrame:
+    """The book's total per league game; of several, that of the largest provider id."""
+    linked = linked_odds(quotes, franchises, games).where("league_game_id is not null")
+    lines = daily_odds(quotes, book).where("total is not null").select("game_id", "game_date", "total")
+    return (linked.select("game_id", "game_date", "league_game_id").join(lines, ["game_id", "game_date"])
+            .groupBy(F.col("league_game_id").alias("game_id"))
+            .agg(F.max_by("total", F.struct("game_id", "game_date")).alias("book_total")))
+
+
 def played_games(games: DataFrame) -> DataFrame:
     """Games with both scores present and not both 0."""
     g = games.filter(~(F.col("home_score").eqNullSafe(0) & F.col("away_score").eqNullSafe(0)))

@@ -20,7 +20,7 @@ from hoopline.functions.columns import (
     date_as_written, eastern_time_of_day, normalize_game_id,
 )
 from hoopline.operators import (
-    lineups, model, odds, players, plays, quality, ratings, reconcile, shaping, shots, teams,
+    backtest, lineups, model, odds, players, plays, quality, ratings, reconcile, shaping, shots, teams,
 )
 from hoopline.plans import features, pregame
 from hoopline.session import checkpoint_dir
@@ -841,6 +841,15 @@ def train_total_model(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def backtest_total_model(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the total model in each season, trained on earlier seasons only, beside the book's total."""
+    c = Catalog(spark, root)
+    rows = features.training_table(c["team_games"], c["lineup_units"], _games(c), _latest_quotes(c), c["franchises"], BOOK)
+    totals = features.latest_totals(_latest_quotes(c), c["franchises"], _games(c), BOOK)
+    return backtest.season_report(backtest.season_predictions(
+        rows, totals, f"{checkpoint_dir(spark)}/backtest/{uuid.uuid4().hex}"))
+
+
 def predict_totals(spark: SparkSession, root: str) -> DataFrame:
     """Score the model rows with the trained total model."""
     fitted, rows = trained_model(spark, root)

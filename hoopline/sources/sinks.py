@@ -1,4 +1,4 @@
-"""Writers for the result tables, and a reader for folders of CSV files with mixed headers.
+"""Writers for the result tables.
 
 Writes are whole-table overwrites of deterministic results, so a rerun over the
 same inputs leaves the same table; appends keep rows already there.
@@ -92,30 +92,3 @@ def append_new_rows(spark: SparkSession, master_path: str, new: DataFrame,
     fresh = fresh.select(*new.columns).persist()
     fresh.write.mode("append").parquet(master_path)
     return fresh
-
-
-def read_csv_folder(spark: SparkSession, folder: str, schema_by_header=None) -> DataFrame:
-    """Every CSV under ``folder`` as one table, columns matched by name across files.
-
-    A plain scan binds columns by position, so files whose headers differ would
-    swap values. The first line of each file is read (a distributed whole-file
-    read of small files), files are grouped by header, each group is scanned with
-    its own header, and the groups are unioned by name with absent columns null.
-    Only the distinct headers and their file lists reach the driver.
-    """
-    heads = (spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"),
-                     F.substring_index("value", "\n", 1).alias("header"))
-             .groupBy("header").agg(F.collect_list("path").alias("paths")).collect())
-    parts = []
-    for row in heads:
-        reader = spark.read.option("header", True).option("escape", '"')
-        if schema_by_header and row.header in schema_by_header:
-            reader = reader.schema(schema_by_header[row.header])
-        parts.append(reader.csv(row.paths))
-    if not parts:
-        return spark.createDataFrame([], "value STRING")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out

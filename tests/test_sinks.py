@@ -1,4 +1,4 @@
-"""Writers and readers: the feature-set run, idempotent appends and mixed-header CSV folders."""
+"""Writers: the feature-set run and idempotent appends."""
 
 from __future__ import annotations
 
@@ -32,17 +32,6 @@ def test_append_keeps_existing_rows(spark):
     assert got == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_csv_folder_with_mixed_headers(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    with open(f"{folder}/a.csv", "w") as f:
-        f.write("game_id,pts,ast\n0022400001,100,20\n")
-    with open(f"{folder}/b.csv", "w") as f:
-        f.write("ast,game_id\n25,0022400002\n")
-    df = sinks.read_csv_folder(spark, folder)
-    got = sorted((r.game_id, r.pts, r.ast) for r in df.collect())
-    assert got == [("0022400001", "100", "20"), ("0022400002", None, "25")]
-
-
 def test_append_matches_null_key_parts(spark, tmp_path):
     path = str(tmp_path / "master")
     rows = spark.createDataFrame([(1, None, "x"), (1, 2, "y")], "a int, b int, v string")
