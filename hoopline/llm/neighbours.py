@@ -155,14 +155,17 @@ def _nearest(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         if len(rows) and len(queries):
             ids, x = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(np.float64)
             norms = (x * x).sum(axis=1)
+            # Among so many rows are k with ids of their own.
+            enough = min(k + len(ids) - len(np.unique(ids)), len(ids))
             for query, vector in zip(queries["query_id"], queries["vector"]):
                 q = np.asarray(vector, dtype=np.float64)
                 rough = norms - 2 * (x @ q)
                 rough[ids == query] = np.inf
-                last = np.partition(rough, min(k, len(rough)) - 1)[min(k, len(rough)) - 1]
+                last = np.partition(rough, enough - 1)[enough - 1]
                 near = np.flatnonzero((rough <= last + 1e-9 * (1 + abs(last))) & np.isfinite(rough))
                 score = np.sqrt(((x[near] - q) ** 2).sum(axis=1))
-                best = np.lexsort((ids[near], score))[:k]
+                best = np.lexsort((ids[near], score))
+                best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])[:k]]
                 found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
     return run
@@ -175,7 +178,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     Returns (query_id, rank, vec_id, score), nearest first, ties to the smaller id; a query's own
     id is no candidate. Vectors that are null, zero, of another length than the most common one or
     hold null, infinite or undefined components take no part, as rows without an id. Rows that repeat an id
-    count once. Of equal vectors only the ``k + 1`` smallest ids can be among anyone's nearest, so
+    count once, with the nearest of their vectors. Of equal vectors only the ``k + 1`` smallest ids can be among anyone's nearest, so
     only those are searched. Other columns are not read.
     """
     spark = vectors.sparkSession
@@ -188,8 +191,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows, asked = (df.where(F.size("vector") == common.dims) for df in (rows, asked))
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    rows = rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+    equal = Window.partitionBy("vector").orderBy("id")
+    rows = (rows.withColumns({"place": F.dense_rank().over(equal), "before": F.lag("id").over(equal)})
+            .where((F.col("place") <= k + 1) & ~F.col("id").eqNullSafe(F.col("before"))).drop("place", "before"))
 
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("vector").toArrow()["vector"]
     curves = _fit_curves(_matrix(sample.combine_chunks()))

@@ -68,8 +68,9 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], size: Column, key: list
     """
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
     order = F.pmod(F.xxhash64(*key), F.lit(1 << _HASH_BITS))
-    rows = docs.select(*kept, F.array(*dimensions).alias("_bins"), size.cast("long").alias("_bytes"),
-                       order.alias("_order")).checkpoint()
+    # The caller's columns stay packed, so none of them meets a name used here.
+    rows = docs.select(F.struct(*kept).alias("_row"), F.struct(*key).alias("_key"), F.array(*dimensions).alias("_bins"),
+                       size.cast("long").alias("_bytes"), order.alias("_order")).checkpoint()
     if shards is None:
         shards = max(1, math.ceil((rows.agg(F.sum("_bytes")).first()[0] or 0) / target_bytes))
     rows = rows.withColumn("_leaf", F.lit(0))
@@ -102,19 +103,19 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], size: Column, key: list
                 .drop("dimension", "cut", "end", "half"))
         for leaf, _, _, _, half in halves:
             leaves[leaf], leaves[leaf + half] = half, leaves[leaf] - half
-    return _with_slots(rows.withColumnRenamed("_leaf", "shard"), kept, key)
+    return _with_slots(rows.withColumnRenamed("_leaf", "shard"))
 
 
-def _with_slots(rows: DataFrame, kept: list[str], key: list[Column]) -> DataFrame:
+def _with_slots(rows: DataFrame) -> DataFrame:
     group = F.shiftright("_order", _HASH_BITS - int(math.log2(GROUPS))).cast("int")
     rows = rows.withColumn("_group", group)
     before = Window.partitionBy("shard").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     # At most shards x GROUPS rows, whatever the number of documents.
     starts = (rows.groupBy("shard", "_group").agg(F.count("*").alias("n"))
               .select("shard", "_group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
-    within = F.row_number().over(Window.partitionBy("shard", "_group").orderBy("_order", *key, "_bytes"))
+    within = F.row_number().over(Window.partitionBy("shard", "_group").orderBy("_order", "_key", "_bytes"))
     return (rows.withColumn("_within", within).join(F.broadcast(starts), ["shard", "_group"])
-            .select(*kept, "shard", (F.col("start") + F.col("_within") - 1).alias("slot")))
+            .select("_row.*", "shard", (F.col("start") + F.col("_within") - 1).alias("slot")))
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:

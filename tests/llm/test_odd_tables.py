@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hoopline.llm import collocations, mixing, near_duplicates, passages, repetitions
+from hoopline.llm import collocations, mixing, near_duplicates, neighbours, passages, repetitions, sharding
 
 # Invented texts; the credential is made up for the test.
 TEXTS = ["a quiet house by the sea with a garden", "una casa tranquila cerca del mar", "you are a stupid horrible idiot",
@@ -50,3 +50,23 @@ def test_odd_rows(spark, tmp_path, name):
 
 def test_collocations_beside_clashing_names(spark):
     assert [r.phrase for r in collocations.collocations(odd_documents(spark)).collect()] == ["word word word"]
+
+
+def test_shards_beside_clashing_names(spark):
+    docs = odd_documents(spark).withColumns({c: F.lit(c) for c in ("leaf", "dimension", "cut", "half", "wanted", "place")})
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
+    run = lambda rows: sharding.kd_shards(rows, [sharding.name_bin(F.col("lang")), sharding.size_bin(size)], size,
+                                          [F.col("text"), F.col("doc_id")], 3)
+    got = run(docs)
+    assert got.columns == docs.columns + ["shard", "slot"] and got.drop("shard", "slot").exceptAll(docs).isEmpty()
+    assert got.count() == docs.count() and {r.end for r in got.collect()} == {"end"}
+    assert run(docs.where("false")).collect() == []
+
+
+def test_repeated_ids_leave_room_for_other_neighbours(spark):
+    """One id stands many times near the query, with one vector and with several."""
+    rows = [(k, [1.0 + k, 0.0]) for k in range(15)] + [(1, [2.0, 0.0])] * 12 + [(2, [3.0, k / 100]) for k in range(12)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumns({c: F.lit(c) for c in CLASHING})
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0"), 10).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(k, float(k)) for k in range(1, 11)]
+    assert neighbours.nearest_neighbours(vectors.where("false"), vectors, 10).collect() == []
