@@ -247,3 +247,45 @@ def settle_away_view(games: DataFrame) -> DataFrame:
         cmp(F.col("home_score") + F.col("away_score"), F.col("closing_total")).alias("over_under"),
         p_away.alias("p_away"),
         (p_away - flag(d > 0)).alias("prediction_error"))
+
+
+def settle_period_bets(quotes: DataFrame, linked: DataFrame, scores: DataFrame) -> DataFrame:
+    """Half and quarter bets settled by the points of that part: 1, 0 or -1 for the home side or the over.
+
+    ``linked`` gives the league game of each odds game and date, ``scores`` the points per part.
+    """
+    games = linked.where("league_game_id is not null").select("game_id", F.col("game_date").alias("page_date"), "league_game_id")
+    rows = (quotes.join(games, ["game_id", "page_date"])
+            .join(scores.withColumnRenamed("game_id", "league_game_id"), ["league_game_id", "period"]))
+    home, away, line = F.col("home_points"), F.col("away_points"), F.col("home_line")
+    margin = (F.when(F.col("market") == "pointspread", home + line - away)
+              .when(F.col("market") == "totals", home + away - line).otherwise(home - away))
+    return rows.select("page_date", "period", "market", "game_id", "sportsbook", "league_game_id", line.alias("line"),
+                       "home_points", "away_points", F.signum(margin).cast("int").alias("result"))
+
+
+def value_bets(quotes: DataFrame) -> DataFrame:
+    """Each quoted side against what the other books' prices for the same bet imply.
+
+    ``fair_prob`` averages the other books' chances of the side, freed of their margin, and
+    ``edge`` is the expected gain on a stake of 1 at this book's price. The other books are the
+    rows before and after in the bet's order by book, so a book's own price never enters.
+    """
+    home, away = american_prob("home_odds"), american_prob("away_odds")
+    total = F.col("market") == "totals"
+    side = lambda name, over, price, chance: F.struct(
+        F.when(total, over).otherwise(name).alias("side"), F.col(price).alias("odds"), (chance / (home + away)).alias("fair"))
+    rows = quotes.where("home_odds <> 0 and away_odds <> 0").select(
+        "page_date", "period", "market", "game_id", "sportsbook", F.col("home_line").alias("line"),
+        F.inline(F.array(side("home", "over", "home_odds", home), side("away", "under", "away_odds", away))))
+    odds = F.col("odds")
+    rows = rows.withColumn("payout", F.when(odds > 0, 1 + odds / 100).otherwise(1 - 100 / odds))
+    bet = Window.partitionBy("page_date", "period", "market", "game_id", "line", "side").orderBy("sportsbook")
+    others = (bet.rowsBetween(Window.unboundedPreceding, -1), bet.rowsBetween(1, Window.unboundedFollowing))
+    count, fair = (sum(F.coalesce(f.over(w), F.lit(0)) for w in others) for f in (F.count("*"), F.sum("fair")))
+    most = F.greatest(*[F.max("payout").over(w) for w in others])
+    rows = rows.withColumns({"n_peers": count.cast("bigint"), "_fair": fair, "_most": most})
+    rows = rows.withColumn("fair_prob", F.when(F.col("n_peers") > 0, F.try_divide("_fair", "n_peers")))
+    return rows.select("page_date", "period", "market", "game_id", "sportsbook", "side", "line", "odds", "n_peers", "fair_prob",
+                       "payout", (F.col("fair_prob") * F.col("payout") - 1).alias("edge"),
+                       F.coalesce(F.col("payout") >= F.col("_most"), F.lit(True)).alias("best_price"))

@@ -185,6 +185,19 @@ def american_implied_prob(spark: SparkSession, root: str) -> DataFrame:
                       "overround")
 
 
+def value_bets(spark: SparkSession, root: str) -> DataFrame:
+    """Every quoted price beside what the other books' prices for the same bet imply."""
+    return odds.value_bets(odds_pages.flatten_odds_quotes(_pages(Catalog(spark, root))))
+
+
+def settle_period_bets(spark: SparkSession, root: str) -> DataFrame:
+    """Every quoted half and quarter bet settled with the points of that part of the game."""
+    c = Catalog(spark, root)
+    linked = features.linked_odds(_latest_quotes(c), c["franchises"], _games(c))
+    quotes = odds_pages.flatten_odds_quotes(_pages(c).where(F.col("period") != PERIOD))
+    return odds.settle_period_bets(quotes, linked, plays.part_scores(c["play_events"]))
+
+
 def closing_lines(spark: SparkSession, root: str) -> DataFrame:
     """Opening and closing home spread and total per game and book over every fetch."""
     return odds.closing_lines(features.all_fetch_quotes(_pages(Catalog(spark, root)),
@@ -611,6 +624,11 @@ def latest_play_events(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.latest_play_events(Catalog(spark, root)["play_events"])
 
 
+def possession_log(spark: SparkSession, root: str) -> DataFrame:
+    """Play-by-play split into possessions with their shots, turnovers and points."""
+    return plays.possession_log(Catalog(spark, root)["play_events"])
+
+
 def lead_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per game, events whose leading side differs from the previous event's."""
     return plays.lead_changes(reconcile.latest_play_events(Catalog(spark, root)["play_events"]))

@@ -117,6 +117,7 @@ def write_feature_set(spark: SparkSession, root: str, out: str) -> dict[str, str
     written["odds_archive"] = f"{out}/odds_archive"
     written["team_season_totals"] = sinks.write_table(jobs.team_season_totals(spark, root),
                                                       f"{out}/team_season_totals", ["season"])
+    written["possessions"] = sinks.write_table(jobs.possession_log(spark, root), f"{out}/possessions")
     written["closing_lines"] = sinks.write_table(jobs.closing_line_history(spark, root), f"{out}/closing_lines")
     written["league_spot_rates"] = sinks.write_table(league_spot_rates(Catalog(spark, root)["shots"]),
                                                      f"{out}/league_spot_rates", ["season"])
