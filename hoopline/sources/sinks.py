@@ -56,9 +56,10 @@ def write_sorted(df: DataFrame, path: str, order: list[str]) -> str:
 
 
 def write_csv_quoted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """CSV with every field quoted, a header, LF line ends and UTF-8, for exports."""
+    """CSV with every field quoted, a header, LF line ends and UTF-8, for exports; text keeps its white space."""
     writer = (df.write.mode("overwrite").option("header", True).option("quoteAll", True)
-              .option("escape", '"').option("lineSep", "\n").option("encoding", "UTF-8"))
+              .option("escape", '"').option("lineSep", "\n").option("encoding", "UTF-8")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -38,3 +38,10 @@ def test_append_matches_null_key_parts(spark, tmp_path):
     for _ in range(3):
         sinks.append_new_rows(spark, path, rows, ["a", "b"])
     assert spark.read.parquet(path).count() == 2
+
+
+def test_quoted_csv_reads_back(spark, tmp_path):
+    rows = spark.createDataFrame([("s1", 'say "x", then\ny', 1), ("s2", " é ", 2)], "season string, note string, n int")
+    sinks.write_csv_quoted(rows, f"{tmp_path}/out", ["season"])
+    back = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(f"{tmp_path}/out")
+    assert sorted((r.season, r.note, r.n) for r in back.collect()) == [("s1", 'say "x", then\ny', "1"), ("s2", " é ", "2")]
