@@ -52,3 +52,24 @@ def test_unreadable_files_are_reported(spark, tmp_path):
 
 def test_missing_folder_gives_an_empty_table(spark, tmp_path):
     assert land(spark, tmp_path) == []
+
+
+def test_many_files_are_looked_up_by_few_tasks(spark, tmp_path):
+    """What tasks report to the driver grows with their number, so that must not be the number of files."""
+    (tmp_path / "feed").mkdir()
+    n = 40 * spark.sparkContext.defaultParallelism
+    for k in range(n):
+        (tmp_path / f"feed/{k}.csv").write_text(f"game_id,pts\n{k},5\n")
+    first = next_stage(spark)
+    assert len(land(spark, tmp_path)) == n
+    stages = [spark.sparkContext.statusTracker().getStageInfo(k) for k in range(first, next_stage(spark))]
+    assert 0 < max(s.numTasks for s in stages if s) < n // 2
+
+
+def next_stage(spark) -> int:
+    """The number of a stage that runs now."""
+    context = spark.sparkContext
+    before = set(context.statusTracker().getJobIdsForGroup())
+    context.parallelize([0], 1).count()
+    job = max(set(context.statusTracker().getJobIdsForGroup()) - before)
+    return max(context.statusTracker().getJobInfo(job).stageIds)
