@@ -79,3 +79,17 @@ def test_combined_table_is_checked_before_it_is_written(spark, sf0001):
     nulls = runs.write_combined_team_features(spark, sf0001, f"{out}/table")
     written = spark.read.parquet(f"{out}/table")
     assert nulls["win_pct_5"] == written.where("win_pct_5 is null").count() > 0 and "game_id" not in nulls
+
+
+def test_feature_set_reads_the_odds_pages_once(spark, sf0001, monkeypatch):
+    from_pages = []
+    write = runs.sinks.write_table
+
+    def noted(table, path, *args, **kwargs):
+        from_pages.extend(path.rsplit("/", 1)[-1] for f in table.inputFiles() if "odds_pages" in f)
+        return write(table, path, *args, **kwargs)
+
+    monkeypatch.setattr(runs.sinks, "write_table", noted)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert runs.write_odds_feature_set(spark, sf0001, out).count() == 7
+    assert from_pages == ["quotes"]
