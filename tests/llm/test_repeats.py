@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
+from hoopline.llm import passages
 from hoopline.llm.collocations import collocations, parse_chunks
 from hoopline.llm.passages import without_repeats
 from hoopline.llm.repetitions import periodic_runs, run_digests, word_runs
@@ -153,3 +155,10 @@ def test_passages_of_an_empty_table_and_null_ids(spark):
     rows = spark.createDataFrame([(None, "w " * 36), (None, None), (3, "a b")], "doc_id long, text string")
     assert without_repeats(rows.where("false")).collect() == []
     assert sorted((r.n_words, r.n_removed, r.kept) for r in without_repeats(rows).collect()) == [(0, 0, ""), (2, 0, "a b"), (36, 36, "")]
+
+
+def test_kept_texts_come_in_small_batches():
+    """A worker holds the results of a few hundred texts at once, not those of all it was given."""
+    texts, spans = pa.array(["a b c"] * 1200), pa.nulls(1200, pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32())])))
+    sizes = [len(batch) for batch in passages._kept(35)(iter([(texts, spans)]))]
+    assert sum(sizes) == 1200 and max(sizes) <= 500
