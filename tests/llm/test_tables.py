@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopline.llm import mixing, near_duplicates, neighbours, sharding, winnowing
+from hoopline.llm.components import connected_components, join_components
 
 
 def shingles(text: str | None) -> set:
@@ -63,6 +64,29 @@ def test_texts_contained_in_longer_ones_are_linked(spark):
     assert [got[k] for k in range(len(texts))] == components(texts)
 
 
+def test_near_duplicates_take_few_jobs(spark):
+    texts = [" ".join(f"w{k // 2 if word else k}x{word}" for word in range(60)) for k in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.sparkContext.setJobGroup("near duplicates", "")
+    try:
+        got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {k: k // 2 * 2 for k in range(40)}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("near duplicates")) < 110
+
+
+def test_components_join_along_more_links(spark):
+    table = lambda links: spark.createDataFrame(links, "a long, b long")
+    found = lambda groups: sorted(map(tuple, groups.collect()))
+    first, more = [(1, 2), (3, 2), (5, 6), (8, 9), (2, 1)], [(6, 3), (10, 11), (7, 7)]
+    groups = connected_components(table(first))
+    assert found(groups) == [(1, 1), (2, 1), (3, 1), (5, 5), (6, 5), (8, 8), (9, 8)]
+    assert found(join_components(groups, table(more))) == found(connected_components(table(first + more)))
+    assert found(join_components(table([]).toDF("node", "component"), table(more))) == found(connected_components(table(more)))
+    assert join_components(groups, table([])) is groups
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
